@@ -201,7 +201,7 @@ def notification_events_job(spark: SparkSession, root: str, warehouse: str | Non
     return _write_events(spark, warehouse, events, "update")
 
 
-def _kind_job(kind: str):
+def _events_job_for(kind: str):
     def job(spark: SparkSession, root: str, run_time_ms: int = DEFAULT_RUN_TIME_MS) -> DataFrame:
         return workorder_kind_events(
             catalog.table(spark, root, "raw_workorders"), catalog.table(spark, root, "asset_store"), (kind,), run_time_ms
@@ -212,10 +212,10 @@ def _kind_job(kind: str):
     return job
 
 
-workorder_events_job = _kind_job("workorder")
-operation_events_job = _kind_job("operation")
-confirmation_events_job = _kind_job("confirmation")
-item_events_job = _kind_job("item")
+workorder_events_job = _events_job_for("workorder")
+operation_events_job = _events_job_for("operation")
+confirmation_events_job = _events_job_for("confirmation")
+item_events_job = _events_job_for("item")
 
 
 def workorder_load(
