@@ -128,3 +128,31 @@ def unlinked_references_job(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return unlinked_references(reduce(DataFrame.unionByName, parts), _assets(spark, root))
+
+
+# DuckDB statements stating what the queries above return, over tables registered as views by name.
+FILTER_LABELS_SQL = """
+SELECT id, name, last_updated_time FROM asset_store
+WHERE coalesce(list_has_any(labels, ['label:functional-location', 'label:equipment']), false)
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT name, id, external_id, last_updated_time, copies FROM (
+  SELECT name, id, external_id, last_updated_time,
+         count(*) OVER (PARTITION BY name) AS copies,
+         row_number() OVER (PARTITION BY name ORDER BY last_updated_time DESC, id DESC) AS rn
+  FROM asset_store WHERE name IS NOT NULL
+) WHERE rn = 1
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT name, count(*) AS copies, list_sort(list(id)) AS ids FROM asset_store
+WHERE coalesce(list_has_any(labels, ['label:functional-location', 'label:equipment']), false) AND name IS NOT NULL
+GROUP BY name HAVING count(*) > 1
+"""
+
+RESOLVE_DATASET_SQL = "WITH wanted(external_id) AS (VALUES " + ", ".join(f"('{x}')" for x in CONFIGURED_DATA_SETS) + """)
+SELECT w.external_id, count(d.id) AS matches, CASE WHEN count(d.id) = 1 THEN min(d.id) END AS id
+FROM wanted w LEFT JOIN data_sets d ON d.external_id = w.external_id
+GROUP BY w.external_id
+"""

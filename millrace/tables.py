@@ -10,6 +10,8 @@ Parquet folders written in append mode.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,16 +22,23 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Complete snapshots as ``(version, folder name)``, oldest first.
+
+    A folder is ``v<version>`` or ``v<version>-<attempt>``; a snapshot
+    written again for the same version (a replayed micro-batch) gets a new
+    attempt suffix, and any complete attempt of a version may be read.
+    """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+        number = name[1:].split("-", 1)[0]
+        if status.isDirectory() and name.startswith("v") and number.isdigit():
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[1:]))
+                out.append((int(number), name))
     return sorted(out)
 
 
@@ -50,20 +59,23 @@ class KeyedTable:
 
     def version(self) -> int:
         found = _versions(self.spark, self.path)
-        return found[-1] if found else 0
+        return found[-1][0] if found else 0
 
-    def read(self) -> DataFrame:
-        """The newest complete snapshot, or an empty frame before the first write."""
-        current = self.version()
-        if current == 0:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete snapshot (below version ``before`` if given), or an empty frame."""
+        found = [v for v in _versions(self.spark, self.path) if before is None or v[0] < before]
+        if not found:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{current:06d}")
-
-    def write(self, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the next snapshot and return the stored rows."""
-        target = f"{self.path}/v{self.version() + 1:06d}"
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{found[-1][1]}")
+
+    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Store ``df`` as the next snapshot (or as ``version``) and return the stored rows."""
+        if version is None:
+            target = f"{self.path}/v{self.version() + 1:08d}"
+        else:
+            target = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
-        return self.read()
+        return self.spark.read.schema(self.schema).parquet(target)
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -75,3 +87,21 @@ def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> D
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet landing folder (or a single Parquet file) as a streaming source.
+
+    The file source watches folders; a single file is read through its folder
+    with a name filter, so a table kept as one file can be replayed as a
+    stream too.
+    """
+    fs, jpath = _fs(spark, path)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    folder = str(jpath.getParent().toString())
+    return reader.option("pathGlobFilter", jpath.getName()).parquet(folder)
