@@ -44,12 +44,20 @@ def normalize_dates(metadata: Column) -> Column:
     return F.transform_values(metadata, lambda _k, v: normalize_date(v))
 
 
+def _with_seconds(text: Column) -> Column:
+    # Spark's timestamp cast needs seconds; ISO-8601 lets them be left out.
+    return F.regexp_replace(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})$", "$1:00$2")
+
+
+def _iso_ms(text: Column) -> Column:
+    return F.unix_millis(_with_seconds(text).try_cast("timestamp"))
+
+
 def iso_is_valid(text: Column) -> Column:
     """True for NULL or an ISO-8601 date-time with a UTC offset that Spark can read."""
-    parsed = F.unix_millis(text.try_cast("timestamp"))
-    return text.isNull() | (text.rlike(ISO_WITH_OFFSET) & parsed.isNotNull())
+    return text.isNull() | (text.rlike(ISO_WITH_OFFSET) & _iso_ms(text).isNotNull())
 
 
 def iso_epoch_ms(text: Column) -> Column:
     """ISO-8601 date-time with a mandatory offset to epoch ms; NULL when malformed or NULL."""
-    return F.when(text.rlike(ISO_WITH_OFFSET), F.unix_millis(text.try_cast("timestamp")))
+    return F.when(text.rlike(ISO_WITH_OFFSET), _iso_ms(text))
