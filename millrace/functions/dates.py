@@ -21,22 +21,58 @@ def odata_epoch_ms(text: Column) -> Column:
     return F.regexp_extract(text, r"[0-9]{10,}", 0).try_cast("bigint")
 
 
+DAY_MS = 86_400_000
+
+
+def utc_date(ms: Column) -> Column:
+    """The UTC calendar date of epoch ms, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+
+
+def utc_day_text(ms: Column) -> Column:
+    """``YYYY-MM-DD`` of the UTC day of epoch ms."""
+    return F.date_format(utc_date(ms), "yyyy-MM-dd")
+
+
+def utc_month_text(ms: Column) -> Column:
+    """``YYYY-MM`` of the UTC month of epoch ms."""
+    return F.date_format(utc_date(ms), "yyyy-MM")
+
+
+def _two(x: Column) -> Column:
+    return F.lpad(x.cast("string"), 2, "0")
+
+
 def iso_utc_text(ms: Column) -> Column:
-    """Epoch ms as ``YYYY-MM-DDTHH:MM:SSZ``, with ``.mmm`` before ``Z`` only when non-zero."""
-    ts = F.timestamp_millis(ms)
+    """Epoch ms as ``YYYY-MM-DDTHH:MM:SSZ``, with ``.mmm`` before ``Z`` only when non-zero.
+
+    Built from the day number and the time of day so the session time zone
+    plays no part.
+    """
+    of_day = F.pmod(ms, F.lit(DAY_MS))
     frac = F.pmod(ms, F.lit(1000))
     return F.concat(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
+        utc_day_text(ms),
+        F.lit("T"),
+        _two(F.floor(of_day / 3_600_000)),
+        F.lit(":"),
+        _two(F.floor(F.pmod(of_day, F.lit(3_600_000)) / 60_000)),
+        F.lit(":"),
+        _two(F.floor(F.pmod(of_day, F.lit(60_000)) / 1000)),
         F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 3, "0"))).otherwise(F.lit("")),
         F.lit("Z"),
     )
 
 
 def normalize_date(value: Column) -> Column:
-    """A value that is exactly ``/Date(<12+ digits>)/`` as an ISO UTC instant; others unchanged."""
+    """A value that is exactly ``/Date(<12+ digits>)/`` as an ISO UTC instant; others unchanged.
+
+    The milliseconds are bound once through a one-element ``transform``:
+    inside map lambdas Spark does not share repeated subexpressions.
+    """
     ms = F.regexp_extract(value, ODATA_EXACT, 1).try_cast("bigint")
-    convertible = value.rlike(ODATA_EXACT) & ms.isNotNull() & (ms <= F.lit(MAX_ISO_MS))
-    return F.when(convertible, iso_utc_text(ms)).otherwise(value)
+    as_iso = F.element_at(F.transform(F.array(ms), lambda m: F.when(m <= F.lit(MAX_ISO_MS), iso_utc_text(m))), 1)
+    return F.when(value.rlike(ODATA_EXACT), F.coalesce(as_iso, value)).otherwise(value)
 
 
 def normalize_dates(metadata: Column) -> Column:

@@ -273,7 +273,7 @@ def daily_alert_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return (
         events.filter(F.col("start_time").isNotNull())
         .join(severity, "external_id", "left")
-        .groupBy(F.date_format(F.timestamp_millis("start_time"), "yyyy-MM-dd").alias("day"), "subtype", "severity")
+        .groupBy(D.utc_day_text(F.col("start_time")).alias("day"), "subtype", "severity")
         .agg(F.count(F.lit(1)).alias("alerts"))
     )
 

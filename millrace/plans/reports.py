@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import catalog
+from millrace.functions import dates as D
 from millrace.functions import paths as P
 from millrace.functions import variant as V
 from millrace.operators import linking
@@ -19,7 +20,7 @@ MIN_MS, MAX_MS = -62135596800000, 253402300799999  # years 0001 to 9999
 
 
 def utc_month(ms: F.Column) -> F.Column:
-    return F.when(ms.between(MIN_MS, MAX_MS), F.date_format(F.timestamp_millis(ms), "yyyy-MM"))
+    return F.when(ms.between(MIN_MS, MAX_MS), D.utc_month_text(ms))
 
 
 def asset_maintenance_summary(notifications: DataFrame, workorders: DataFrame, logbook: DataFrame) -> DataFrame:
