@@ -37,7 +37,10 @@ def path(v: Column, *names: str) -> Column:
 
 
 def json_type(x: Column) -> Column:
-    """Spark's type name of a variant value: STRING, BIGINT, OBJECT<...>, VOID for null."""
+    """Spark's type name of a variant value: STRING, BIGINT, OBJECT<...>, VOID for null.
+
+    It walks the whole value, so it is only used on values expected to be scalars.
+    """
     return F.schema_of_variant(x)
 
 
@@ -50,11 +53,17 @@ def is_number(x: Column) -> Column:
 
 
 def is_object(x: Column) -> Column:
-    return F.coalesce(json_type(x).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object.
+
+    A cast to an empty struct succeeds exactly for objects and reads none of
+    their fields, so the test costs the same for a small or a large object
+    (unlike ``schema_of_variant``, which walks the whole value).
+    """
+    return F.try_variant_get(x, "$", "struct<>").isNotNull()
 
 
 def is_array(x: Column) -> Column:
-    return F.coalesce(json_type(x).startswith("ARRAY"), F.lit(False))
+    return as_array(x).isNotNull()
 
 
 def is_null(x: Column) -> Column:
@@ -87,12 +96,12 @@ def stringify(x: Column) -> Column:
 
 def as_object_map(x: Column) -> Column:
     """An object as ``map<string,variant>``; NULL for other types."""
-    return F.when(is_object(x), F.try_variant_get(x, "$", "map<string,variant>"))
+    return F.try_variant_get(x, "$", "map<string,variant>")
 
 
 def as_array(x: Column) -> Column:
     """An array as ``array<variant>``; NULL for other types."""
-    return F.when(is_array(x), F.try_variant_get(x, "$", "array<variant>"))
+    return F.try_variant_get(x, "$", "array<variant>")
 
 
 def collection_results(v: Column, collection: str) -> Column:

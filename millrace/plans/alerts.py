@@ -48,6 +48,12 @@ def replies(spark: SparkSession, root: str) -> DataFrame:
     return catalog.table(spark, root, "http_responses")
 
 
+def newest_replies(rows: DataFrame) -> DataFrame:
+    """The newest stored reply per url: what a fetch of that url returns."""
+    best = F.max_by(F.struct("requested_at", "response_id", "http_status", "body"), F.struct("requested_at", "response_id"))
+    return rows.groupBy("url").agg(best.alias("r")).select("url", "r.*")
+
+
 def rss_items(spark: SparkSession, root: str) -> DataFrame:
     items, _ = feeds.rss_items(feeds.ok_replies(replies(spark, root), "application/rss+xml"))
     return items
@@ -218,7 +224,14 @@ def incremental_alert_load(
     ``stop_after`` ends the sequence after that many runs, as a crash would;
     calling again with the same warehouse resumes from the stored mark.
     """
-    items = rss_items(spark, root)
+    items_table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA)
+    if items_table.version() == 0:
+        items_table.write(rss_items(spark, root))
+    items = items_table.read()
+    replies_path = f"{warehouse}/newest_replies"
+    if not tables.exists(spark, replies_path):
+        newest_replies(replies(spark, root)).write.parquet(replies_path)
+    fetcher = fetch.stored_reply_fetcher(spark.read.parquet(replies_path))
     alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA)
     state = tables.KeyedTable(spark, f"{warehouse}/state", STATE_SCHEMA)
     for k, cut in enumerate(cuts):
@@ -226,7 +239,7 @@ def incremental_alert_load(
             break
         mark = _mark(state, JOB)
         batch = items.filter((F.col("last_updated_time") < cut) & (F.col("last_updated_time") >= mark))
-        landed = land_fetches(spark, warehouse, fetched(spark, root, batch))
+        landed = land_fetches(spark, warehouse, fetch.fetch_urls(fetch.feed_links(batch), fetcher))
         alerts, quarantine = alert_rows(landed.join(fetch.feed_links(batch).select("url"), "url", "left_semi"))
         tables.append(quarantine, f"{warehouse}/alert_quarantine")
         written_path = f"{warehouse}/runs/{k:04d}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import catalog, tables
-from millrace.operators import audit
+from millrace.operators import audit, linking
 from millrace.plans import events as E
 from millrace.plans import logbook as LB
 from millrace.plans import maintenance as MT
@@ -25,16 +25,20 @@ def union_entities(*frames: DataFrame) -> DataFrame:
     return out.select(*E.EVENT_COLUMNS, F.col("data_set_id").cast("bigint").alias("data_set_id"))
 
 
-def all_events(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
-    logbook = LB.logbook_load(spark, root, f"{warehouse}/logbook")["events"]
-    notifications = MT.notification_events_job(spark, root, f"{warehouse}/notifications")
-    workorders = MT.workorder_load(spark, root, f"{warehouse}/workorders")["events"]
+def all_events(spark: SparkSession, root: str) -> DataFrame:
+    """Log, notification and work-order events mapped from current raw rows, as one plan."""
+    assets = catalog.table(spark, root, "asset_store")
+    lookup = linking.name_lookup(assets)
+    ds = linking.dataset_id(catalog.table(spark, root, "data_sets"), LB.LOGBOOK_DATA_SET)
+    logbook = LB.logbook_events(R.current_rows(catalog.table(spark, root, "raw_logbook")), lookup, ds)
+    notifications = MT.notification_events(catalog.table(spark, root, "raw_notifications"), assets)
+    workorders = MT.workorder_kind_events(catalog.table(spark, root, "raw_workorders"), assets, MT.WORKORDER_KINDS)
     return union_entities(logbook, notifications, workorders)
 
 
-def union_entities_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def union_entities_job(spark: SparkSession, root: str) -> DataFrame:
     """Log, notification and work-order events in one table with a common schema."""
-    return all_events(spark, root, warehouse or new_warehouse(spark, "union-entities"))
+    return all_events(spark, root)
 
 
 def purge_prefix(events: DataFrame, prefix: str) -> DataFrame:
@@ -47,7 +51,7 @@ def purge_prefix_job(spark: SparkSession, root: str, warehouse: str | None = Non
     warehouse = warehouse or new_warehouse(spark, "purge-prefix")
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA_WITH_DATASET)
     if table.version() == 0:
-        table.write(all_events(spark, root, f"{warehouse}/loads"))
+        table.write(all_events(spark, root))
     before = table.read()
     removed = before.filter(F.col("external_id").startswith(PURGE_PREFIX)).count()
     written = table.write(purge_prefix(before, PURGE_PREFIX))

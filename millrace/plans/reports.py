@@ -13,7 +13,6 @@ from millrace.operators import linking
 from millrace.plans import eventstore as ES
 from millrace.plans import logbook as LB
 from millrace.plans import maintenance as MT
-from millrace.session import new_warehouse
 from millrace.sources import raw as R
 
 MIN_MS, MAX_MS = -62135596800000, 253402300799999  # years 0001 to 9999
@@ -60,9 +59,9 @@ def link_coverage(events: DataFrame) -> DataFrame:
     )
 
 
-def link_coverage_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def link_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Link coverage over the union of all maintenance events."""
-    return link_coverage(ES.all_events(spark, root, warehouse or new_warehouse(spark, "link-coverage")))
+    return link_coverage(ES.all_events(spark, root))
 
 
 def notification_status_counts_job(spark: SparkSession, root: str) -> DataFrame:

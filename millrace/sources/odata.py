@@ -14,11 +14,10 @@ DEFAULT_KEY = "extractorDefaultKey"
 def key_part(x: Column) -> Column:
     """One field's share of a row key: strings as is, numbers and booleans as text,
     JSON null as ``extractorDefaultKey``, missing fields, objects and arrays as nothing."""
-    t = V.json_type(x)
     return (
         F.when(x.isNull(), F.lit(""))
         .when(V.is_null(x), F.lit(DEFAULT_KEY))
-        .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(""))
+        .when(V.is_object(x) | V.is_array(x), F.lit(""))
         .otherwise(V.stringify(x))
     )
 
