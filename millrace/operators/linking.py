@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root
+
 LINK_LABELS = ("label:functional-location", "label:equipment")
 
 
@@ -75,7 +77,13 @@ def link_many(
     ``distinct`` chooses per row from that boolean column.  ``key`` must be
     unique in ``df``.  Only the (key, position, reference) triples are
     exploded and joined; the result is joined back on ``key``.
+
+    Both branches read ``df``, so it is checkpointed first (to the shared
+    checkpoint folder): otherwise Spark would compute everything upstream
+    twice.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     exploded = df.select(key, F.posexplode(refs).alias("__pos", "__ref")).filter(F.col("__ref").isNotNull())
     hits = exploded.join(lookup, exploded["__ref"] == lookup["link_name"], "inner")
     ordered = F.transform(

@@ -251,3 +251,19 @@ def subtree_work_counts_job(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce("subtree_orders", F.lit(0)).cast("bigint").alias("subtree_orders"),
         )
     )
+
+
+# DuckDB statement stating what resolve_parent returns, over tables registered as views by name.
+def _parent_sql(kind: str, table: str, field: str, fallback: str | None) -> str:
+    value = f"json_extract_string(columns, '$.{field}')"
+    usable = f"json_type(columns, '$.{field}') = 'VARCHAR' AND regexp_matches({value}, '[^ \\t\\n\\r\\f\\v]')"
+    other = f"'{fallback}'" if fallback else "NULL"
+    return f"""SELECT '{kind}' AS kind, row_key, CASE WHEN {usable} THEN 'sap.floc:' || {value} ELSE {other} END AS parent_external_id
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY last_updated_time DESC) AS rn FROM {table}) WHERE rn = 1)"""
+
+
+RESOLVE_PARENT_SQL = (
+    _parent_sql("location", "raw_locations", "Superiorfunctionallocation", None)
+    + "\nUNION ALL\n"
+    + _parent_sql("equipment", "raw_equipment", "Parentreference", UNASSIGNED_ROOT)
+)

@@ -131,3 +131,57 @@ def require_fields_job(spark: SparkSession, root: str, warehouse: str | None = N
     stored = spark.read.parquet(path)
     tables.append(stored.filter(F.col("error").isNotNull()), f"{warehouse}/quarantine")
     return stored.select("row_key", "error", F.col("error").isNull().alias("valid"))
+
+
+# DuckDB statements stating what the queries above return, over tables registered as views by name.
+def _current_sql(table: str) -> str:
+    return f"""(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY last_updated_time DESC) AS rn FROM {table}
+) WHERE rn = 1)"""
+
+
+def _truncated_number_sql(field: str) -> str:
+    return f"""CASE WHEN json_type(columns, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  THEN TRY_CAST(trunc(TRY_CAST(json_extract(columns, '$.{field}')::VARCHAR AS DECIMAL(38, 18))) AS BIGINT) END"""
+
+
+def _odata_sql(field: str) -> str:
+    return f"""CASE WHEN json_type(columns, '$.{field}') = 'VARCHAR' THEN TRY_CAST(
+  NULLIF(regexp_extract(json_extract_string(columns, '$.{field}'), '[0-9]{{10,}}', 0), '') AS BIGINT) END"""
+
+
+TYPED_FIELD_SQL = f"""
+SELECT row_key, {_truncated_number_sql("StartTime")} AS start_time, {_truncated_number_sql("EndTime")} AS end_time
+FROM {_current_sql("raw_logbook")}
+"""
+
+ODATA_EPOCH_MS_SQL = f"""
+SELECT row_key, {_odata_sql("MaintOrdBasicStartDate")} AS start_ms, {_odata_sql("MaintOrdBasicEndDate")} AS end_ms
+FROM {_current_sql("raw_workorders")}
+"""
+
+REQUIRE_FIELDS_SQL = f"""
+SELECT row_key, error, error IS NULL AS valid FROM (
+  SELECT row_key, CASE
+    WHEN json_type(columns, '$.MaintenanceOrder') IS NULL THEN 'missing'
+    WHEN json_type(columns, '$.MaintenanceOrder') = 'NULL' THEN 'null'
+    WHEN json_type(columns, '$.MaintenanceOrder') <> 'VARCHAR' THEN 'not_string' END AS error
+  FROM {_current_sql("raw_workorders")}
+)
+"""
+
+
+def _path_join_sql(leaf: str) -> str:
+    results = "json_extract(columns, '$.to_SystemStatus.results[*]')"
+    picked = (
+        f"list_transform(list_filter({results}, lambda x: coalesce(json_type(x, '$.{leaf}') = 'VARCHAR', false)), "
+        f"lambda x: json_extract_string(x, '$.{leaf}'))"
+    )
+    return f"""CASE WHEN json_type(columns, '$.to_SystemStatus') = 'OBJECT' THEN
+  CASE WHEN json_type(columns, '$.to_SystemStatus.results') = 'ARRAY' THEN array_to_string({picked}, ';') ELSE '' END END"""
+
+
+PATH_JOIN_SQL = f"""
+SELECT row_key, {_path_join_sql("StatusCode")} AS status_codes, {_path_join_sql("StatusShortName")} AS status_short_names
+FROM {_current_sql("raw_notifications")}
+"""

@@ -156,3 +156,34 @@ SELECT w.external_id, count(d.id) AS matches, CASE WHEN count(d.id) = 1 THEN min
 FROM wanted w LEFT JOIN data_sets d ON d.external_id = w.external_id
 GROUP BY w.external_id
 """
+
+_TARGETS_SQL = """(SELECT name AS link_name, id AS asset_id FROM (
+  SELECT name, id, row_number() OVER (PARTITION BY name ORDER BY last_updated_time DESC, id DESC) AS rn
+  FROM asset_store
+  WHERE coalesce(list_has_any(labels, ['label:functional-location', 'label:equipment']), false) AND name IS NOT NULL
+) WHERE rn = 1)"""
+
+
+def _current_sql(table: str) -> str:
+    return f"""(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY last_updated_time DESC) AS rn FROM {table}
+) WHERE rn = 1)"""
+
+
+def _string_field_sql(field: str) -> str:
+    return f"CASE WHEN json_type(columns, '$.{field}') = 'VARCHAR' THEN json_extract_string(columns, '$.{field}') END"
+
+
+LINK_ASSET_SQL = f"""
+SELECT c.row_key, c.reference, t.asset_id FROM (
+  SELECT row_key, {_string_field_sql("TechnicalObjectLabel")} AS reference FROM {_current_sql("raw_notifications")}
+) c LEFT JOIN {_TARGETS_SQL} t ON t.link_name = c.reference
+"""
+
+TRANSLATE_IDS_SQL = f"""
+SELECT object_id, min(location) AS location, count(DISTINCT location)::INT AS candidates FROM (
+  SELECT {_string_field_sql("Maintobjectinternalid")} AS object_id, {_string_field_sql("Functionallocation")} AS location
+  FROM {_current_sql("raw_locations")}
+) WHERE length(object_id) > 0 AND length(location) > 0
+GROUP BY object_id
+"""
