@@ -63,7 +63,7 @@ def rss_items_job(spark: SparkSession, root: str, warehouse: str | None = None)
     """Feed items keyed by guid, newest fetch winning; items without guid and bad feeds quarantined."""
     warehouse = warehouse or new_warehouse(spark, "rss-items")
     items, quarantine = feeds.rss_items(feeds.ok_replies(replies(spark, root), "application/rss+xml"))
-    tables.append(quarantine, f"{warehouse}/feed_quarantine")
+    tables.snapshot(quarantine, f"{warehouse}/feed_quarantine")
     table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA)
     return table.write(upsert_newest(table.read(), items, "guid", ("last_updated_time",)))
 
@@ -114,7 +114,7 @@ def cap_alerts_job(spark: SparkSession, root: str, warehouse: str | None = None)
     warehouse = warehouse or new_warehouse(spark, "cap-alerts")
     landed = land_fetches(spark, warehouse, fetched(spark, root))
     alerts, quarantine = alert_rows(landed)
-    tables.append(quarantine, f"{warehouse}/alert_quarantine")
+    tables.snapshot(quarantine, f"{warehouse}/alert_quarantine")
     table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA)
     return table.write(upsert_newest(table.read(), alerts, "identifier", ("source_last_updated_time", "source_uri")))
 
@@ -187,11 +187,11 @@ def alert_feed(spark: SparkSession, root: str, warehouse: str) -> dict[str, Data
     """Every stage in order, each landing in its keyed table; the mark advances after the alert write."""
     items_table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA)
     items, item_quarantine = feeds.rss_items(feeds.ok_replies(replies(spark, root), "application/rss+xml"))
-    tables.append(item_quarantine, f"{warehouse}/feed_quarantine")
+    tables.snapshot(item_quarantine, f"{warehouse}/feed_quarantine")
     items = items_table.write(upsert_newest(items_table.read(), items, "guid", ("last_updated_time",)))
     landed = land_fetches(spark, warehouse, fetched(spark, root, items))
     alerts, alert_quarantine = alert_rows(landed)
-    tables.append(alert_quarantine, f"{warehouse}/alert_quarantine")
+    tables.snapshot(alert_quarantine, f"{warehouse}/alert_quarantine")
     alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA)
     alerts = alert_table.write(
         upsert_newest(alert_table.read(), alerts, "identifier", ("source_last_updated_time", "source_uri"))
@@ -200,7 +200,7 @@ def alert_feed(spark: SparkSession, root: str, warehouse: str) -> dict[str, Data
     previous = _mark(state, JOB)
     state.write(E.upsert_replace(state.read(), audit.high_watermark(alerts, "source_last_updated_time", JOB, previous), "job"))
     events, event_quarantine = alert_events(alerts)
-    tables.append(event_quarantine, f"{warehouse}/event_quarantine")
+    tables.snapshot(event_quarantine, f"{warehouse}/event_quarantine")
     event_table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
     written = event_table.write(E.upsert_replace(event_table.read(), events))
     return {"items": items, "fetched": landed, "alerts": alerts, "events": written, "state": state.read()}
@@ -305,7 +305,7 @@ def json_records_job(spark: SparkSession, root: str, warehouse: str | None = Non
     path = f"{warehouse}/records_landed"
     records.write.mode("overwrite").parquet(path)
     landed = spark.read.parquet(path)
-    tables.append(quarantine, f"{warehouse}/quarantine")
+    tables.snapshot(quarantine, f"{warehouse}/quarantine")
     raw = tables.KeyedTable(spark, f"{warehouse}/measurements", "row_key string, last_updated_time bigint, columns string")
     newest = landed.groupBy("row_key").agg(
         F.max_by(F.to_json("fields"), F.struct("last_updated_time", "response_id", "position")).alias("columns"),

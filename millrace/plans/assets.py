@@ -119,7 +119,7 @@ def _asset_job_for(kind: str):
         path = f"{warehouse}/staging/{kind}"
         kind_assets(spark, root, kind).write.mode("overwrite").parquet(path)
         staged = spark.read.parquet(path)
-        tables.append(
+        tables.snapshot(
             staged.filter(F.col("error").isNotNull()).select("table_name", "row_key", F.col("error").alias("reason")),
             f"{warehouse}/quarantine",
         )

@@ -129,7 +129,7 @@ def require_fields_job(spark: SparkSession, root: str, warehouse: str | None = N
     path = f"{warehouse}/checked"
     checked.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    tables.append(stored.filter(F.col("error").isNotNull()), f"{warehouse}/quarantine")
+    tables.snapshot(stored.filter(F.col("error").isNotNull()), f"{warehouse}/quarantine")
     return stored.select("row_key", "error", F.col("error").isNull().alias("valid"))
 
 

@@ -63,8 +63,13 @@ def logbook_events(current: DataFrame, lookup: DataFrame, data_set_id: int | Non
     return events.withColumn("data_set_id", F.lit(data_set_id).cast("bigint"))
 
 
-def logbook_load(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
-    """Quarantine, upsert events into the event table, append a run record."""
+def logbook_load(
+    spark: SparkSession, root: str, warehouse: str, run_time_ms: int | None = None
+) -> dict[str, DataFrame]:
+    """Quarantine, upsert events into the event table, append a run record (stamped ``run_time_ms``, default now)."""
+    import time
+
+    run_time_ms = int(time.time() * 1000) if run_time_ms is None else run_time_ms
     from millrace.operators import audit
 
     rows_in = audit.counter()
@@ -72,7 +77,7 @@ def logbook_load(spark: SparkSession, root: str, warehouse: str) -> dict[str, Da
     staged_path = f"{warehouse}/staging/logbook"
     stage(current).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    tables.append(E.quarantined(staged), f"{warehouse}/quarantine")
+    quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
     ds = linking.dataset_id(catalog.table(spark, root, "data_sets"), LOGBOOK_DATA_SET)
     lookup = linking.name_lookup(catalog.table(spark, root, "asset_store"))
     events = E.link_and_finish(E.newest_per_external_id(staged), lookup).withColumn(
@@ -80,9 +85,8 @@ def logbook_load(spark: SparkSession, root: str, warehouse: str) -> dict[str, Da
     )
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA_WITH_DATASET)
     written = table.write(E.upsert_replace(table.read(), events))
-    quarantine = tables.read_appended(spark, f"{warehouse}/quarantine", E.QUARANTINE_SCHEMA)
     counts = audit.run_counts(written, quarantine, rows_in.value(), {"logbook": SPEC.prefix})
-    tables.append(audit.run_report(counts, "logbook-events", 0, True), f"{warehouse}/runs")
+    tables.append(audit.run_report(counts, "logbook-events", run_time_ms, True), f"{warehouse}/runs")
     return {"events": written, "quarantine": quarantine}
 
 

@@ -196,7 +196,7 @@ def notification_events_job(spark: SparkSession, root: str, warehouse: str | Non
     staged_path = f"{warehouse}/staging/notifications"
     stage_notifications(catalog.table(spark, root, "raw_notifications")).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    tables.append(E.quarantined(staged), f"{warehouse}/quarantine")
+    tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
     events = finish(staged, catalog.table(spark, root, "asset_store"))
     return _write_events(spark, warehouse, events, "update")
 
@@ -234,12 +234,11 @@ def workorder_load(
         "overwrite"
     ).parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    tables.append(E.quarantined(staged), f"{warehouse}/quarantine")
+    quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
     events = finish(staged, catalog.table(spark, root, "asset_store"))
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
     kept = table.read().filter(~audit.has_any_prefix(F.col("external_id"), tuple(PREFIXES.values())))
     written = table.write(kept.unionByName(events))
-    quarantine = tables.read_appended(spark, f"{warehouse}/quarantine", E.QUARANTINE_SCHEMA)
     counts = audit.run_counts(written, quarantine, rows_in.value(), PREFIXES)
     counts.write.mode("overwrite").parquet(f"{warehouse}/run_counts")
     counts = spark.read.parquet(f"{warehouse}/run_counts")

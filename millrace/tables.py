@@ -105,3 +105,12 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
         return reader.parquet(path)
     folder = str(jpath.getParent().toString())
     return reader.option("pathGlobFilter", jpath.getName()).parquet(folder)
+
+
+def snapshot(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next snapshot of the table at ``path`` (schema taken from ``df``).
+
+    Used for side outputs of full reloads such as quarantine rows: a rerun
+    writes the same rows again as a new snapshot instead of appending copies.
+    """
+    return KeyedTable(df.sparkSession, path, df.schema).write(df)

@@ -100,3 +100,15 @@ def test_events_do_not_depend_on_partitioning(spark):
 
 def normalized(df):
     return sorted(str(r) for r in df.withColumn("metadata", F.to_json("metadata")).collect())
+
+
+def test_workorder_load_rerun_changes_nothing(spark, small, warehouse):
+    first = MT.workorder_load(spark, small, warehouse)
+    events_1, quarantine_1 = normalized(first["events"]), sorted(map(str, first["quarantine"].collect()))
+    second = MT.workorder_load(spark, small, warehouse)
+    assert normalized(second["events"]) == events_1
+    assert sorted(map(str, second["quarantine"].collect())) == quarantine_1
+    assert second["report"].count() == 2
+    kinds = {r["kind"]: r for r in second["counts"].collect()}
+    assert set(kinds) == {"workorder", "operation", "confirmation", "item"}
+    assert sum(r["events_out"] for r in kinds.values()) == second["events"].count()
