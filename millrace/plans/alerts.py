@@ -28,10 +28,8 @@ FETCHED_SCHEMA = "url string, status int, body string, source_updated_time bigin
 STATE_SCHEMA = "job string, high bigint"
 ALERT_DB, ALERT_TABLE = "weather-alerts", "cap-alerts"
 JOB = "met-alerts-cap"
-# Cut times for the incremental load: quarter starts from 2025-04-01 to 2026-07-01, then the largest bigint.
-INCREMENTAL_CUTS = [
-    1743465600000, 1751328000000, 1759276800000, 1767225600000, 1775001600000, 1782864000000, 9223372036854775807,
-]
+# Cut times for the incremental load: 2025-07-01, 2026-01-01, 2026-07-01, then the largest bigint.
+INCREMENTAL_CUTS = [1751328000000, 1767225600000, 1782864000000, 9223372036854775807]
 # Alert columns and the element names they carry in event metadata.
 METADATA_NAMES = {
     "identifier": "identifier",
@@ -177,10 +175,13 @@ def alert_events(alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, quarantine
 
 
-def alert_events_job(spark: SparkSession, root: str) -> DataFrame:
-    """Weather-alert events from alert rows."""
-    events, _ = alert_events(cap_alerts(spark, root))
-    return events
+def alert_events_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Weather-alert events from alert rows; malformed times quarantined, events upserted by external id."""
+    warehouse = warehouse or new_warehouse(spark, "alert-events")
+    events, quarantine = alert_events(cap_alerts(spark, root))
+    tables.snapshot(quarantine, f"{warehouse}/event_quarantine")
+    table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
+    return table.write(E.upsert_replace(table.read(), events))
 
 
 def alert_feed(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:

@@ -9,6 +9,8 @@ all stored assets instead of requiring unique names among labelled targets.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +69,6 @@ def logbook_load(
     spark: SparkSession, root: str, warehouse: str, run_time_ms: int | None = None
 ) -> dict[str, DataFrame]:
     """Quarantine, upsert events into the event table, append a run record (stamped ``run_time_ms``, default now)."""
-    import time
-
     run_time_ms = int(time.time() * 1000) if run_time_ms is None else run_time_ms
     from millrace.operators import audit
 

@@ -10,6 +10,8 @@ parsed a single time.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,24 +193,42 @@ def _write_events(spark: SparkSession, warehouse: str, events: DataFrame, mode:
 
 
 def notification_events_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Current notifications to events, upserted (update mode) into the event table."""
+    """Current notifications to events, upserted (update mode) into the event table, with run counts."""
     warehouse = warehouse or new_warehouse(spark, "notification-events")
+    rows_in = audit.counter()
     staged_path = f"{warehouse}/staging/notifications"
-    stage_notifications(catalog.table(spark, root, "raw_notifications")).write.mode("overwrite").parquet(staged_path)
+    parsed = R.parsed(rows_in.observe(R.current_rows(catalog.table(spark, root, "raw_notifications"))))
+    E.map_nodes(notification_nodes(parsed), [SPECS["notification"]]).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
-    events = finish(staged, catalog.table(spark, root, "asset_store"))
-    return _write_events(spark, warehouse, events, "update")
+    quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+    written = _write_events(spark, warehouse, finish(staged, catalog.table(spark, root, "asset_store")), "update")
+    counts = audit.run_counts(written, quarantine, rows_in.value(), {"notification": SPECS["notification"].prefix})
+    tables.append(audit.run_report(counts, "notification-events", _now_ms(), True), f"{warehouse}/runs")
+    return written
+
+
+def _now_ms() -> int:
+    return int(time.time() * 1000)
 
 
 def _events_job_for(kind: str):
-    def job(spark: SparkSession, root: str, run_time_ms: int = DEFAULT_RUN_TIME_MS) -> DataFrame:
-        return workorder_kind_events(
-            catalog.table(spark, root, "raw_workorders"), catalog.table(spark, root, "asset_store"), (kind,), run_time_ms
-        )
+    def job(
+        spark: SparkSession, root: str, warehouse: str | None = None, run_time_ms: int = DEFAULT_RUN_TIME_MS
+    ) -> DataFrame:
+        warehouse = warehouse or new_warehouse(spark, f"{kind}-events")
+        staged_path = f"{warehouse}/staging/{kind}"
+        stage_workorders(catalog.table(spark, root, "raw_workorders"), (kind,), run_time_ms).write.mode(
+            "overwrite"
+        ).parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+        return _write_events(spark, warehouse, finish(staged, catalog.table(spark, root, "asset_store")), "replace")
 
     job.__name__ = f"{kind}_events_job"
-    job.__doc__ = f"Events of kind {kind!r} from current work-order rows, linked to assets."
+    job.__doc__ = (
+        f"Events of kind {kind!r} from current work-order rows, linked to assets; invalid rows or children are "
+        "quarantined and whole events replaced in the event table."
+    )
     return job
 
 
