@@ -63,33 +63,42 @@ def late_rows(raw: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Flags rows that landed after a newer version of the same table had landed.
 
     A row is late when some row of its table landed strictly earlier with a
-    strictly larger update time.  The running maximum of update times is
-    computed in two levels so no task holds a whole table: a small table of
-    per-bucket maxima (one row per table and minute of landing) gives the
-    maximum of all earlier buckets, and a window inside each bucket gives the
-    maximum of earlier rows of the same bucket.
+    strictly larger update time.  The running maximum of update times over
+    landing instants is computed without any task holding a whole table or a
+    hot landing burst:
+
+    1. rows collapse to one per table and landing instant (map-side
+       combined), so a bulk landing of many rows at one instant is one row;
+    2. a small table of per-minute maxima gives, by a window per table, the
+       maximum of all earlier minutes;
+    3. a window inside each table and minute (at most 60,000 instants) gives
+       the maximum of earlier instants of the same minute;
+    4. rows join back to their instant.
     """
-    distinct = raw.select(*RAW_COLUMNS, "landed_at").distinct()
-    rows = distinct.withColumn("landed_ms", landed_ms()).withColumn(
-        "bucket", F.floor(F.col("landed_ms") / F.lit(bucket_ms))
-    )
-    per_bucket = rows.groupBy("table_name", "bucket").agg(F.max("last_updated_time").alias("bucket_max"))
     from pyspark.sql import Window
 
-    before = Window.partitionBy("table_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior_buckets = per_bucket.select(
-        "table_name", "bucket", F.max("bucket_max").over(before).alias("prior_bucket_max")
+    rows = raw.select(*RAW_COLUMNS, "landed_at").distinct().withColumn("landed_ms", landed_ms())
+    instants = (
+        rows.groupBy("table_name", "landed_ms")
+        .agg(F.max("last_updated_time").alias("instant_max"))
+        .withColumn("bucket", F.floor(F.col("landed_ms") / F.lit(bucket_ms)))
     )
-    inside = (
-        Window.partitionBy("table_name", "bucket").orderBy("landed_ms").rangeBetween(Window.unboundedPreceding, -1)
+    per_bucket = instants.groupBy("table_name", "bucket").agg(F.max("instant_max").alias("bucket_max"))
+    before_bucket = Window.partitionBy("table_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior_buckets = per_bucket.select(
+        "table_name", "bucket", F.max("bucket_max").over(before_bucket).alias("prior_bucket_max")
     )
-    flagged = rows.withColumn("prior_in_bucket", F.max("last_updated_time").over(inside)).join(
-        prior_buckets, ["table_name", "bucket"], "left"
+    before_instant = (
+        Window.partitionBy("table_name", "bucket").orderBy("landed_ms").rowsBetween(Window.unboundedPreceding, -1)
     )
-    prior = F.greatest(F.col("prior_in_bucket"), F.col("prior_bucket_max"))
-    return flagged.withColumn("late", F.coalesce(prior > F.col("last_updated_time"), F.lit(False))).drop(
-        "bucket", "prior_in_bucket", "prior_bucket_max"
+    prior = (
+        instants.withColumn("prior_in_bucket", F.max("instant_max").over(before_instant))
+        .join(prior_buckets, ["table_name", "bucket"], "left")
+        .select("table_name", "landed_ms", F.greatest("prior_in_bucket", "prior_bucket_max").alias("prior_max"))
     )
+    flagged = rows.join(prior, ["table_name", "landed_ms"], "left")
+    late = F.coalesce(F.col("prior_max") > F.col("last_updated_time"), F.lit(False))
+    return flagged.withColumn("late", late).drop("prior_max")
 
 
 def late_row_audit(raw: DataFrame) -> DataFrame:
