@@ -176,15 +176,18 @@ def _label_set(c):
     return F.array_sort(F.array_distinct(F.coalesce(c, _empty())))
 
 
-def sync_plan(desired: DataFrame, stored: DataFrame) -> DataFrame:
+def sync_plan(desired: DataFrame, stored: DataFrame, desired_walk: DataFrame | None = None) -> DataFrame:
     """Per asset, the action that makes the stored trees match the desired forest.
 
     Desired nodes no desired root reaches are ``rejected``.  The stored scope
     is every stored asset whose topmost ancestor is a desired root; stored
-    assets outside it are left alone.
+    assets outside it are left alone.  ``desired_walk`` is :func:`walk` of the
+    desired forest when the caller already has it.
     """
-    d_nodes = desired.select(F.col("external_id").alias("node"), F.col("parent_external_id").alias("parent"))
-    d_walk = walk(d_nodes).select(F.col("node").alias("external_id"), F.col("status").alias("d_status"))
+    if desired_walk is None:
+        d_nodes = desired.select(F.col("external_id").alias("node"), F.col("parent_external_id").alias("parent"))
+        desired_walk = walk(d_nodes)
+    d_walk = desired_walk.select(F.col("node").alias("external_id"), F.col("status").alias("d_status"))
     roots = desired.filter(F.col("parent_external_id").isNull()).select(F.col("external_id").alias("scope_top"))
     s_nodes = stored.filter(F.col("external_id").isNotNull()).select(
         F.col("external_id").alias("node"), F.col("parent_external_id").alias("parent")

@@ -206,13 +206,14 @@ def asset_hierarchy_sync(spark: SparkSession, root: str, warehouse: str) -> dict
         table.write(catalog.table(spark, root, "asset_store"))
     stored = table.read()
     forest = desired_forest(spark, root).checkpoint(eager=True)
-    plan = H.sync_plan(forest, stored)
+    nodes = _forest_nodes(forest)
+    walked = H.walk(nodes)
+    plan = H.sync_plan(forest, stored, walked)
     plan_path = f"{warehouse}/sync_plans/v{table.version():06d}"
     plan.write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     table.write(H.apply_sync(stored, plan))
-    nodes = _forest_nodes(forest)
-    H.rejects(nodes, H.walk(nodes)).write.mode("overwrite").parquet(f"{plan_path}_rejects")
+    H.rejects(nodes, walked).write.mode("overwrite").parquet(f"{plan_path}_rejects")
     plan.groupBy("action").count().write.mode("overwrite").parquet(f"{plan_path}_counts")
     return {"plan": plan, "assets": table.read()}
 

@@ -85,16 +85,25 @@ def cap_alerts(fetched: DataFrame, language: str = LANGUAGE) -> tuple[DataFrame,
     quarantine = parsed.filter(ident.isNull() | (F.length(ident) == 0)).select(
         "source_uri", F.lit("missing identifier").alias("reason")
     )
-    blocks = F.filter(F.col("x.info"), lambda b: F.lower(b["language"]) == F.lit(language.lower()))
+    # The matching blocks are selected once; every column below reads that column.
+    matched = parsed.filter(ident.isNotNull() & (F.length(ident) > 0)).select(
+        ident.alias("identifier"),
+        "source_uri",
+        "source_last_updated_time",
+        F.filter(F.col("x.info"), lambda b: F.lower(b["language"]) == F.lit(language.lower())).alias("blocks"),
+    )
+    blocks = F.col("blocks")
     has_block = F.coalesce(F.size(blocks) > 0, F.lit(False))
     cols = [
         F.when(has_block, _trim(_last_set(F.transform(blocks, _pick(k))))).alias(c)
         for k, c in INFO_COLUMNS.items()
     ]
-    params = F.flatten(F.transform(blocks, lambda b: F.coalesce(b["parameter"], F.array().cast("array<struct<valueName:string,value:string>>"))))
-    areas = F.flatten(F.transform(blocks, lambda b: F.coalesce(b["area"], F.array().cast("array<struct<areaDesc:string,polygon:string>>"))))
-    alerts = parsed.filter(ident.isNotNull() & (F.length(ident) > 0)).select(
-        ident.alias("identifier"),
+    no_params = F.array().cast("array<struct<valueName:string,value:string>>")
+    no_areas = F.array().cast("array<struct<areaDesc:string,polygon:string>>")
+    params = F.flatten(F.transform(blocks, lambda b: F.coalesce(b["parameter"], no_params)))
+    areas = F.flatten(F.transform(blocks, lambda b: F.coalesce(b["area"], no_areas)))
+    alerts = matched.select(
+        "identifier",
         "source_uri",
         "source_last_updated_time",
         *cols,
