@@ -50,12 +50,26 @@ def duplicate_keys(df: DataFrame, key: str = "name", id_col: str = "id") -> Data
     )
 
 
-def name_lookup(assets: DataFrame, labels: tuple[str, ...] | None = LINK_LABELS) -> DataFrame:
+class DuplicateNames(ValueError):
+    """Raised when link targets share a name and the lookup must be unambiguous."""
+
+
+def name_lookup(
+    assets: DataFrame, labels: tuple[str, ...] | None = LINK_LABELS, on_duplicate: str = "latest"
+) -> DataFrame:
     """``(name, asset_id)``: the link target per name, newest then largest id winning.
 
-    ``labels=None`` uses every asset regardless of labels.
+    ``labels=None`` uses every asset regardless of labels.  ``on_duplicate``
+    is ``'latest'`` (resolve repeated names to the newest asset) or
+    ``'error'`` (fail when any name repeats; the check reads one row).
     """
     pool = assets if labels is None else filter_labels(assets, labels)
+    if on_duplicate == "error":
+        repeated = duplicate_keys(pool).select("name").limit(1).collect()
+        if repeated:
+            raise DuplicateNames(f"asset name {repeated[0]['name']!r} is held by more than one link target")
+    elif on_duplicate != "latest":
+        raise ValueError("on_duplicate must be 'latest' or 'error'")
     reduced = latest_per_key(pool.select("name", "id", "last_updated_time"))
     return reduced.select(F.col("name").alias("link_name"), F.col("id").alias("asset_id"))
 

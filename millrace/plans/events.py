@@ -162,6 +162,30 @@ def link_and_finish(events: DataFrame, lookup: DataFrame, extra: tuple[str, ...]
     return linked.select(*EVENT_COLUMNS, *extra)
 
 
+def raw_to_events(
+    raw: DataFrame, spec: EventSpec, lookup: DataFrame, data_set_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The generic mapping of a raw landing table to events: ``(events, quarantine)``.
+
+    Current rows are mapped by ``spec``, reduced to one event per external id
+    (newest source row winning) and linked through ``lookup``
+    (:func:`millrace.operators.linking.name_lookup`).  A data set id, when
+    given, is stamped on every event.
+    """
+    from millrace.sources import raw as R
+
+    parsed = R.parsed(R.current_rows(raw))
+    nodes = parsed.select(
+        "db_name", "table_name", "row_key", "last_updated_time",
+        F.lit(spec.kind).alias("kind"), F.lit(0).alias("position"), F.col("v").alias("node"),
+    )
+    staged = map_nodes(nodes, [spec])
+    events = link_and_finish(newest_per_external_id(staged), lookup)
+    if data_set_id is not None:
+        events = events.withColumn("data_set_id", F.lit(data_set_id).cast("bigint"))
+    return events, quarantined(staged)
+
+
 def upsert_replace(target: DataFrame, updates: DataFrame, key: str = "external_id") -> DataFrame:
     """Updates replace whole target rows of the same key; other target rows stay."""
     return target.join(updates.select(key), key, "left_anti").unionByName(updates)

@@ -112,3 +112,19 @@ def test_workorder_load_rerun_changes_nothing(spark, small, warehouse):
     kinds = {r["kind"]: r for r in second["counts"].collect()}
     assert set(kinds) == {"workorder", "operation", "confirmation", "item"}
     assert sum(r["events_out"] for r in kinds.values()) == second["events"].count()
+
+
+def test_generic_raw_to_events_spec(spark):
+    # A made-up spec over a made-up table: numeric times, one reference, a data set stamp.
+    spec = E.EventSpec(
+        kind="reading", prefix="rd:", id_fields=("Id",), mandatory_strings=("Text",), description_field="Text",
+        start_field="T0", end_field="T1", times="number", type="t", subtype="s", source="src",
+        ref_fields=("Ref",), drop_prefixes=("exclude__",), drop_names=(), dates_in_metadata=False,
+        source_table_key=False, run_time_key=False, lineage=True,
+    )
+    rows = [("a", 2, json.dumps({"Id": "1", "Text": "x", "T0": 5.5, "Ref": "EQ-2", "exclude__z": 1})),
+            ("b", 2, json.dumps({"Id": "2"}))]
+    events, quarantine = E.raw_to_events(raw_rows(spark, rows), spec, linking.name_lookup(asset_store(spark)), 42)
+    got = events.collect()
+    assert [(r["external_id"], r["start_time"], r["asset_ids"], r["data_set_id"]) for r in got] == [("rd:1", 5, [2], 42)]
+    assert [r["reason"] for r in quarantine.collect()] == ["Text: missing"]

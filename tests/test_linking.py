@@ -76,3 +76,12 @@ def test_dataset_id_needs_exactly_one_match(spark):
         raise AssertionError(f"{bad} should fail")
     rows = {r["external_id"]: (r["matches"], r["id"]) for r in linking.resolve_dataset(ds, ["ds:a", "ds:b", "ds:c"]).collect()}
     assert rows == {"ds:a": (1, 1), "ds:b": (2, None), "ds:c": (0, None)}
+
+
+def test_lookup_can_refuse_repeated_names(spark):
+    import pytest
+
+    with pytest.raises(linking.DuplicateNames):
+        linking.name_lookup(assets(spark), on_duplicate="error")
+    unique = assets(spark).filter("id != 1 and id != 2")
+    assert {r["link_name"] for r in linking.name_lookup(unique, on_duplicate="error").collect()} == {"PUMP-1", "pump-1", "000123"}
