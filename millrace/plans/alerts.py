@@ -46,6 +46,9 @@ def replies(spark: SparkSession, root: str) -> DataFrame:
     return catalog.table(spark, root, "http_responses")
 
 
+NEWEST_REPLY_SCHEMA = "url string, requested_at timestamp, response_id bigint, http_status int, body string"
+
+
 def newest_replies(rows: DataFrame) -> DataFrame:
     """The newest stored reply per url: what a fetch of that url returns."""
     best = F.max_by(F.struct("requested_at", "response_id", "http_status", "body"), F.struct("requested_at", "response_id"))
@@ -229,10 +232,10 @@ def incremental_alert_load(
     if items_table.version() == 0:
         items_table.write(rss_items(spark, root))
     items = items_table.read()
-    replies_path = f"{warehouse}/newest_replies"
-    if not tables.exists(spark, replies_path):
-        newest_replies(replies(spark, root)).write.parquet(replies_path)
-    fetcher = fetch.stored_reply_fetcher(spark.read.parquet(replies_path))
+    reply_table = tables.KeyedTable(spark, f"{warehouse}/newest_replies", NEWEST_REPLY_SCHEMA)
+    if reply_table.version() == 0:
+        reply_table.write(newest_replies(replies(spark, root)))
+    fetcher = fetch.stored_reply_fetcher(reply_table.read())
     alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA)
     state = tables.KeyedTable(spark, f"{warehouse}/state", STATE_SCHEMA)
     for k, cut in enumerate(cuts):
@@ -243,9 +246,7 @@ def incremental_alert_load(
         landed = land_fetches(spark, warehouse, fetch.fetch_urls(fetch.feed_links(batch), fetcher))
         alerts, quarantine = alert_rows(landed.join(fetch.feed_links(batch).select("url"), "url", "left_semi"))
         tables.append(quarantine, f"{warehouse}/alert_quarantine")
-        written_path = f"{warehouse}/runs/{k:04d}"
-        alerts.write.mode("overwrite").parquet(written_path)
-        written = spark.read.schema(cap.ALERT_SCHEMA).parquet(written_path)
+        written = tables.land(alerts, f"{warehouse}/runs", f"run{k:04d}")
         alert_table.write(
             upsert_newest(alert_table.read(), written, "identifier", ("source_last_updated_time", "source_uri"))
         )
@@ -303,9 +304,7 @@ def json_records_job(spark: SparkSession, root: str, warehouse: str | None = Non
     """One raw record per result object of the JSON API pages; malformed pages quarantined, records upserted."""
     warehouse = warehouse or new_warehouse(spark, "json-records")
     records, quarantine = odata.json_records(json_pages(spark, root), ("d", "results"), MEASUREMENT_KEY)
-    path = f"{warehouse}/records_landed"
-    records.write.mode("overwrite").parquet(path)
-    landed = spark.read.parquet(path)
+    landed = tables.land(records, f"{warehouse}/staging", "records")
     tables.snapshot(quarantine, f"{warehouse}/quarantine")
     raw = tables.KeyedTable(spark, f"{warehouse}/measurements", "row_key string, last_updated_time bigint, columns string")
     newest = landed.groupBy("row_key").agg(

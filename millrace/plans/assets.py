@@ -116,9 +116,7 @@ def _valid(mapped: DataFrame) -> DataFrame:
 def _asset_job_for(kind: str):
     def job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
         warehouse = warehouse or new_warehouse(spark, f"{kind}-assets")
-        path = f"{warehouse}/staging/{kind}"
-        kind_assets(spark, root, kind).write.mode("overwrite").parquet(path)
-        staged = spark.read.parquet(path)
+        staged = tables.land(kind_assets(spark, root, kind), f"{warehouse}/staging", kind)
         tables.snapshot(
             staged.filter(F.col("error").isNotNull()).select("table_name", "row_key", F.col("error").alias("reason")),
             f"{warehouse}/quarantine",
@@ -209,12 +207,10 @@ def asset_hierarchy_sync(spark: SparkSession, root: str, warehouse: str) -> dict
     nodes = _forest_nodes(forest)
     walked = H.walk(nodes)
     plan = H.sync_plan(forest, stored, walked)
-    plan_path = f"{warehouse}/sync_plans/v{table.version():06d}"
-    plan.write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
+    plan = tables.snapshot(plan, f"{warehouse}/sync_plans")
     table.write(H.apply_sync(stored, plan))
-    H.rejects(nodes, walked).write.mode("overwrite").parquet(f"{plan_path}_rejects")
-    plan.groupBy("action").count().write.mode("overwrite").parquet(f"{plan_path}_counts")
+    tables.snapshot(H.rejects(nodes, walked), f"{warehouse}/sync_rejects")
+    tables.snapshot(plan.groupBy("action").count(), f"{warehouse}/sync_counts")
     return {"plan": plan, "assets": table.read()}
 
 

@@ -126,9 +126,7 @@ def require_fields_job(spark: SparkSession, root: str, warehouse: str | None = N
     checked = _current(spark, root, "raw_workorders").select(
         "table_name", "row_key", "columns", validate.string_field_error(V.field(F.col("v"), "MaintenanceOrder")).alias("error")
     )
-    path = f"{warehouse}/checked"
-    checked.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = tables.land(checked, f"{warehouse}/staging", "checked")
     tables.snapshot(stored.filter(F.col("error").isNotNull()), f"{warehouse}/quarantine")
     return stored.select("row_key", "error", F.col("error").isNull().alias("valid"))
 

@@ -196,10 +196,8 @@ def notification_events_job(spark: SparkSession, root: str, warehouse: str | Non
     """Current notifications to events, upserted (update mode) into the event table, with run counts."""
     warehouse = warehouse or new_warehouse(spark, "notification-events")
     rows_in = audit.counter()
-    staged_path = f"{warehouse}/staging/notifications"
     parsed = R.parsed(rows_in.observe(R.current_rows(catalog.table(spark, root, "raw_notifications"))))
-    E.map_nodes(notification_nodes(parsed), [SPECS["notification"]]).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = tables.land(E.map_nodes(notification_nodes(parsed), [SPECS["notification"]]), f"{warehouse}/staging", "notifications")
     quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
     written = _write_events(spark, warehouse, finish(staged, catalog.table(spark, root, "asset_store")), "update")
     counts = audit.run_counts(written, quarantine, rows_in.value(), {"notification": SPECS["notification"].prefix})
@@ -216,11 +214,11 @@ def _events_job_for(kind: str):
         spark: SparkSession, root: str, warehouse: str | None = None, run_time_ms: int = DEFAULT_RUN_TIME_MS
     ) -> DataFrame:
         warehouse = warehouse or new_warehouse(spark, f"{kind}-events")
-        staged_path = f"{warehouse}/staging/{kind}"
-        stage_workorders(catalog.table(spark, root, "raw_workorders"), (kind,), run_time_ms).write.mode(
-            "overwrite"
-        ).parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
+        staged = tables.land(
+            stage_workorders(catalog.table(spark, root, "raw_workorders"), (kind,), run_time_ms),
+            f"{warehouse}/staging",
+            kind,
+        )
         tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
         return _write_events(spark, warehouse, finish(staged, catalog.table(spark, root, "asset_store")), "replace")
 
@@ -249,29 +247,28 @@ def workorder_load(
     raw = catalog.table(spark, root, "raw_workorders")
     rows_in = audit.counter()
     parsed = R.parsed(rows_in.observe(R.current_rows(raw)))
-    staged_path = f"{warehouse}/staging/workorders"
-    E.map_nodes(workorder_nodes(parsed), [SPECS[k] for k in WORKORDER_KINDS], run_time_ms).write.mode(
-        "overwrite"
-    ).parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = tables.land(
+        E.map_nodes(workorder_nodes(parsed), [SPECS[k] for k in WORKORDER_KINDS], run_time_ms),
+        f"{warehouse}/staging",
+        "workorders",
+    )
     quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
     events = finish(staged, catalog.table(spark, root, "asset_store"))
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
     kept = table.read().filter(~audit.has_any_prefix(F.col("external_id"), tuple(PREFIXES.values())))
     written = table.write(kept.unionByName(events))
     counts = audit.run_counts(written, quarantine, rows_in.value(), PREFIXES)
-    counts.write.mode("overwrite").parquet(f"{warehouse}/run_counts")
-    counts = spark.read.parquet(f"{warehouse}/run_counts")
+    counts = tables.snapshot(counts, f"{warehouse}/run_counts")
     report = audit.run_report(counts, "workorder-load", run_time_ms, status_ok=True)
     tables.append(report, f"{warehouse}/runs")
     sample = audit.audit_sample(written, tuple(PREFIXES.values()))
-    sample.write.mode("overwrite").parquet(f"{warehouse}/audit_sample")
+    sample = tables.snapshot(sample, f"{warehouse}/audit_sample")
     return {
         "events": written,
         "quarantine": quarantine,
         "counts": counts,
         "report": tables.read_appended(spark, f"{warehouse}/runs", audit.RUN_SCHEMA),
-        "sample": spark.read.parquet(f"{warehouse}/audit_sample"),
+        "sample": sample,
     }
 
 

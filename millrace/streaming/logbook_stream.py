@@ -52,9 +52,7 @@ def apply_batch(
     )
     joined = staged.join(known, "row_key", "left")
     changed = joined.filter(F.col("p_lut").isNull() | (F.col("last_updated_time") >= F.col("p_lut")))
-    changed_path = f"{candidates.path}_changes/b{version:08d}"
-    changed.write.mode("overwrite").parquet(changed_path)
-    changed = batch.sparkSession.read.parquet(changed_path)
+    changed = tables.land(changed, f"{candidates.path}_changes", f"b{version:08d}")
     affected = (
         changed.select("external_id")
         .unionByName(changed.select(F.col("p_ext").alias("external_id")))
@@ -83,10 +81,10 @@ def logbook_events_stream(
 ) -> DataFrame:
     """Consume the landing table at ``source_path`` until nothing new is left; return the event table."""
     stream = tables.read_stream(spark, source_path, max_files_per_trigger)
-    lookup_path = f"{warehouse}/lookup"
-    if not tables.exists(spark, lookup_path):
-        linking.name_lookup(assets).write.mode("overwrite").parquet(lookup_path)
-    lookup = spark.read.parquet(lookup_path)
+    lookup_table = tables.KeyedTable(spark, f"{warehouse}/lookup", "link_name string, asset_id bigint")
+    if lookup_table.version() == 0:
+        lookup_table.write(linking.name_lookup(assets))
+    lookup = lookup_table.read()
     ds = linking.dataset_id(data_sets, LB.LOGBOOK_DATA_SET)
     candidates = tables.KeyedTable(spark, f"{warehouse}/candidates", CANDIDATE_SCHEMA)
     events = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA_WITH_DATASET)

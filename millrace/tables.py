@@ -22,6 +22,20 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _highest_folder_number(spark: SparkSession, path: str) -> int:
+    """The largest version number of any snapshot folder, complete or not."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    numbers = [0]
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        number = name[1:].split("-", 1)[0]
+        if status.isDirectory() and name.startswith("v") and number.isdigit():
+            numbers.append(int(number))
+    return max(numbers)
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """Complete snapshots as ``(version, folder name)``, oldest first.
 
@@ -71,7 +85,8 @@ class KeyedTable:
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as the next snapshot (or as ``version``) and return the stored rows."""
         if version is None:
-            target = f"{self.path}/v{self.version() + 1:08d}"
+            # Above any folder, complete or not: a write that died half-way keeps its number.
+            target = f"{self.path}/v{_highest_folder_number(self.spark, self.path) + 1:08d}"
         else:
             target = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
@@ -114,3 +129,15 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
     writes the same rows again as a new snapshot instead of appending copies.
     """
     return KeyedTable(df.sparkSession, path, df.schema).write(df)
+
+
+def land(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder below ``folder`` and return it read back.
+
+    Intermediate results are landed this way so later steps read them
+    instead of recomputing them; each call takes a fresh folder, so nothing
+    written earlier is ever replaced or removed.
+    """
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
