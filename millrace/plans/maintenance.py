@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from millrace import catalog, tables
 from millrace.functions import paths as P
-from millrace.functions import variant as V
 from millrace.operators import audit, linking
 from millrace.plans import events as E
 from millrace.session import new_warehouse

@@ -66,3 +66,17 @@ def test_copy_table_validates_names(spark):
 def test_purge_prefix_is_case_sensitive(spark):
     events = ev(spark, [(x, None, None, None, "T", "S", "s", {}, []) for x in ("sap.wo.operation:1", "SAP.WO.x", "sap.wo:1")])
     assert sorted(r["external_id"] for r in purge_prefix(events, "sap.wo.").collect()) == ["SAP.WO.x", "sap.wo:1"]
+
+
+def test_high_watermark_never_falls(spark):
+    from millrace.operators import audit
+
+    schema = "source_last_updated_time bigint"
+    empty = spark.createDataFrame([], schema)
+    older = spark.createDataFrame([(5,), (None,)], schema)
+    newer = spark.createDataFrame([(50,), (None,)], schema)
+    assert audit.high_watermark(empty, "source_last_updated_time", "j", 10).first()["high"] == 10
+    assert audit.high_watermark(older, "source_last_updated_time", "j", 10).first()["high"] == 10
+    assert audit.high_watermark(newer, "source_last_updated_time", "j", 10).first()["high"] == 50
+    assert audit.high_watermark(newer, "source_last_updated_time", "j", 50).first()["high"] == 50
+    assert audit.high_watermark(empty, "source_last_updated_time", "j").first()["high"] == 1
