@@ -75,42 +75,87 @@ def name_lookup(
 
 
 def link_one(df: DataFrame, ref: Column, lookup: DataFrame, out: str = "asset_id") -> DataFrame:
-    """Adds ``out``, the id of the asset named exactly ``ref``; unmatched rows keep NULL."""
+    """Adds ``out``, the id of the asset named exactly ``ref``; unmatched rows keep NULL.
+
+    A lookup proven small is broadcast; a larger one is sort-merge joined, with
+    adaptive execution splitting the partition of a hot name.
+    """
+    lookup, small = sized_lookup(lookup)
     keyed = df.withColumn("__ref", ref)
-    joined = keyed.join(lookup, keyed["__ref"] == lookup["link_name"], "left").drop("__ref", "link_name")
+    side = F.broadcast(lookup) if small else lookup
+    joined = keyed.join(side, keyed["__ref"] == side["link_name"], "left").drop("__ref", "link_name")
     return joined.withColumnRenamed("asset_id", out)
 
 
+# Largest lookup (rows, one per asset name) that linking broadcasts; beyond it, links are joined by shuffle.
+BROADCAST_LOOKUP_ROWS = 2_000_000
+
+
+def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_LOOKUP_ROWS) -> tuple[DataFrame, bool]:
+    """The lookup materialised once, and whether its row count proves it small enough to broadcast.
+
+    The count is taken on the checkpointed lookup, so the broadcast that may
+    follow ships exactly the rows that were counted.
+    """
+    checkpoint_root(lookup.sparkSession)
+    stored = lookup.checkpoint(eager=True)
+    return stored, stored.limit(max_rows + 1).count() <= max_rows
+
+
+def _ordered_ids(pos: str, asset_id: str):
+    pairs = F.collect_list(F.when(F.col(asset_id).isNotNull(), F.struct(F.col(pos), F.col(asset_id))))
+    return F.transform(F.array_sort(pairs), lambda e: e[asset_id])
+
+
+def _finish_ids(df: DataFrame, out: str, distinct: bool | str) -> DataFrame:
+    ids = F.coalesce(F.col(out), F.array().cast("array<bigint>"))
+    if isinstance(distinct, str):
+        ids = F.when(F.col(distinct), F.array_sort(F.array_distinct(ids))).otherwise(ids)
+    elif distinct:
+        ids = F.array_sort(F.array_distinct(ids))
+    return df.withColumn(out, ids)
+
+
 def link_many(
-    df: DataFrame, key: str, refs: str, lookup: DataFrame, distinct: bool | str, out: str = "asset_ids"
+    df: DataFrame,
+    key: str,
+    refs: str,
+    lookup: DataFrame,
+    distinct: bool | str,
+    out: str = "asset_ids",
+    max_broadcast_rows: int = BROADCAST_LOOKUP_ROWS,
 ) -> DataFrame:
     """Adds ``out``: ids linked from the ``refs`` array of each row, unknown references dropped.
 
     ``distinct=True`` gives the distinct ids in ascending order; otherwise ids
     keep the order of their references, repeats included.  A column name as
     ``distinct`` chooses per row from that boolean column.  ``key`` must be
-    unique in ``df``.  Only the (key, position, reference) triples are
-    exploded and joined; the result is joined back on ``key``.
-
-    Both branches read ``df``, so it is checkpointed first (to the shared
-    checkpoint folder): otherwise Spark would compute everything upstream
-    twice.
+    unique in ``df``.
+
+    When the lookup is proven small (at most ``max_broadcast_rows`` names), it
+    is broadcast: each row's references are exploded in place, joined to the
+    broadcast lookup and grouped back by ``key``.  Explode and broadcast join
+    keep the partitioning of ``df``, so if ``df`` is already partitioned by
+    ``key`` (as after a reduction per external id) nothing more is shuffled.
+    Beyond the bound, only (key, position, reference) triples are shuffled and
+    joined to the lookup, and the result is joined back on ``key``; ``df`` is
+    checkpointed first because both branches read it.
     """
+    lookup, small = sized_lookup(lookup, max_broadcast_rows)
+    if small:
+        others = [c for c in df.columns if c != key]
+        exploded = df.select("*", F.posexplode_outer(refs).alias("__pos", "__ref"))
+        joined = exploded.join(F.broadcast(lookup), exploded["__ref"] == lookup["link_name"], "left")
+        regrouped = joined.groupBy(key).agg(
+            *[F.first(c).alias(c) for c in others], _ordered_ids("__pos", "asset_id").alias(out)
+        )
+        return _finish_ids(regrouped.select(key, *others, out), out, distinct)
     checkpoint_root(df.sparkSession)
     df = df.checkpoint(eager=True)
     exploded = df.select(key, F.posexplode(refs).alias("__pos", "__ref")).filter(F.col("__ref").isNotNull())
     hits = exploded.join(lookup, exploded["__ref"] == lookup["link_name"], "inner")
-    ordered = F.transform(
-        F.array_sort(F.collect_list(F.struct(F.col("__pos"), F.col("asset_id")))), lambda e: e["asset_id"]
-    )
-    per_key = hits.groupBy(key).agg(ordered.alias(out))
-    joined = df.join(per_key, key, "left")
-    ids = F.coalesce(F.col(out), F.array().cast("array<bigint>"))
-    if isinstance(distinct, str):
-        ids = F.when(F.col(distinct), F.array_sort(F.array_distinct(ids))).otherwise(ids)
-    elif distinct:
-        ids = F.array_sort(F.array_distinct(ids))
-    return joined.withColumn(out, ids)
+    per_key = hits.groupBy(key).agg(_ordered_ids("__pos", "asset_id").alias(out))
+    return _finish_ids(df.join(per_key, key, "left"), out, distinct)
 
 
 def attach_labels(assets: DataFrame, registry: DataFrame, wanted: str = "labels", key: str = "id") -> DataFrame:

@@ -85,3 +85,16 @@ def test_lookup_can_refuse_repeated_names(spark):
         linking.name_lookup(assets(spark), on_duplicate="error")
     unique = assets(spark).filter("id != 1 and id != 2")
     assert {r["link_name"] for r in linking.name_lookup(unique, on_duplicate="error").collect()} == {"PUMP-1", "pump-1", "000123"}
+
+
+def test_link_many_broadcast_and_shuffle_paths_agree(spark):
+    refs = spark.createDataFrame(
+        [("h", ["000123", "PUMP-1", None, "PUMP-1", "nope"]), ("i", ["PUMP-1", "000123", "PUMP-1"]), ("j", []), ("k", None)],
+        "k string, refs array<string>",
+    )
+    lookup = linking.name_lookup(assets(spark))
+    for distinct in (True, False):
+        small = {r["k"]: r["asset_ids"] for r in linking.link_many(refs, "k", "refs", lookup, distinct).collect()}
+        large = {r["k"]: r["asset_ids"] for r in linking.link_many(refs, "k", "refs", lookup, distinct, max_broadcast_rows=0).collect()}
+        assert small == large
+        assert small["j"] == [] and small["k"] == []
