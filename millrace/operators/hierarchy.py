@@ -26,7 +26,7 @@ def _empty():
     return F.array().cast(EMPTY_STRINGS)
 
 
-def walk(nodes: DataFrame, label: str | None = None) -> DataFrame:
+def walk(nodes: DataFrame, label: str | None = None, paths: bool = True) -> DataFrame:
     """Resolve every node of ``nodes`` (``node``, ``parent`` [, ``label``]) to the top of its chain.
 
     Returns ``node, top, depth, status, missing, ancestors, names``:
@@ -40,7 +40,9 @@ def walk(nodes: DataFrame, label: str | None = None) -> DataFrame:
     * ``ancestors`` (ids) and ``names`` (labels) run from ``top`` down to the
       node's parent.
 
-    ``node`` must be unique.
+    ``paths=False`` leaves ``ancestors`` and ``names`` empty, so callers that
+    need only tops, depths and statuses do not move per-node arrays through
+    every round.  ``node`` must be unique.
     """
     checkpoint_root(nodes.sparkSession)
     lab = F.col(label) if label else F.lit(None).cast("string")
@@ -56,8 +58,8 @@ def walk(nodes: DataFrame, label: str | None = None) -> DataFrame:
         F.when(linked, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         F.when(is_root, F.lit("ok")).when(is_orphan, F.lit("orphan")).alias("term"),
         F.when(is_orphan, F.col("parent")).alias("missing"),
-        F.when(linked, F.array(F.col("parent"))).otherwise(_empty()).alias("ancestors"),
-        F.when(linked, F.array(F.col("p_label"))).otherwise(_empty()).alias("names"),
+        (F.when(linked, F.array(F.col("parent"))).otherwise(_empty()) if paths else _empty()).alias("ancestors"),
+        (F.when(linked, F.array(F.col("p_label"))).otherwise(_empty()) if paths else _empty()).alias("names"),
     ).checkpoint(eager=True)
     settled = state.filter(F.col("term").isNotNull()).count()
     while True:
@@ -121,7 +123,7 @@ def cycle_details(nodes: DataFrame, walked: DataFrame) -> DataFrame:
     members = state.select(F.col("ptr").alias("node")).distinct().withColumn("on_cycle", F.lit(True))
     flagged = bound.join(members, "node", "left").withColumn("on_cycle", F.coalesce("on_cycle", F.lit(False)))
     cut = flagged.select("node", F.when(F.col("on_cycle"), F.lit(None)).otherwise(F.col("parent")).alias("parent"))
-    entries = walk(cut).select("node", F.col("top").alias("entry"))
+    entries = walk(cut, paths=False).select("node", F.col("top").alias("entry"))
     return (
         flagged.join(state.select("node", "mn"), "node")
         .join(entries, "node", "left")
@@ -160,7 +162,7 @@ def tree_paths(assets: DataFrame) -> DataFrame:
     nodes = assets.filter(F.col("external_id").isNotNull()).select(
         F.col("external_id").alias("node"), F.col("parent_external_id").alias("parent")
     )
-    w = walk(nodes)
+    w = walk(nodes, paths=False)
     return w.select(
         F.col("node").alias("external_id"),
         F.when(F.col("status") == "ok", F.col("top")).alias("root_external_id"),
@@ -186,13 +188,13 @@ def sync_plan(desired: DataFrame, stored: DataFrame, desired_walk: DataFrame | N
     """
     if desired_walk is None:
         d_nodes = desired.select(F.col("external_id").alias("node"), F.col("parent_external_id").alias("parent"))
-        desired_walk = walk(d_nodes)
+        desired_walk = walk(d_nodes, paths=False)
     d_walk = desired_walk.select(F.col("node").alias("external_id"), F.col("status").alias("d_status"))
     roots = desired.filter(F.col("parent_external_id").isNull()).select(F.col("external_id").alias("scope_top"))
     s_nodes = stored.filter(F.col("external_id").isNotNull()).select(
         F.col("external_id").alias("node"), F.col("parent_external_id").alias("parent")
     )
-    s_walk = walk(s_nodes).select(F.col("node").alias("external_id"), F.col("top").alias("scope_top"))
+    s_walk = walk(s_nodes, paths=False).select(F.col("node").alias("external_id"), F.col("top").alias("scope_top"))
     in_scope = s_walk.join(roots, "scope_top", "left_semi").select("external_id").withColumn("in_scope", F.lit(True))
     d = desired.join(d_walk, "external_id").select(*[F.col(c).alias(f"d_{c}") for c in ASSET_COLUMNS], "d_status")
     s = stored.filter(F.col("external_id").isNotNull()).select(*[F.col(c).alias(f"s_{c}") for c in ASSET_COLUMNS])

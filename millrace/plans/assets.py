@@ -181,7 +181,7 @@ def hierarchy_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Desired nodes a sync must reject, with the reason and the ancestor at fault."""
     forest = desired_forest(spark, root).checkpoint(eager=True)
     nodes = _forest_nodes(forest)
-    return H.rejects(nodes, H.walk(nodes))
+    return H.rejects(nodes, H.walk(nodes, paths=False))
 
 
 def equipment_location_paths_job(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +205,7 @@ def asset_hierarchy_sync(spark: SparkSession, root: str, warehouse: str) -> dict
     stored = table.read()
     forest = desired_forest(spark, root).checkpoint(eager=True)
     nodes = _forest_nodes(forest)
-    walked = H.walk(nodes)
+    walked = H.walk(nodes, paths=False)
     plan = H.sync_plan(forest, stored, walked)
     plan = tables.snapshot(plan, f"{warehouse}/sync_plans")
     table.write(H.apply_sync(stored, plan))
