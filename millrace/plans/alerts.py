@@ -89,11 +89,11 @@ def fetched(spark: SparkSession, root: str, items: DataFrame | None = None) -> D
 def fetch_urls_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Documents behind feed links, landed before parsing; failed fetches counted."""
     warehouse = warehouse or new_warehouse(spark, "fetch-urls")
-    landed = land_fetches(spark, warehouse, fetched(spark, root))
-    return landed
+    return land_fetches(spark, warehouse, fetched(spark, root))
 
 
 def land_fetches(spark: SparkSession, warehouse: str, rows: DataFrame) -> DataFrame:
+    """Upsert fetched replies into the fetched-body table and record how many failed."""
     table = tables.KeyedTable(spark, f"{warehouse}/fetched", FETCHED_SCHEMA)
     written = table.write(upsert_newest(table.read(), rows, "url", ("source_updated_time",)))
     failed = written.agg(F.count_if(~F.col("ok")).alias("failed"), F.count(F.lit(1)).alias("fetched"))

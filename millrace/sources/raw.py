@@ -9,7 +9,7 @@ from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import variant as V
@@ -75,8 +75,6 @@ def late_rows(raw: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
        the maximum of earlier instants of the same minute;
     4. rows join back to their instant.
     """
-    from pyspark.sql import Window
-
     rows = raw.select(*RAW_COLUMNS, "landed_at").distinct().withColumn("landed_ms", landed_ms())
     instants = (
         rows.groupBy("table_name", "landed_ms")

@@ -20,6 +20,7 @@ from millrace.plans import alerts as A
 from millrace.plans import events as E
 from millrace.session import new_warehouse
 from millrace.sources import cap, feeds, fetch
+from millrace.streaming import StopRequested
 
 REPLY_SCHEMA = "url string, requested_at timestamp, response_id bigint, http_status int, body string"
 
@@ -54,8 +55,6 @@ def alert_stream(spark: SparkSession, source_path: str, warehouse: str, max_file
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if stop_after_batches is not None and batch_id >= stop_after_batches:
-            from millrace.streaming.logbook_stream import StopRequested
-
             raise StopRequested(f"stopped before batch {batch_id}")
         apply_batch(batch, batch_id + 1, items, replies, alerts, events)
 

@@ -23,6 +23,7 @@ from millrace.plans import events as E
 from millrace.plans import logbook as LB
 from millrace.session import new_warehouse
 from millrace.sources import raw as R
+from millrace.streaming import StopRequested
 
 CANDIDATE_SCHEMA = (
     "table_name string, row_key string, kind string, position int, last_updated_time bigint, error string, "
@@ -31,10 +32,6 @@ CANDIDATE_SCHEMA = (
 )
 
 
-class StopRequested(RuntimeError):
-    """Raised inside a micro-batch to stop a stream early, as a crash would."""
-
-
 def apply_batch(
     batch: DataFrame,
     version: int,

@@ -117,7 +117,7 @@ def land_in_parts(spark, source, folder, column, parts=4):
 
 def test_alert_stream_equals_batch_after_restart(spark, small, warehouse):
     from millrace.streaming import alert_stream as AS
-    from millrace.streaming.logbook_stream import StopRequested
+    from millrace.streaming import StopRequested
 
     landing = f"{warehouse}/landing"
     files = land_in_parts(spark, os.path.join(small, "http_responses.parquet"), f"{warehouse}/parts", "requested_at")
