@@ -3,7 +3,6 @@
 import datetime
 import random
 
-
 from millrace.operators import hierarchy as H
 from millrace.sources import raw as R
 
