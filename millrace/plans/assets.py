@@ -255,7 +255,7 @@ def _parent_sql(kind: str, table: str, field: str, fallback: str | None) -> str:
     usable = f"json_type(columns, '$.{field}') = 'VARCHAR' AND regexp_matches({value}, '[^ \\t\\n\\r\\f\\v]')"
     other = f"'{fallback}'" if fallback else "NULL"
     return f"""SELECT '{kind}' AS kind, row_key, CASE WHEN {usable} THEN 'sap.floc:' || {value} ELSE {other} END AS parent_external_id
-FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY last_updated_time DESC) AS rn FROM {table}) WHERE rn = 1)"""
+FROM {R.current_rows_sql(table)}"""
 
 
 RESOLVE_PARENT_SQL = (

@@ -132,10 +132,7 @@ def require_fields_job(spark: SparkSession, root: str, warehouse: str | None = N
 
 
 # DuckDB statements stating what the queries above return, over tables registered as views by name.
-def _current_sql(table: str) -> str:
-    return f"""(SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY last_updated_time DESC) AS rn FROM {table}
-) WHERE rn = 1)"""
+_current_sql = R.current_rows_sql  # shared DuckDB subquery for current rows
 
 
 def _truncated_number_sql(field: str) -> str:

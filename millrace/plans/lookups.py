@@ -164,10 +164,7 @@ _TARGETS_SQL = """(SELECT name AS link_name, id AS asset_id FROM (
 ) WHERE rn = 1)"""
 
 
-def _current_sql(table: str) -> str:
-    return f"""(SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY last_updated_time DESC) AS rn FROM {table}
-) WHERE rn = 1)"""
+_current_sql = R.current_rows_sql  # shared DuckDB subquery for current rows
 
 
 def _string_field_sql(field: str) -> str:

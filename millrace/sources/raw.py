@@ -107,3 +107,10 @@ def late_row_audit(raw: DataFrame) -> DataFrame:
         F.max_by(F.col("late"), F.struct("last_updated_time", "late")).alias("current_is_late"),
     )
     return per_key.filter(F.col("late_rows") > 0)
+
+
+def current_rows_sql(table: str) -> str:
+    """DuckDB subquery stating :func:`current_rows` for one raw table registered as a view."""
+    return f"""(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY last_updated_time DESC) AS rn FROM {table}
+) WHERE rn = 1)"""
