@@ -81,17 +81,42 @@ def as_long_truncated(x: Column) -> Column:
     return F.when(is_number(x), F.try_variant_get(x, "$", "bigint"))
 
 
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?(E[-+]?[0-9]+)?$"
+
+
+def _plain_number(x: Column, text: Column) -> Column:
+    """Number text in plain decimal form without trailing fractional zeros.
+
+    Parsed JSON numbers are already plain, except doubles (numbers written
+    with an exponent), which render as ``100000.0`` or ``1.0E-7``; those are
+    expanded through a 38-digit decimal and stripped.
+    """
+    expanded = F.when(
+        text.contains("E"), F.coalesce(F.try_variant_get(x, "$", "decimal(38,18)").cast("string"), text)
+    ).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(expanded, r"(\.[0-9]*[1-9])0+$", "$1"), r"\.0+$", "")
+
+
 def stringify(x: Column) -> Column:
     """Any JSON value as metadata text.
 
-    Strings unquoted and untouched, booleans ``true``/``false``, numbers in the
-    plain form JSON parsing keeps (``24.0`` is ``24``), objects and arrays as
-    compact JSON with sorted keys, JSON null as ``''``.  A missing value stays
-    NULL so callers can tell it apart.
+    Strings unquoted and untouched, booleans ``true``/``false``, numbers in
+    plain decimal form without trailing fractional zeros (``24.0`` gives
+    ``24``, ``1e5`` gives ``100000``), objects and arrays as compact JSON with
+    sorted keys, JSON null as ``''``.  A missing value stays NULL so callers
+    can tell it apart.  The type test runs only on number-shaped text, so a
+    JSON string such as ``"1E5"`` is kept as written.
     """
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.try_variant_get(x, "$", "string"), F.lit(""))
-    )
+
+    def render(text: Column) -> Column:
+        number = text.rlike(NUMBER_TEXT) & is_number(x)
+        return F.when(number, _plain_number(x, text)).otherwise(text)
+
+    # The text is bound once through a one-element transform: inside map lambdas
+    # Spark does not share repeated subexpressions, and rendering a nested value is costly.
+    text = F.coalesce(F.try_variant_get(x, "$", "string"), F.lit(""))
+    rendered = F.element_at(F.transform(F.array(text), render), 1)
+    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(rendered)
 
 
 def as_object_map(x: Column) -> Column:

@@ -130,3 +130,10 @@ def test_row_key_parts(spark):
     }
     for payload, want in cases.items():
         assert one(spark, payload, lambda v: odata.row_key(v, ("Mandt", "Measurement"))) == want, payload
+
+
+def test_exponent_numbers_are_expanded_but_strings_kept(spark):
+    payload = '{"a": 1e5, "b": 1.5E-7, "c": "1E5", "d": -2.50e2, "e": 1e30}'
+    got = one(spark, payload, lambda v: M.pack(v))
+    assert got["a"] == "100000" and got["b"] == "0.00000015" and got["c"] == "1E5" and got["d"] == "-250"
+    assert got["e"] == "1.0E30"
