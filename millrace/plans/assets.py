@@ -125,7 +125,8 @@ def _asset_job_for(kind: str):
         return _valid(staged)
 
     job.__name__ = f"{kind}_assets_job"
-    job.__doc__ = f"Current {kind} rows as asset nodes; rows failing mandatory fields are quarantined."
+    label = {"location": "functional-location", "workcenter": "work-center"}.get(kind, kind)
+    job.__doc__ = f"Current {label} rows as asset nodes; rows failing mandatory fields are quarantined."
     return job
 
 
