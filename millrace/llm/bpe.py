@@ -37,8 +37,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 
-# Entries a worker keeps in each of its caches; a full one starts afresh.
-MAX_CACHED = 600_000
+# Pieces of text, and nodes of the trie, that a worker keeps; whichever is full starts afresh.
+MAX_PIECES, MAX_NODES = 800_000, 400_000
 # Characters of text whose words are looked up together.
 TEXT_CHUNK = 2_000_000
 
@@ -77,14 +77,10 @@ class WordEncoder:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.packed = {self.tokens[i]: np.uint32(i).tobytes() for i in range(len(self.tokens)) if self.tokens[i]}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
         # The last token of every prefix met; the empty prefix is the root.
         self.trie: dict[str, str] = {"": ""}
-        self.words: dict[str, bytes] = {}
-        # Pieces of text without white space.  A special token stands among them as its id, not its spelling.
-        self.known: dict[str | int, bytes] = {i: np.uint32(i).tobytes() for i in self.special.values()}
+        # Ids of pieces of text without white space.  A special token stands among them as its id, not its spelling.
+        self.known: dict[str | int, bytes] = {}
 
     def __getstate__(self) -> dict:
         return {k: getattr(self, k) for k in ("suffix", "ids", "ranks", "special")}
@@ -118,7 +114,7 @@ class WordEncoder:
     def follows(self, before: str, token: str) -> bool:
         """Whether merging leaves ``before`` and ``token`` as two tokens (``before`` is empty at the start of a word)."""
         fits = self.stay_apart(self.symbols(before), self.symbols(token))
-        if len(self.pairs) >= MAX_CACHED:
+        if len(self.pairs) >= MAX_NODES:
             self.pairs.clear()
         self.pairs[before, token] = fits
         return fits
@@ -153,17 +149,16 @@ class WordEncoder:
             end -= len(token)
         return packed
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode texts without white space and keep their ids."""
-        for piece in pieces:
-            packed = b""
-            for word in [piece] if piece.isalpha() else WORDS.findall(piece):
-                found = self.words.get(word)
-                if found is None:
-                    spelled = word.encode("utf-8", "replace").decode("latin-1").translate(self.bytes)
-                    found = self.words[word] = self.encode_word(spelled)
-                packed += found
-            self.known[piece] = packed
+    def learn(self, piece: str | int) -> bytes:
+        """The packed ids of a piece, which are kept; a word of a piece is a piece too."""
+        if isinstance(piece, int):
+            packed = np.uint32(piece).tobytes()
+        elif piece.isalpha() or len(words := WORDS.findall(piece)) == 1:
+            packed = self.encode_word(piece.encode("utf-8", "replace").decode("latin-1").translate(self.bytes))
+        else:
+            packed = b"".join([self.known.get(word) or self.learn(word) for word in words])
+        self.known[piece] = packed
+        return packed
 
     def pieces(self, text: str) -> list[str]:
         # Capital sigma first: lower() has a form of its own for it at the end of words, the vocabulary hasn't.
@@ -185,9 +180,12 @@ class WordEncoder:
         return out + self.encode_pieces(chunk)
 
     def encode_pieces(self, texts: list[list[str | int]]) -> list[bytes]:
-        if max(len(self.known), len(self.trie)) > MAX_CACHED:
-            self._forget()
-        self.learn(set().union(*texts).difference(self.known))
+        if len(self.known) > MAX_PIECES:
+            self.known = {}
+        for piece in set().union(*texts).difference(self.known):
+            if len(self.trie) > MAX_NODES:
+                self.trie = {"": ""}
+            self.learn(piece)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
 
     def decode(self, ids: bytes) -> str:
@@ -210,15 +208,14 @@ def encode_decode(docs: DataFrame, vocabulary: dict, text: str = "text", ids: st
     """
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(vocabulary))
 
-    @arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder.value.encode([t or "" for t in texts.to_pylist()]), pa.binary())
-
-    @arrow_udf("string")
-    def decode(packed: pa.Array) -> pa.Array:
-        return pa.array(map(encoder.value.decode, packed.to_pylist()), pa.string())
+    @arrow_udf("struct<ids:binary,decoded:string>")
+    def code(texts: pa.Array) -> pa.Array:
+        packed = encoder.value.encode([t or "" for t in texts.to_pylist()])
+        back = pa.array(map(encoder.value.decode, packed), pa.string())
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), back], names=["ids", "decoded"])
 
-    return docs.withColumn(ids, encode(F.col(text))).withColumn(decoded, decode(F.col(ids)))
+    coded = docs.withColumn("__coded", code(F.col(text)))
+    return coded.withColumns({ids: F.col("__coded.ids"), decoded: F.col("__coded.decoded")}).drop("__coded")
 
 
 def token_digests_job(spark: SparkSession, sf_dir: str) -> DataFrame:
