@@ -20,8 +20,8 @@ from sentencepiece import SentencePieceProcessor
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-# Nodes and words a worker keeps; beyond that it starts afresh.
-MAX_CACHED = 600_000
+# Words, and nodes of the trie, that a worker keeps; whichever is full starts afresh.
+MAX_WORDS, MAX_NODES = 800_000, 400_000
 
 
 class PieceCounter:
@@ -32,15 +32,12 @@ class PieceCounter:
         self.longest = max(map(len, scores), default=1)
         # A character without a piece is spelled in bytes, each less likely than any piece.
         self.byte_score = min(scores.values(), default=0.0) - 10
-        self._forget()
+        self.trie: dict[str, tuple[float, int]] = {"": (0.0, 0)}
+        self.counts: dict[str, int] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"trie": {"": (0.0, 0)}, "counts": {}}
 
-    def _forget(self) -> None:
-        self.trie: dict[str, tuple[float, int]] = {"": (0.0, 0)}
-        self.counts: dict[str, int] = {}
-
     def best(self, prefix: str) -> tuple[float, int]:
         """Highest score of a prefix and the number of pieces that reach it, fewer pieces first among equals."""
         end = len(prefix)
@@ -65,10 +62,12 @@ class PieceCounter:
 
     def count(self, text: str) -> tuple[int, int]:
         """Number of words and of pieces."""
-        if max(len(self.trie), len(self.counts)) > MAX_CACHED:
-            self._forget()
+        if len(self.counts) > MAX_WORDS:
+            self.counts = {}
         words = text.split()
         for word in set(words).difference(self.counts):
+            if len(self.trie) > MAX_NODES:
+                self.trie = {"": (0.0, 0)}
             self.counts[word] = self.count_word(word)
         return len(words), sum(map(self.counts.__getitem__, words))
 
