@@ -8,11 +8,13 @@ tell from the population count of the XOR of two bitmaps about how many samples
 differ; pairs that may reach the threshold are then compared set by set.
 
 A bucket is never expanded into all its pairs.  First each member is compared
-with the smallest class of the bucket only.  Whatever is linked then forms
-components, and a second step compares the members outside the largest
-component of a bucket with the members of the other components.  Two members
-in different components can't both belong to the largest, so no pair that
-could still join two components is left out.
+with the smallest class of the bucket only, and what is linked forms
+components.  Then the members outside a bucket's largest component are compared
+with one member of it, another one in every bucket, which gathers the rest of
+large groups.  Whoever is still outside is compared with all members of other
+components, except where bitmaps of the full sets prove that too few shingles
+are common.  Two members in different components can't both belong to the
+largest, so no pair that could still join two components is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ SAMPLES = 512
 # 40 bands of 5 samples miss a pair at the threshold once in 50,000 cases.
 BANDS, BAND_ROWS = 40, 5
 SKETCH_BITS = 1024
+# 64-bit words of the bitmaps that rule out links.
+BITMAP_WORDS = 16
+# Times that members outside the largest component of a bucket are compared with one member of it.
+PROBES = 1
 # Standard deviations by which a sketch may miss the threshold before its pair is dismissed.
 SLACK = 5
 
@@ -107,6 +113,17 @@ def _shingles(texts: pa.Array) -> pa.Array:
     return pa.array([shingle_hashes(text or b"").tobytes() for text in texts.to_pylist()], pa.binary())
 
 
+@arrow_udf(ArrayType(LongType()))
+def _bitmap(packed: pa.Array) -> pa.Array:
+    """The places that the shingles of a set take on ``64 * BITMAP_WORDS`` bits."""
+    maps = []
+    for shingles in packed.to_pylist():
+        taken = np.zeros(64 * BITMAP_WORDS, np.uint8)
+        taken[np.frombuffer(shingles, np.uint64) % np.uint64(64 * BITMAP_WORDS)] = 1
+        maps.append(np.packbits(taken).view(np.int64))
+    return pa.array(maps, pa.list_(pa.int64()))
+
+
 @arrow_udf(IntegerType())
 def _odd_bits(one: pa.Array, other: pa.Array) -> pa.Array:
     a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (one, other))
@@ -135,6 +152,30 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float, scratch: Scrat
     return scratch.keep(links.select("a", "b"), "links")
 
 
+def _split_buckets(bucketed: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one component, with their own and the bucket's largest one."""
+    placed = bucketed.join(components.withColumnRenamed("node", "class"), "class", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "class"))
+    counted = placed.groupBy("band", "value", "component").agg(F.count("*").alias("size"))
+    largest = F.max_by("component", F.struct("size", "component"))
+    split = counted.groupBy("band", "value").agg(largest.alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    return placed.join(split.drop("parts"), ["band", "value"])
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """``(a, b, n_a, n_b)`` with the smaller class first, from the classes ``class`` and ``c`` of sizes ``n`` and ``m``."""
+    in_order = F.col("class") < F.col("c")
+    ordered = lambda one, other: F.when(in_order, F.col(one)).otherwise(F.col(other))
+    return met.select(ordered("class", "c").alias("a"), ordered("c", "class").alias("b"), ordered("n", "m").alias("n_a"), ordered("m", "n").alias("n_b"))
+
+
+def _joined(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Components once more links are known."""
+    if links.isEmpty():
+        return components
+    return connected_components(components.toDF("a", "b").unionByName(links), scratch)
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per distinct non-null key of ``docs``: the key, ``n_shingles`` and ``component_id``.
 
@@ -168,24 +209,25 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     to_first = bucketed.where("class <> first").select("first", F.col("class").alias("b"), F.col("n").alias("n_b")).distinct()
     to_first = to_first.join(first_sizes, "first").select(F.col("first").alias("a"), "b", "n_a", "n_b").where(sizes)
     links = _linked(to_first, sets, similarity, scratch)
-    joined = connected_components(links, scratch).select(F.col("node").alias("class"), "component")
-
-    # Buckets that still hold more than one component.
-    placed = bucketed.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    counted = placed.groupBy("band", "value", "component").agg(F.count("*").alias("size"))
-    largest = counted.groupBy("band", "value").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts"))
-    split = scratch.keep(placed.join(largest.where("parts > 1").drop("parts"), ["band", "value"]), "split_buckets")
-    outside = split.where("component <> largest").select("band", "value", F.col("class").alias("c"), F.col("component").alias("k"), F.col("n").alias("m"))
-    met = outside.join(split.where("class <> first"), ["band", "value"]).where("k <> component and c <> first")
-    rest = met.select(
-        F.least("c", "class").alias("a"),
-        F.greatest("c", "class").alias("b"),
-        F.when(F.col("c") < F.col("class"), F.col("m")).otherwise(F.col("n")).alias("n_a"),
-        F.when(F.col("c") < F.col("class"), F.col("n")).otherwise(F.col("m")).alias("n_b"),
-    )
-    more = _linked(rest.where(sizes).distinct(), sets, similarity, scratch)
-    stars = joined.select(F.col("class").alias("a"), F.col("component").alias("b"))
-    found = connected_components(stars.unionByName(more), scratch).select(F.col("node").alias("class"), "component")
+    components = connected_components(links, scratch)
+    for probe in range(PROBES):
+        split = scratch.keep(_split_buckets(bucketed, components), "split_buckets")
+        chosen = F.min_by(F.struct(F.col("class").alias("c"), F.col("n").alias("m")), F.xxhash64("class", "band", F.lit(probe)))
+        inner = split.where("component = largest").groupBy("band", "value").agg(chosen.alias("inner")).select("band", "value", "inner.*")
+        met = split.where("component <> largest").join(inner, ["band", "value"])
+        components = _joined(components, _linked(_pairs(met).where(sizes).distinct(), sets, similarity, scratch), scratch)
+
+    split = scratch.keep(_split_buckets(bucketed, components), "split_buckets")
+    split = split.join(sets.select("class", _bitmap("shingles").alias("bits")), "class")
+    outside = split.where("component <> largest").select("band", "value", *[F.col(x).alias(y) for x, y in zip(("class", "component", "n", "bits"), "ckms")])
+    # Every bit that only one set has stands for a shingle at least that the other lacks.
+    missed = lambda one, other: sum((F.bit_count(one[i].bitwiseAND(F.bitwise_not(other[i]))) for i in range(BITMAP_WORDS)), F.lit(0))
+    bits, their_bits = F.col("bits"), F.col("s")
+    most = F.least(F.col("n") - missed(bits, their_bits), F.col("m") - missed(their_bits, bits))
+    possible = 100 * most >= round(100 * similarity) * (F.col("n") + F.col("m") - most)
+    met = outside.join(split.where("class <> first"), ["band", "value"]).where("k <> component and c <> first").where(possible)
+    components = _joined(components, _linked(_pairs(met).distinct(), sets, similarity, scratch), scratch)
+    found = components.select(F.col("node").alias("class"), "component")
 
     placed = members.join(own_class, "set_key", "left").join(found, "class", "left")
     return placed.select(F.col("doc").alias(key), "n_shingles", F.coalesce("component", "class", "doc").alias("component_id"))
