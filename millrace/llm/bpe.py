@@ -38,9 +38,9 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 
 # Pieces of text, and nodes of the trie, that a worker keeps; whichever is full starts afresh.
-MAX_PIECES, MAX_NODES = 800_000, 400_000
-# Characters of text whose words are looked up together.
-TEXT_CHUNK = 2_000_000
+MAX_PIECES, MAX_NODES = 400_000, 300_000
+# Texts that are coded together; what they decode to takes several times their own room.
+TEXTS_AT_ONCE = 400
 
 
 def byte_symbols() -> list[str]:
@@ -167,26 +167,17 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = []
-        chunk: list[list[str | int]] = []
-        size = 0
+        cut: list[list[str | int]] = []
         for text in texts:
             parts = self.special_split.split(text) if self.special_split else [text]
-            chunk.append([piece for i, part in enumerate(parts) for piece in ([self.special[part]] if i % 2 else self.pieces(part))])
-            size += len(text)
-            if size >= TEXT_CHUNK:
-                out.extend(self.encode_pieces(chunk))
-                chunk, size = [], 0
-        return out + self.encode_pieces(chunk)
-
-    def encode_pieces(self, texts: list[list[str | int]]) -> list[bytes]:
+            cut.append([piece for i, part in enumerate(parts) for piece in ([self.special[part]] if i % 2 else self.pieces(part))])
         if len(self.known) > MAX_PIECES:
             self.known = {}
-        for piece in set().union(*texts).difference(self.known):
+        for piece in set().union(*cut).difference(self.known):
             if len(self.trie) > MAX_NODES:
                 self.trie = {"": ""}
             self.learn(piece)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, joined by spaces: the vocabulary names no decoder of its own."""
@@ -210,9 +201,12 @@ def encode_decode(docs: DataFrame, vocabulary: dict, text: str = "text", ids: st
 
     @arrow_udf("struct<ids:binary,decoded:string>")
     def code(texts: pa.Array) -> pa.Array:
-        packed = encoder.value.encode([t or "" for t in texts.to_pylist()])
-        back = pa.array(map(encoder.value.decode, packed), pa.string())
-        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), back], names=["ids", "decoded"])
+        parts = []
+        for start in range(0, max(1, len(texts)), TEXTS_AT_ONCE):
+            packed = encoder.value.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+            back = pa.array(map(encoder.value.decode, packed), pa.string())
+            parts.append(pa.StructArray.from_arrays([pa.array(packed, pa.binary()), back], names=["ids", "decoded"]))
+        return pa.concat_arrays(parts)
 
     coded = docs.withColumn("__coded", code(F.col(text)))
     return coded.withColumns({ids: F.col("__coded.ids"), decoded: F.col("__coded.decoded")}).drop("__coded")
