@@ -26,7 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 NEVER = 1 << 40
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -191,25 +191,27 @@ def load_vocabulary(path: str | None = None) -> dict:
 
 
 def encode_decode(docs: DataFrame, vocabulary: dict, text: str = "text", ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:
-    """``docs`` with the column ``ids`` (binary: little-endian unsigned 32-bit integers) and ``decoded`` (string).
+    """``docs`` followed by the columns ``ids`` (binary: little-endian unsigned 32-bit integers) and ``decoded`` (string).
 
     A null text counts as empty, and an empty text has no ids and the decoded
     text ''.  Columns of ``docs`` that have the new names are replaced, all
     others stay.  The vocabulary, whose size is fixed, is broadcast.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(vocabulary))
-
-    @arrow_udf("struct<ids:binary,decoded:string>")
-    def code(texts: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, max(1, len(texts)), TEXTS_AT_ONCE):
-            packed = encoder.value.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
-            back = pa.array(map(encoder.value.decode, packed), pa.string())
-            parts.append(pa.StructArray.from_arrays([pa.array(packed, pa.binary()), back], names=["ids", "decoded"]))
-        return pa.concat_arrays(parts)
-
-    coded = docs.withColumn("__coded", code(F.col(text)))
-    return coded.withColumns({ids: F.col("__coded.ids"), decoded: F.col("__coded.decoded")}).drop("__coded")
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
+    schema = StructType([*docs.select(kept).schema, StructField(ids, BinaryType()), StructField(decoded, StringType())])
+    # The text goes along under a name of its own, should its column be one that is replaced.
+    rows = docs.select(*kept, F.col(text).alias("__text"))
+
+    def code(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                *columns, texts = batch.slice(start, TEXTS_AT_ONCE).columns
+                packed = encoder.value.encode([t or "" for t in texts.to_pylist()])
+                back = pa.array(map(encoder.value.decode, packed), pa.string())
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary()), back], names=schema.names)
+
+    return rows.mapInArrow(code, schema)
 
 
 def token_digests_job(spark: SparkSession, sf_dir: str) -> DataFrame:
