@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Largest instant the ISO form below can show: 9999-12-31T23:59:59.999Z.
 MAX_ISO_MS = 253402300799999
-ODATA_EXACT = r"^/Date\(([0-9]{12,})\)/$"
+ODATA_EXACT = r"^/Date\(([0-9]{12,})\)/\z"
 ISO_WITH_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 

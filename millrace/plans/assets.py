@@ -22,7 +22,7 @@ from millrace.functions import variant as V
 from millrace.operators import hierarchy as H
 from millrace.operators import linking, validate
 from millrace.plans import maintenance as MT
-from millrace.session import new_warehouse
+from millrace.session import checkpoint_root, new_warehouse
 from millrace.sources import raw as R
 
 UNASSIGNED_ROOT = "synthetic:unassignedEquipmentRoot"
@@ -175,20 +175,26 @@ def asset_tree_paths_job(spark: SparkSession, root: str) -> DataFrame:
     return H.tree_paths(catalog.table(spark, root, "asset_store"))
 
 
+def _kept_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The desired forest, checkpointed in the shared folder."""
+    checkpoint_root(spark)
+    return desired_forest(spark, root).checkpoint(eager=True)
+
+
 def _forest_nodes(forest: DataFrame) -> DataFrame:
     return forest.select(F.col("external_id").alias("node"), F.col("parent_external_id").alias("parent"), "name")
 
 
 def hierarchy_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Desired nodes a sync must reject, with the reason and the ancestor at fault."""
-    forest = desired_forest(spark, root).checkpoint(eager=True)
+    forest = _kept_forest(spark, root)
     nodes = _forest_nodes(forest)
     return H.rejects(nodes, H.walk(nodes, paths=False))
 
 
 def equipment_location_paths_job(spark: SparkSession, root: str) -> DataFrame:
     """Each equipment's chain of ancestors from the root down, or not ok on unknown parents and cycles."""
-    forest = desired_forest(spark, root).checkpoint(eager=True)
+    forest = _kept_forest(spark, root)
     walked = H.walk(_forest_nodes(forest), label="name")
     ok = F.col("status") == "ok"
     return walked.filter(F.col("node").startswith("sap.eq:")).select(
@@ -205,7 +211,7 @@ def asset_hierarchy_sync(spark: SparkSession, root: str, warehouse: str) -> dict
     if table.version() == 0:
         table.write(catalog.table(spark, root, "asset_store"))
     stored = table.read()
-    forest = desired_forest(spark, root).checkpoint(eager=True)
+    forest = _kept_forest(spark, root)
     nodes = _forest_nodes(forest)
     walked = H.walk(nodes, paths=False)
     plan = H.sync_plan(forest, stored, walked)
