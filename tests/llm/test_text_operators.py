@@ -1,7 +1,6 @@
 """Text operators against plain Python versions, on small rows made up for the tests."""
 
 import collections
-import hashlib
 import os
 import re
 
