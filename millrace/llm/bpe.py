@@ -19,7 +19,6 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
