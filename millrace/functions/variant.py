@@ -9,6 +9,8 @@ would turn the number 12 into the string "12".
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,40 +84,62 @@ def as_long_truncated(x: Column) -> Column:
 
 
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?(E[-+]?[0-9]+)?$"
+# The tokens of JSON text: strings, numbers, and whatever stands between them.
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*+|[^"0-9-]++'
+# A number inside JSON text that isn't in plain form: it has an exponent or ends in a fractional zero.
+UNPLAIN_INSIDE = r"[0-9]E[-+]?[0-9]|\.[0-9]*0[,\]}]"
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once: inside lambdas Spark does not share repeated subexpressions."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
 
+def _without_exponent(text: Column) -> Column:
+    """``1.5E-20`` or ``1.0E30`` written out; every digit is kept."""
+    part = [F.regexp_extract(text, r"^(-?)([0-9]+)\.?([0-9]*)E([-+]?[0-9]+)$", i) for i in range(1, 5)]
+    digits = F.concat(part[1], part[2])
+    point = F.length(part[1]) + part[3].cast("int")  # digits before the decimal point
+    padded = F.rpad(digits, F.greatest(point, F.length(digits)), "0")
+    written = F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)).otherwise(
+        F.concat(F.substr(padded, F.lit(1), point), F.lit("."), F.substr(padded, point + 1), F.lit("0"))
+    )
+    return F.concat(part[0], written)
 
-def _plain_number(x: Column, text: Column) -> Column:
+
+def _plain_number(text: Column) -> Column:
     """Number text in plain decimal form without trailing fractional zeros.
 
     Parsed JSON numbers are already plain, except doubles (numbers written
-    with an exponent), which render as ``100000.0`` or ``1.0E-7``; those are
-    expanded through a 38-digit decimal and stripped.
+    with an exponent), which render as ``100000.0`` or ``1.0E-7``.
     """
-    expanded = F.when(
-        text.contains("E"), F.coalesce(F.try_variant_get(x, "$", "decimal(38,18)").cast("string"), text)
-    ).otherwise(text)
+    expanded = F.when(text.contains("E"), _without_exponent(text)).otherwise(text)
     return F.regexp_replace(F.regexp_replace(expanded, r"(\.[0-9]*[1-9])0+$", "$1"), r"\.0+$", "")
 
 
+def _plain_numbers_inside(text: Column) -> Column:
+    """JSON text with every number outside strings in plain decimal form."""
+    tokens = F.regexp_extract_all(text, F.lit(JSON_TOKEN), F.lit(0))
+    return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(NUMBER_TEXT), _plain_number(t)).otherwise(t)), "")
+
+
 def stringify(x: Column) -> Column:
     """Any JSON value as metadata text.
 
     Strings unquoted and untouched, booleans ``true``/``false``, numbers in
     plain decimal form without trailing fractional zeros (``24.0`` gives
     ``24``, ``1e5`` gives ``100000``), objects and arrays as compact JSON with
-    sorted keys, JSON null as ``''``.  A missing value stays NULL so callers
+    sorted keys and the same numbers inside, JSON null as ``''``.  A missing value stays NULL so callers
     can tell it apart.  The type test runs only on number-shaped text, so a
     JSON string such as ``"1E5"`` is kept as written.
     """
 
     def render(text: Column) -> Column:
         number = text.rlike(NUMBER_TEXT) & is_number(x)
-        return F.when(number, _plain_number(x, text)).otherwise(text)
+        nested = text.rlike(r"^[\[{]") & text.rlike(UNPLAIN_INSIDE) & ~is_string(x)
+        return F.when(number, _plain_number(text)).when(nested, _plain_numbers_inside(text)).otherwise(text)
 
-    # The text is bound once through a one-element transform: inside map lambdas
-    # Spark does not share repeated subexpressions, and rendering a nested value is costly.
-    text = F.coalesce(F.try_variant_get(x, "$", "string"), F.lit(""))
-    rendered = F.element_at(F.transform(F.array(text), render), 1)
+    rendered = _bind(F.coalesce(F.try_variant_get(x, "$", "string"), F.lit("")), render)
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(rendered)
 
 

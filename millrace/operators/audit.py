@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace import tables
+
 RUN_SCHEMA = "job string, created_time bigint, status string, message string"
+MAX_MESSAGE = 2000  # characters of an error kept in a run record
 
 
 class counter:
@@ -63,8 +69,8 @@ def run_counts(events: DataFrame, quarantine: DataFrame, rows_in: int, prefixes:
     )
 
 
-def run_report(counts: DataFrame, job: str, run_time_ms: int, status_ok: bool) -> DataFrame:
-    """One run record: job, time, status and a count summary per kind in order."""
+def run_report(counts: DataFrame, job: str, run_time_ms: int) -> DataFrame:
+    """The record of a successful run: job, time, status and a count summary per kind in order."""
     text = F.format_string(
         "%s: in=%d out=%d linked=%d invalid=%d", "kind", "rows_in", "events_out", "linked", "invalid"
     )
@@ -72,11 +78,22 @@ def run_report(counts: DataFrame, job: str, run_time_ms: int, status_ok: bool) -
     return counts.agg(F.array_join(ordered, "; ").alias("message")).select(
         F.lit(job).alias("job"),
         F.lit(run_time_ms).cast("bigint").alias("created_time"),
-        F.lit("success" if status_ok else "failure").alias("status"),
+        F.lit("success").alias("status"),
         "message",
     )
 
 
+@contextmanager
+def failures_recorded(spark: SparkSession, path: str, job: str, run_time_ms: int) -> Iterator[None]:
+    """Appends a run record with status ``failure`` to ``path`` when the block raises, then lets the error go on."""
+    try:
+        yield
+    except Exception as error:
+        message = f"{type(error).__name__}: {error}"[:MAX_MESSAGE]
+        tables.append(spark.createDataFrame([(job, run_time_ms, "failure", message)], RUN_SCHEMA), path)
+        raise
+
+
 def audit_sample(events: DataFrame, prefixes: tuple[str, ...], n: int = 5) -> DataFrame:
     """The ``n`` smallest external ids per prefix, with chosen metadata values.
 

@@ -229,24 +229,26 @@ class IdCollision(ValueError):
     """Raised when a new asset's derived id is already used by another stored asset."""
 
 
-def apply_sync(stored: DataFrame, plan: DataFrame) -> DataFrame:
+def apply_sync(stored: DataFrame, plan: DataFrame, run_time_ms: int) -> DataFrame:
     """The stored table after applying a sync plan: inserts and updates written, deletes removed.
 
-    Updated assets keep their ids; inserted ones get ``xxhash64(external_id)``,
-    checked against the stored ids (the check reads at most one row).
+    Both get ``run_time_ms`` as their update time.  Updated assets keep their
+    ids; inserted ones get ``xxhash64(external_id)``, checked against the
+    stored ids and each other (the check reads at most one row).
     """
     changed = plan.filter(F.col("action").isin("insert", "update", "delete")).select("external_id")
     kept = stored.join(changed, "external_id", "left_anti")
     new_rows = plan.filter(F.col("action").isin("insert", "update"))
-    current = stored.select("external_id", "id", "data_set_id", "last_updated_time")
+    current = stored.select("external_id", "id", "data_set_id")
     enriched = new_rows.join(current, "external_id", "left").select(
         F.coalesce(F.col("id"), F.xxhash64("external_id")).alias("id"),
         *ASSET_COLUMNS,
         "data_set_id",
-        F.coalesce(F.col("last_updated_time"), F.lit(0).cast("bigint")).alias("last_updated_time"),
+        F.lit(run_time_ms).cast("bigint").alias("last_updated_time"),
     )
     inserted = enriched.join(current.select("external_id"), "external_id", "left_anti").select("id", "external_id")
-    clash = inserted.join(stored.select("id"), "id", "left_semi").limit(1).collect()
+    taken = stored.select("id").unionByName(inserted.groupBy("id").count().filter("count > 1").select("id"))
+    clash = inserted.join(taken, "id", "left_semi").limit(1).collect()
     if clash:
         raise IdCollision(f"derived id {clash[0]['id']} of {clash[0]['external_id']!r} is already in use")
     return kept.unionByName(enriched.select(*stored.columns))

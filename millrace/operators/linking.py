@@ -2,10 +2,9 @@
 
 Links are exact, case-sensitive equi-joins of a reference text to an asset
 name.  The lookup side is reduced to one row per name first, so a join never
-multiplies rows.  No broadcast hint is forced: Spark broadcasts the lookup when
-its measured size is small and otherwise sort-merge joins, and adaptive
-execution splits the partition of a hot name (a single location can carry a
-tenth of all references).
+multiplies rows.  A lookup whose measured size is small is broadcast; a larger
+one is joined by shuffle, and adaptive execution splits the partition of a hot
+name (a single location can carry a tenth of all references).
 """
 
 from __future__ import annotations
@@ -87,19 +86,21 @@ def link_one(df: DataFrame, ref: Column, lookup: DataFrame, out: str = "asset_id
     return joined.withColumnRenamed("asset_id", out)
 
 
-# Largest lookup (rows, one per asset name) that linking broadcasts; beyond it, links are joined by shuffle.
-BROADCAST_LOOKUP_ROWS = 2_000_000
+# Largest lookup (bytes) that linking broadcasts; beyond it, links are joined by shuffle.
+BROADCAST_LOOKUP_BYTES = 200_000_000
+ROW_BYTES = 64  # a row of a broadcast lookup besides its name: id, hash entry and padding
 
 
-def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_LOOKUP_ROWS) -> tuple[DataFrame, bool]:
-    """The lookup materialised once, and whether its row count proves it small enough to broadcast.
+def sized_lookup(lookup: DataFrame, max_bytes: int = BROADCAST_LOOKUP_BYTES) -> tuple[DataFrame, bool]:
+    """The lookup materialised once, and whether its measured bytes prove it small enough to broadcast.
 
-    The count is taken on the checkpointed lookup, so the broadcast that may
-    follow ships exactly the rows that were counted.
+    They are measured on the checkpointed lookup, so the broadcast that may
+    follow ships exactly the rows that were measured.
     """
     checkpoint_root(lookup.sparkSession)
     stored = lookup.checkpoint(eager=True)
-    return stored, stored.limit(max_rows + 1).count() <= max_rows
+    size = stored.agg(F.sum(F.octet_length("link_name") + ROW_BYTES)).first()[0] or 0
+    return stored, size <= max_bytes
 
 
 def _ordered_ids(pos: str, asset_id: str):
@@ -123,7 +124,7 @@ def link_many(
     lookup: DataFrame,
     distinct: bool | str,
     out: str = "asset_ids",
-    max_broadcast_rows: int = BROADCAST_LOOKUP_ROWS,
+    max_broadcast_bytes: int = BROADCAST_LOOKUP_BYTES,
 ) -> DataFrame:
     """Adds ``out``: ids linked from the ``refs`` array of each row, unknown references dropped.
 
@@ -132,7 +133,7 @@ def link_many(
     ``distinct`` chooses per row from that boolean column.  ``key`` must be
     unique in ``df``.
 
-    When the lookup is proven small (at most ``max_broadcast_rows`` names), it
+    When the lookup is proven small (at most ``max_broadcast_bytes``), it
     is broadcast: each row's references are exploded in place, joined to the
     broadcast lookup and grouped back by ``key``.  Explode and broadcast join
     keep the partitioning of ``df``, so if ``df`` is already partitioned by
@@ -141,7 +142,7 @@ def link_many(
     joined to the lookup, and the result is joined back on ``key``; ``df`` is
     checkpointed first because both branches read it.
     """
-    lookup, small = sized_lookup(lookup, max_broadcast_rows)
+    lookup, small = sized_lookup(lookup, max_broadcast_bytes)
     if small:
         others = [c for c in df.columns if c != key]
         exploded = df.select("*", F.posexplode_outer(refs).alias("__pos", "__ref"))

@@ -9,7 +9,9 @@ already stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import catalog, tables
@@ -17,6 +19,7 @@ from millrace.functions import dates as D
 from millrace.functions import metadata as M
 from millrace.operators import audit
 from millrace.plans import events as E
+from millrace.plans.rawstore import RAW_SCHEMA
 from millrace.session import new_warehouse
 from millrace.sources import cap, feeds, fetch, odata
 
@@ -46,9 +49,6 @@ def replies(spark: SparkSession, root: str) -> DataFrame:
     return catalog.table(spark, root, "http_responses")
 
 
-NEWEST_REPLY_SCHEMA = "url string, requested_at timestamp, response_id bigint, http_status int, body string"
-
-
 def newest_replies(rows: DataFrame) -> DataFrame:
     """The newest stored reply per url: what a fetch of that url returns."""
     best = F.max_by(F.struct("requested_at", "response_id", "http_status", "body"), F.struct("requested_at", "response_id"))
@@ -65,8 +65,8 @@ def rss_items_job(spark: SparkSession, root: str, warehouse: str | None = None)
     warehouse = warehouse or new_warehouse(spark, "rss-items")
     items, quarantine = feeds.rss_items(feeds.ok_replies(replies(spark, root), "application/rss+xml"))
     tables.snapshot(quarantine, f"{warehouse}/feed_quarantine")
-    table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA)
-    return table.write(upsert_newest(table.read(), items, "guid", ("last_updated_time",)))
+    table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA, "guid")
+    return table.upsert(items, keep_newest("guid", "last_updated_time"))
 
 
 def upsert_newest(target: DataFrame, updates: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
@@ -81,6 +81,11 @@ def upsert_newest(target: DataFrame, updates: DataFrame, key: str, order: tuple[
     return both.groupBy(key).agg(best.alias("r")).select(key, *[F.col(f"r.{c}").alias(c) for c in carried])
 
 
+def keep_newest(key: str, *order: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """:func:`upsert_newest` by ``key`` and ``order``, as the merge of a keyed table's upsert."""
+    return lambda stored, updates: upsert_newest(stored, updates, key, order)
+
+
 def fetched(spark: SparkSession, root: str, items: DataFrame | None = None) -> DataFrame:
     items = rss_items(spark, root) if items is None else items
     return fetch.fetch_urls(fetch.feed_links(items), fetch.stored_reply_fetcher(replies(spark, root)))
@@ -93,11 +98,12 @@ def fetch_urls_job(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def land_fetches(spark: SparkSession, warehouse: str, rows: DataFrame) -> DataFrame:
-    """Upsert fetched replies into the fetched-body table and record how many failed."""
-    table = tables.KeyedTable(spark, f"{warehouse}/fetched", FETCHED_SCHEMA)
-    written = table.write(upsert_newest(table.read(), rows, "url", ("source_updated_time",)))
-    failed = written.agg(F.count_if(~F.col("ok")).alias("failed"), F.count(F.lit(1)).alias("fetched"))
-    tables.append(failed.withColumn("run", F.lit(table.version())), f"{warehouse}/fetch_counts")
+    """Upsert one run's replies into the fetched-body table, record how many of them failed, and return the table."""
+    table = tables.KeyedTable(spark, f"{warehouse}/fetched", FETCHED_SCHEMA, "url")
+    run = Observation()
+    written = table.upsert(rows.observe(run, F.count_if(~F.col("ok")).alias("failed"), F.count(F.lit(1)).alias("fetched")))
+    counts = [(run.get.get("failed", 0), run.get.get("fetched", 0), table.version())]
+    tables.append(spark.createDataFrame(counts, "failed bigint, fetched bigint, run int"), f"{warehouse}/fetch_counts")
     return written
 
 
@@ -116,8 +122,11 @@ def cap_alerts_job(spark: SparkSession, root: str, warehouse: str | None = None)
     landed = land_fetches(spark, warehouse, fetched(spark, root))
     alerts, quarantine = alert_rows(landed)
     tables.snapshot(quarantine, f"{warehouse}/alert_quarantine")
-    table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA)
-    return table.write(upsert_newest(table.read(), alerts, "identifier", ("source_last_updated_time", "source_uri")))
+    table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA, "identifier")
+    return table.upsert(alerts, NEWEST_ALERT)
+
+
+NEWEST_ALERT = keep_newest("identifier", "source_last_updated_time", "source_uri")
 
 
 def iso_times(alerts: DataFrame) -> DataFrame:
@@ -184,29 +193,27 @@ def alert_events_job(spark: SparkSession, root: str, warehouse: str | None = Non
     events, quarantine = alert_events(cap_alerts(spark, root))
     tables.snapshot(quarantine, f"{warehouse}/event_quarantine")
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
-    return table.write(E.upsert_replace(table.read(), events))
+    return table.upsert(events)
 
 
 def alert_feed(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
     """Every stage in order, each landing in its keyed table; the mark advances after the alert write."""
-    items_table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA)
+    items_table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA, "guid")
     items, item_quarantine = feeds.rss_items(feeds.ok_replies(replies(spark, root), "application/rss+xml"))
     tables.snapshot(item_quarantine, f"{warehouse}/feed_quarantine")
-    items = items_table.write(upsert_newest(items_table.read(), items, "guid", ("last_updated_time",)))
+    items = items_table.upsert(items, keep_newest("guid", "last_updated_time"))
     landed = land_fetches(spark, warehouse, fetched(spark, root, items))
     alerts, alert_quarantine = alert_rows(landed)
     tables.snapshot(alert_quarantine, f"{warehouse}/alert_quarantine")
-    alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA)
-    alerts = alert_table.write(
-        upsert_newest(alert_table.read(), alerts, "identifier", ("source_last_updated_time", "source_uri"))
-    )
-    state = tables.KeyedTable(spark, f"{warehouse}/state", STATE_SCHEMA)
+    alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA, "identifier")
+    alerts = alert_table.upsert(alerts, NEWEST_ALERT)
+    state = tables.KeyedTable(spark, f"{warehouse}/state", STATE_SCHEMA, "job")
     previous = _mark(state, JOB)
-    state.write(E.upsert_replace(state.read(), audit.high_watermark(alerts, "source_last_updated_time", JOB, previous), "job"))
+    state.upsert(audit.high_watermark(alerts, "source_last_updated_time", JOB, previous))
     events, event_quarantine = alert_events(alerts)
     tables.snapshot(event_quarantine, f"{warehouse}/event_quarantine")
     event_table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
-    written = event_table.write(E.upsert_replace(event_table.read(), events))
+    written = event_table.upsert(events)
     return {"items": items, "fetched": landed, "alerts": alerts, "events": written, "state": state.read()}
 
 
@@ -225,33 +232,38 @@ def incremental_alert_load(
 ) -> DataFrame:
     """Runs over ascending cut times: read items at or after the mark, fetch, upsert alerts, then advance.
 
+    Every call first adds the feed items that have arrived since.  Links whose
+    fetch failed wait in a retry queue, and each run requests them again, so
+    the advancing mark never passes them for good.
+
     ``stop_after`` ends the sequence after that many runs, as a crash would;
     calling again with the same warehouse resumes from the stored mark.
     """
-    items_table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA)
-    if items_table.version() == 0:
-        items_table.write(rss_items(spark, root))
-    items = items_table.read()
-    reply_table = tables.KeyedTable(spark, f"{warehouse}/newest_replies", NEWEST_REPLY_SCHEMA)
-    if reply_table.version() == 0:
-        reply_table.write(newest_replies(replies(spark, root)))
-    fetcher = fetch.stored_reply_fetcher(reply_table.read())
-    alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA)
-    state = tables.KeyedTable(spark, f"{warehouse}/state", STATE_SCHEMA)
+    items_table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA, "guid")
+    known = items_table.read().select("guid", "last_updated_time")
+    arrived = rss_items(spark, root).join(known, ["guid", "last_updated_time"], "left_anti")
+    items = items_table.upsert(arrived, keep_newest("guid", "last_updated_time"))
+    linked = replies(spark, root).join(fetch.feed_links(items), "url", "left_semi")
+    fetcher = fetch.stored_reply_fetcher(tables.land(newest_replies(linked), f"{warehouse}/replies", "newest"))
+    alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA, "identifier")
+    queue = tables.KeyedTable(spark, f"{warehouse}/retry_queue", "url string, source_updated_time bigint", "url")
+    state = tables.KeyedTable(spark, f"{warehouse}/state", STATE_SCHEMA, "job")
     for k, cut in enumerate(cuts):
         if stop_after is not None and k >= stop_after:
             break
         mark = _mark(state, JOB)
         batch = items.filter((F.col("last_updated_time") < cut) & (F.col("last_updated_time") >= mark))
-        landed = land_fetches(spark, warehouse, fetch.fetch_urls(fetch.feed_links(batch), fetcher))
-        alerts, quarantine = alert_rows(landed.join(fetch.feed_links(batch).select("url"), "url", "left_semi"))
+        due = fetch.feed_links(batch).unionByName(queue.read())
+        links = due.groupBy("url").agg(F.max("source_updated_time").alias("source_updated_time"))
+        links = tables.land(links, f"{warehouse}/runs", f"links{k:04d}")
+        landed = land_fetches(spark, warehouse, fetch.fetch_urls(links, fetcher)).join(links, "url", "left_semi")
+        alerts, quarantine = alert_rows(landed)
         tables.append(quarantine, f"{warehouse}/alert_quarantine")
         written = tables.land(alerts, f"{warehouse}/runs", f"run{k:04d}")
-        alert_table.write(
-            upsert_newest(alert_table.read(), written, "identifier", ("source_last_updated_time", "source_uri"))
-        )
-        high = audit.high_watermark(written, "source_last_updated_time", JOB, mark)
-        state.write(E.upsert_replace(state.read(), high, "job"))
+        alert_table.upsert(written, NEWEST_ALERT)
+        # Every queued link was requested, so this run's failures are the whole queue; it is stored before the mark.
+        queue.write(landed.filter(~F.col("ok")))
+        state.upsert(audit.high_watermark(written, "source_last_updated_time", JOB, mark))
     return alert_table.read()
 
 
@@ -282,12 +294,10 @@ def fetch_retry_queue_job(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_alert_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Weather-alert events per UTC day, event type and severity."""
-    alerts = cap_alerts(spark, root)
-    events, _ = alert_events(alerts)
-    severity = alerts.select(F.concat(F.lit("met-cap-id:"), "identifier").alias("external_id"), "severity")
+    events, _ = alert_events(cap_alerts(spark, root))
     return (
         events.filter(F.col("start_time").isNotNull())
-        .join(severity, "external_id", "left")
+        .withColumn("severity", F.col("metadata")["severity"])
         .groupBy(D.utc_day_text(F.col("start_time")).alias("day"), "subtype", "severity")
         .agg(F.count(F.lit(1)).alias("alerts"))
     )
@@ -298,6 +308,7 @@ def json_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 MEASUREMENT_KEY = ("Mandt", "Measurement")
+MEASUREMENT_DB, MEASUREMENT_TABLE = "measurements-api", "measurements"
 
 
 def json_records_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -306,12 +317,14 @@ def json_records_job(spark: SparkSession, root: str, warehouse: str | None = Non
     records, quarantine = odata.json_records(json_pages(spark, root), ("d", "results"), MEASUREMENT_KEY)
     landed = tables.land(records, f"{warehouse}/staging", "records")
     tables.snapshot(quarantine, f"{warehouse}/quarantine")
-    raw = tables.KeyedTable(spark, f"{warehouse}/measurements", "row_key string, last_updated_time bigint, columns string")
+    raw = tables.KeyedTable(spark, f"{warehouse}/measurements", RAW_SCHEMA, "row_key")
     newest = landed.groupBy("row_key").agg(
+        F.lit(MEASUREMENT_DB).alias("db_name"),
+        F.lit(MEASUREMENT_TABLE).alias("table_name"),
         F.max_by(F.to_json("fields"), F.struct("last_updated_time", "response_id", "position")).alias("columns"),
         F.max("last_updated_time").alias("last_updated_time"),
     )
-    raw.write(upsert_newest(raw.read(), newest, "row_key", ("last_updated_time",)))
+    raw.upsert(newest, keep_newest("row_key", "last_updated_time"))
     return landed
 
 

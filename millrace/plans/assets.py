@@ -9,6 +9,7 @@ root reaches (unknown parents, cycles and everything below them).
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,6 +22,7 @@ from millrace.functions import metadata as M
 from millrace.functions import variant as V
 from millrace.operators import hierarchy as H
 from millrace.operators import linking, validate
+from millrace.plans import events as E
 from millrace.plans import maintenance as MT
 from millrace.session import checkpoint_root, new_warehouse
 from millrace.sources import raw as R
@@ -140,18 +142,21 @@ def synthetic_roots(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, ASSET_SCHEMA)
 
 
-def desired_forest(spark: SparkSession, root: str) -> DataFrame:
-    """All three kinds plus the synthetic roots; external ids given by two rows of a kind are dropped."""
+def desired_forest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """All three kinds plus the synthetic roots; assets whose external id repeats are quarantined, all of them."""
+    warehouse = warehouse or new_warehouse(spark, "asset-forest")
     kinds = [_valid(kind_assets(spark, root, k)) for k in SPECS]
-    union = reduce(DataFrame.unionByName, kinds)
-    repeated = union.groupBy("external_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    unique = union.join(repeated.select("external_id"), "external_id", "left_anti")
+    staged = tables.land(reduce(DataFrame.unionByName, kinds), f"{warehouse}/staging", "forest")
+    repeated = staged.groupBy("external_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    doubtful = staged.join(repeated.select("external_id"), "external_id", "left_semi")
+    tables.snapshot(doubtful.withColumn("reason", F.lit("repeated external id")), f"{warehouse}/forest_quarantine")
+    unique = staged.join(repeated.select("external_id"), "external_id", "left_anti")
     return unique.select(*[c.split()[0] for c in ASSET_SCHEMA.split(", ")]).unionByName(synthetic_roots(spark))
 
 
-def desired_asset_forest_job(spark: SparkSession, root: str) -> DataFrame:
+def desired_asset_forest_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The full desired forest: locations, equipment, work centers and two synthetic roots."""
-    return desired_forest(spark, root)
+    return desired_forest(spark, root, warehouse)
 
 
 def resolve_parent_job(spark: SparkSession, root: str) -> DataFrame:
@@ -175,10 +180,10 @@ def asset_tree_paths_job(spark: SparkSession, root: str) -> DataFrame:
     return H.tree_paths(catalog.table(spark, root, "asset_store"))
 
 
-def _kept_forest(spark: SparkSession, root: str) -> DataFrame:
+def _kept_forest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The desired forest, checkpointed in the shared folder."""
     checkpoint_root(spark)
-    return desired_forest(spark, root).checkpoint(eager=True)
+    return desired_forest(spark, root, warehouse).checkpoint(eager=True)
 
 
 def _forest_nodes(forest: DataFrame) -> DataFrame:
@@ -211,12 +216,12 @@ def asset_hierarchy_sync(spark: SparkSession, root: str, warehouse: str) -> dict
     if table.version() == 0:
         table.write(catalog.table(spark, root, "asset_store"))
     stored = table.read()
-    forest = _kept_forest(spark, root)
+    forest = _kept_forest(spark, root, warehouse)
     nodes = _forest_nodes(forest)
     walked = H.walk(nodes, paths=False)
     plan = H.sync_plan(forest, stored, walked)
     plan = tables.snapshot(plan, f"{warehouse}/sync_plans")
-    table.write(H.apply_sync(stored, plan))
+    table.write(H.apply_sync(stored, plan, int(time.time() * 1000)))
     tables.snapshot(H.rejects(nodes, walked), f"{warehouse}/sync_rejects")
     tables.snapshot(plan.groupBy("action").count(), f"{warehouse}/sync_counts")
     return {"plan": plan, "assets": table.read()}
@@ -235,9 +240,9 @@ def subtree_work_counts_job(spark: SparkSession, root: str) -> DataFrame:
     )
     walked = H.walk(nodes.select("node", "parent")).filter(F.col("status") == "ok")
     ok_nodes = walked.join(nodes.select("node", "id"), "node")
-    orders = MT.workorder_kind_events(
-        catalog.table(spark, root, "raw_workorders"), assets, ("workorder",)
-    ).select("external_id", F.explode("asset_ids").alias("id")).distinct()
+    staged = MT.stage_workorders(catalog.table(spark, root, "raw_workorders"), ("workorder",))
+    linked = E.linked_events(staged, linking.name_lookup(assets))
+    orders = linked.select("external_id", F.explode("asset_ids").alias("id")).distinct()
     direct = orders.join(ok_nodes.select("node", "id"), "id")
     chains = direct.join(ok_nodes.select("node", "ancestors"), "node").select(
         "external_id", F.explode(F.array_union(F.array("node"), "ancestors")).alias("anc")

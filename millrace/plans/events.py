@@ -163,6 +163,17 @@ def link_and_finish(events: DataFrame, lookup: DataFrame, extra: tuple[str, ...]
     return linked.select(*EVENT_COLUMNS, *extra)
 
 
+def linked_events(staged: DataFrame, lookup: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``external_id``, the columns of ``keep`` and ``asset_ids`` of each event, for reports.
+
+    Columns left out, such as metadata maps, are neither built nor shuffled.
+    """
+    needed = ("external_id", "row_key", "position", "last_updated_time", "error", "refs", "distinct_links")
+    newest = newest_per_external_id(staged.select(*needed, *keep))
+    linked = linking.link_many(newest, "external_id", "refs", lookup, distinct="distinct_links")
+    return linked.select("external_id", *keep, "asset_ids")
+
+
 def raw_to_events(
     raw: DataFrame, spec: EventSpec, lookup: DataFrame, data_set_id: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -185,11 +196,6 @@ def raw_to_events(
     return events, quarantined(staged)
 
 
-def upsert_replace(target: DataFrame, updates: DataFrame, key: str = "external_id") -> DataFrame:
-    """Updates replace whole target rows of the same key; other target rows stay."""
-    return target.join(updates.select(key), key, "left_anti").unionByName(updates)
-
-
 def upsert_update(target: DataFrame, updates: DataFrame, key: str = "external_id") -> DataFrame:
     """Insert or update by key, keeping fields the update leaves unset.
 
@@ -214,18 +220,3 @@ def upsert_update(target: DataFrame, updates: DataFrame, key: str = "external_id
             expr = F.coalesce(uc, tc)
         cols.append(expr.alias(name))
     return joined.select(*cols)
-
-
-def upsert_if_newer(target: DataFrame, updates: DataFrame, key: str = "external_id") -> DataFrame:
-    """Replace a stored event only by one whose ``source:lastUpdatedTime`` is not smaller.
-
-    Used by streams, where a late row must never overwrite a newer event.
-    Among updates of one key the newest wins first.
-    """
-    version = F.coalesce(F.col("metadata")["source:lastUpdatedTime"].try_cast("bigint"), F.lit(-1))
-    both = target.withColumn("__v", version).withColumn("__side", F.lit(0)).unionByName(
-        updates.withColumn("__v", version).withColumn("__side", F.lit(1))
-    )
-    carried = [c for c in target.columns if c != key]
-    best = F.max_by(F.struct(*[F.col(c) for c in carried]), F.struct("__v", "__side"))
-    return both.groupBy(key).agg(best.alias("e")).select(key, *[F.col(f"e.{c}").alias(c) for c in carried])

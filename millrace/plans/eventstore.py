@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import catalog, tables
-from millrace.operators import linking
+from millrace.operators import audit, linking
 from millrace.plans import events as E
 from millrace.plans import logbook as LB
 from millrace.plans import maintenance as MT
@@ -41,21 +41,21 @@ def union_entities_job(spark: SparkSession, root: str) -> DataFrame:
     return all_events(spark, root)
 
 
-def purge_prefix(events: DataFrame, prefix: str) -> DataFrame:
-    """Events whose external id does not start with ``prefix`` (case-sensitive)."""
-    return events.filter(~F.col("external_id").startswith(prefix))
+def purge_prefix(table: tables.KeyedTable, prefix: str) -> tuple[DataFrame, int]:
+    """Delete the events whose external id starts with ``prefix`` (case-sensitive): the table and how many went."""
+    purged = audit.counter()
+    doomed = purged.observe(table.read().filter(F.col("external_id").startswith(prefix)).select("external_id"))
+    return table.delete(doomed), purged.value()
 
 
 def purge_prefix_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """The event table rewritten without events of the purged prefix; the deleted count is recorded."""
+    """The event table without the events of the purged prefix; the deleted count is recorded."""
     warehouse = warehouse or new_warehouse(spark, "purge-prefix")
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA_WITH_DATASET)
     if table.version() == 0:
         table.write(all_events(spark, root))
-    before = table.read()
-    removed = before.filter(F.col("external_id").startswith(PURGE_PREFIX)).count()
-    written = table.write(purge_prefix(before, PURGE_PREFIX))
-    report = spark.createDataFrame([(PURGE_PREFIX, removed)], "prefix string, deleted bigint")
+    written, deleted = purge_prefix(table, PURGE_PREFIX)
+    report = spark.createDataFrame([(PURGE_PREFIX, deleted)], "prefix string, deleted bigint")
     tables.append(report, f"{warehouse}/purges")
     return written
 
@@ -88,4 +88,4 @@ def upsert_events_job(spark: SparkSession, root: str, warehouse: str | None = No
     if table.version() == 0:
         table.write(MT.notification_events(raw.filter(F.col("last_updated_time") < UPSERT_CUTOFF), assets))
     updates = MT.notification_events(raw.filter(F.col("last_updated_time") >= UPSERT_CUTOFF), assets)
-    return table.write(E.upsert_update(table.read(), updates))
+    return table.upsert(updates, E.upsert_update)

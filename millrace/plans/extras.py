@@ -19,9 +19,12 @@ def measurement_readings(records: DataFrame, assets: DataFrame) -> DataFrame:
 
     Records are the raw measurement records of the JSON API pages (one per
     result object), reduced to the newest landing per key; each is linked to
-    the equipment asset named by its ``Equipment`` field.
+    the equipment asset named by its ``Equipment`` field.  Records without a
+    measurement id share their key with others and are all kept.
     """
-    newest = records.groupBy("row_key").agg(
+    has_id = F.length(F.col("fields")["Measurement"]) > 0
+    alone = F.when(~F.coalesce(has_id, F.lit(False)), F.struct("response_id", "position"))
+    newest = records.groupBy("row_key", alone.alias("alone")).agg(
         F.max_by("fields", F.struct("last_updated_time", "response_id", "position")).alias("fields")
     )
     typed = newest.select(

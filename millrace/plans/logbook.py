@@ -70,20 +70,21 @@ def logbook_load(
 ) -> dict[str, DataFrame]:
     """Quarantine, upsert events into the event table, append a run record (stamped ``run_time_ms``, default now)."""
     run_time_ms = int(time.time() * 1000) if run_time_ms is None else run_time_ms
-    rows_in = audit.counter()
-    current = rows_in.observe(R.current_rows(catalog.table(spark, root, "raw_logbook")))
-    staged = tables.land(stage(current), f"{warehouse}/staging", "logbook")
-    quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
-    ds = linking.dataset_id(catalog.table(spark, root, "data_sets"), LOGBOOK_DATA_SET)
-    lookup = linking.name_lookup(catalog.table(spark, root, "asset_store"))
-    events = E.link_and_finish(E.newest_per_external_id(staged), lookup).withColumn(
-        "data_set_id", F.lit(ds).cast("bigint")
-    )
-    table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA_WITH_DATASET)
-    written = table.write(E.upsert_replace(table.read(), events))
-    counts = audit.run_counts(written, quarantine, rows_in.value(), {"logbook": SPEC.prefix})
-    tables.append(audit.run_report(counts, "logbook-events", run_time_ms, True), f"{warehouse}/runs")
-    return {"events": written, "quarantine": quarantine}
+    with audit.failures_recorded(spark, f"{warehouse}/runs", "logbook-events", run_time_ms):
+        rows_in = audit.counter()
+        current = rows_in.observe(R.current_rows(catalog.table(spark, root, "raw_logbook")))
+        staged = tables.land(stage(current), f"{warehouse}/staging", "logbook")
+        quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+        ds = linking.dataset_id(catalog.table(spark, root, "data_sets"), LOGBOOK_DATA_SET)
+        lookup = linking.name_lookup(catalog.table(spark, root, "asset_store"))
+        events = E.link_and_finish(E.newest_per_external_id(staged), lookup).withColumn(
+            "data_set_id", F.lit(ds).cast("bigint")
+        )
+        table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA_WITH_DATASET)
+        written = table.upsert(events)
+        counts = audit.run_counts(written, quarantine, rows_in.value(), {"logbook": SPEC.prefix})
+        tables.append(audit.run_report(counts, "logbook-events", run_time_ms), f"{warehouse}/runs")
+        return {"events": written, "quarantine": quarantine}
 
 
 def logbook_events_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

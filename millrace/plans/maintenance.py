@@ -187,21 +187,22 @@ def workorder_kind_events(raw: DataFrame, assets: DataFrame, kinds, run_time_ms:
 
 def _write_events(spark: SparkSession, warehouse: str, events: DataFrame, mode: str) -> DataFrame:
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
-    merge = E.upsert_replace if mode == "replace" else E.upsert_update
-    return table.write(merge(table.read(), events))
+    return table.upsert(events, E.upsert_update if mode == "update" else None)
 
 
 def notification_events_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Current notifications to events, upserted (update mode) into the event table, with run counts."""
     warehouse = warehouse or new_warehouse(spark, "notification-events")
-    rows_in = audit.counter()
-    parsed = R.parsed(rows_in.observe(R.current_rows(catalog.table(spark, root, "raw_notifications"))))
-    staged = tables.land(E.map_nodes(notification_nodes(parsed), [SPECS["notification"]]), f"{warehouse}/staging", "notifications")
-    quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
-    written = _write_events(spark, warehouse, finish(staged, catalog.table(spark, root, "asset_store")), "update")
-    counts = audit.run_counts(written, quarantine, rows_in.value(), {"notification": SPECS["notification"].prefix})
-    tables.append(audit.run_report(counts, "notification-events", _now_ms(), True), f"{warehouse}/runs")
-    return written
+    run_time_ms = _now_ms()
+    with audit.failures_recorded(spark, f"{warehouse}/runs", "notification-events", run_time_ms):
+        rows_in = audit.counter()
+        parsed = R.parsed(rows_in.observe(R.current_rows(catalog.table(spark, root, "raw_notifications"))))
+        staged = tables.land(E.map_nodes(notification_nodes(parsed), [SPECS["notification"]]), f"{warehouse}/staging", "notifications")
+        quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+        written = _write_events(spark, warehouse, finish(staged, catalog.table(spark, root, "asset_store")), "update")
+        counts = audit.run_counts(written, quarantine, rows_in.value(), {"notification": SPECS["notification"].prefix})
+        tables.append(audit.run_report(counts, "notification-events", run_time_ms), f"{warehouse}/runs")
+        return written
 
 
 def _now_ms() -> int:
@@ -243,32 +244,42 @@ def workorder_load(
     Returns the written tables: ``events``, ``quarantine``, ``counts``,
     ``report`` and ``sample``.
     """
-    raw = catalog.table(spark, root, "raw_workorders")
-    rows_in = audit.counter()
-    parsed = R.parsed(rows_in.observe(R.current_rows(raw)))
-    staged = tables.land(
-        E.map_nodes(workorder_nodes(parsed), [SPECS[k] for k in WORKORDER_KINDS], run_time_ms),
-        f"{warehouse}/staging",
-        "workorders",
-    )
-    quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
-    events = finish(staged, catalog.table(spark, root, "asset_store"))
-    table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
-    kept = table.read().filter(~audit.has_any_prefix(F.col("external_id"), tuple(PREFIXES.values())))
-    written = table.write(kept.unionByName(events))
-    counts = audit.run_counts(written, quarantine, rows_in.value(), PREFIXES)
-    counts = tables.snapshot(counts, f"{warehouse}/run_counts")
-    report = audit.run_report(counts, "workorder-load", run_time_ms, status_ok=True)
-    tables.append(report, f"{warehouse}/runs")
-    sample = audit.audit_sample(written, tuple(PREFIXES.values()))
-    sample = tables.snapshot(sample, f"{warehouse}/audit_sample")
-    return {
-        "events": written,
-        "quarantine": quarantine,
-        "counts": counts,
-        "report": tables.read_appended(spark, f"{warehouse}/runs", audit.RUN_SCHEMA),
-        "sample": sample,
-    }
+    with audit.failures_recorded(spark, f"{warehouse}/runs", "workorder-load", run_time_ms):
+        raw = catalog.table(spark, root, "raw_workorders")
+        rows_in = audit.counter()
+        parsed = R.parsed(rows_in.observe(R.current_rows(raw)))
+        staged = tables.land(
+            E.map_nodes(workorder_nodes(parsed), [SPECS[k] for k in WORKORDER_KINDS], run_time_ms),
+            f"{warehouse}/staging",
+            "workorders",
+        )
+        quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+        events = finish(staged, catalog.table(spark, root, "asset_store"))
+        table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
+        if table.version():
+            # Stored events of these kinds that the source no longer gives go with the same change.
+            events = tables.land(events, f"{warehouse}/staging", "events")
+            stored = table.read().filter(audit.has_any_prefix(F.col("external_id"), tuple(PREFIXES.values())))
+            gone = stored.join(events.select("external_id"), "external_id", "left_anti").select("external_id")
+            events = events.withColumn("_deleted", F.lit(False)).unionByName(
+                gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True
+            )
+            written = table.change(events)
+        else:
+            written = table.write(events)
+        counts = audit.run_counts(written, quarantine, rows_in.value(), PREFIXES)
+        counts = tables.snapshot(counts, f"{warehouse}/run_counts")
+        report = audit.run_report(counts, "workorder-load", run_time_ms)
+        tables.append(report, f"{warehouse}/runs")
+        sample = audit.audit_sample(written, tuple(PREFIXES.values()))
+        sample = tables.snapshot(sample, f"{warehouse}/audit_sample")
+        return {
+            "events": written,
+            "quarantine": quarantine,
+            "counts": counts,
+            "report": report,
+            "sample": sample,
+        }
 
 
 def workorder_load_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,29 @@ from millrace.functions import dates as D
 from millrace.functions import paths as P
 from millrace.functions import variant as V
 from millrace.operators import linking
-from millrace.plans import eventstore as ES
+from millrace.plans import events as E
 from millrace.plans import logbook as LB
 from millrace.plans import maintenance as MT
 from millrace.sources import raw as R
 
 MIN_MS, MAX_MS = -62135596800000, 253402300799999  # years 0001 to 9999
+OUTSIDE = "out of range"
 
 
 def utc_month(ms: F.Column) -> F.Column:
-    return F.when(ms.between(MIN_MS, MAX_MS), D.utc_month_text(ms))
+    """``YYYY-MM``; times outside the years 1 to 9999 are counted together, and NULL stays NULL."""
+    return F.when(ms.between(MIN_MS, MAX_MS), D.utc_month_text(ms)).when(ms.isNotNull(), F.lit(OUTSIDE))
+
+
+def linked_kinds(spark: SparkSession, root: str, workorder_kinds: tuple[str, ...], keep: tuple[str, ...]) -> list[DataFrame]:
+    """Notification, work-order and log events with their links and only the columns of ``keep``."""
+    lookup = linking.name_lookup(catalog.table(spark, root, "asset_store"))
+    staged = (
+        MT.stage_notifications(catalog.table(spark, root, "raw_notifications")),
+        MT.stage_workorders(catalog.table(spark, root, "raw_workorders"), workorder_kinds),
+        LB.stage(R.current_rows(catalog.table(spark, root, "raw_logbook"))),
+    )
+    return [E.linked_events(s, lookup, keep) for s in staged]
 
 
 def asset_maintenance_summary(notifications: DataFrame, workorders: DataFrame, logbook: DataFrame) -> DataFrame:
@@ -40,12 +55,7 @@ def asset_maintenance_summary(notifications: DataFrame, workorders: DataFrame, l
 
 def asset_maintenance_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Notifications, work orders and log entries linked to each asset, with the latest activity."""
-    assets = catalog.table(spark, root, "asset_store")
-    notifications = MT.notification_events(catalog.table(spark, root, "raw_notifications"), assets)
-    workorders = MT.workorder_kind_events(catalog.table(spark, root, "raw_workorders"), assets, ("workorder",))
-    current_log = R.current_rows(catalog.table(spark, root, "raw_logbook"))
-    logbook = LB.logbook_events(current_log, linking.name_lookup(assets), None)
-    return asset_maintenance_summary(notifications, workorders, logbook)
+    return asset_maintenance_summary(*linked_kinds(spark, root, ("workorder",), ("start_time",)))
 
 
 def link_coverage(events: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def link_coverage(events: DataFrame) -> DataFrame:
 
 def link_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Link coverage over the union of all maintenance events."""
-    return link_coverage(ES.all_events(spark, root))
+    return link_coverage(reduce(DataFrame.unionByName, linked_kinds(spark, root, MT.WORKORDER_KINDS, ("subtype", "start_time"))))
 
 
 def notification_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -78,9 +88,7 @@ def notification_status_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def order_duration_quantiles_job(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Planned work-order duration quantiles (hours) per order type; counts and maxima exact."""
-    events = MT.workorder_kind_events(
-        catalog.table(spark, root, "raw_workorders"), catalog.table(spark, root, "asset_store"), ("workorder",)
-    )
+    events = E.newest_per_external_id(MT.stage_workorders(catalog.table(spark, root, "raw_workorders"), ("workorder",)))
     timed = events.filter(
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time"))
     ).select(
@@ -93,8 +101,11 @@ def order_duration_quantiles_job(spark: SparkSession, root: str, accuracy: int =
     ).select("order_type", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"), "max_h")
 
 
-def monthly_active_assets_job(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Log entries per UTC month and the approximate number of distinct assets they reference."""
+def monthly_active_assets_job(spark: SparkSession, root: str, sketch_bits: int = 16) -> DataFrame:
+    """Log entries per UTC month and the approximate number of distinct assets they reference.
+
+    A sketch of 2^16 buckets has a standard error of about 0.3 %.
+    """
     cur = R.parsed(R.current_rows(catalog.table(spark, root, "raw_logbook")))
     v = F.col("v")
     rows = cur.select(
@@ -102,7 +113,7 @@ def monthly_active_assets_job(spark: SparkSession, root: str, rsd: float = 0.01)
         V.as_string(V.field(v, "AssetRef")).alias("asset_ref"),
     ).filter(F.col("month").isNotNull())
     return rows.groupBy("month").agg(
-        F.count(F.lit(1)).alias("entries"), F.approx_count_distinct("asset_ref", rsd).alias("assets")
+        F.count(F.lit(1)).alias("entries"), F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("asset_ref", sketch_bits)), F.lit(0)).alias("assets")
     )
 
 

@@ -36,6 +36,8 @@ ALERT_SCHEMA = (
 )
 ALERT_COLUMNS = [c.split()[0] for c in ALERT_SCHEMA.split(", ")]
 LANGUAGE = "en-GB"
+# The start of a document whose root element is <alert>, after any declaration, comments and white space.
+ALERT_ROOT = r"^\uFEFF?(?:\s|<\?[^>]*\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>]*>)*+<(?:[\w.-]+:)?alert[\s/>]"
 
 
 def _trim(c: Column) -> Column:
@@ -72,18 +74,19 @@ def cap_alerts(fetched: DataFrame, language: str = LANGUAGE) -> tuple[DataFrame,
 
     The info blocks whose language equals ``language`` ignoring case are
     merged, later fields winning; without one only the identifier and the
-    two source columns are set.  Documents without an identifier are
-    quarantined.  One row per identifier: the newest source time, then the
+    two source columns are set.  Documents without an identifier, and those
+    whose root element is no alert, are quarantined.  One row per identifier: the newest source time, then the
     larger url, wins.
     """
     parsed = fetched.select(
         F.col("url").alias("source_uri"),
         F.col("source_updated_time").alias("source_last_updated_time"),
+        F.coalesce(F.col("body").rlike(ALERT_ROOT), F.lit(False)).alias("is_alert"),
         F.from_xml("body", CAP_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("x"),
     )
-    ident = _trim(F.col("x.identifier"))
+    ident = F.when(F.col("is_alert"), _trim(F.col("x.identifier")))
     quarantine = parsed.filter(ident.isNull() | (F.length(ident) == 0)).select(
-        "source_uri", F.lit("missing identifier").alias("reason")
+        "source_uri", F.when(F.col("is_alert"), "missing identifier").otherwise("not an alert").alias("reason")
     )
     # The matching blocks are selected once; every column below reads that column.
     matched = parsed.filter(ident.isNotNull() & (F.length(ident) > 0)).select(

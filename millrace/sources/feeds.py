@@ -9,6 +9,8 @@ RSS_SCHEMA = (
     "channel struct<item array<struct<guid string, title string, description string, link string, "
     "author string, category string, pubDate string>>>, _corrupt_record string"
 )
+# A guid is compared as written, spaces included.
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
 ITEM_FIELDS = ("title", "description", "link", "author", "category")
 
 
@@ -32,7 +34,7 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
     parsed = feeds.select(
         "response_id",
         "requested_at",
-        F.from_xml("body", RSS_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("x"),
+        F.from_xml("body", RSS_SCHEMA, XML_OPTIONS).alias("x"),
     )
     flagged = parsed.withColumn("feed_ok", F.col("x._corrupt_record").isNull() & F.col("x").isNotNull())
     return flagged.select(

@@ -49,7 +49,8 @@ def landed_ms(col: str = "landed_at") -> Column:
 
 def version_history(raw: DataFrame) -> DataFrame:
     """Per table and key: versions, exact repeats, first and last update, worst landing delay."""
-    row = F.struct(*[F.col(c) for c in raw.columns])
+    # Within a key, rows equal in both times are copies, so payloads stay unread.
+    row = F.struct("last_updated_time", "landed_at")
     return raw.groupBy("table_name", "row_key").agg(
         F.count_distinct("last_updated_time").cast("int").alias("versions"),
         (F.count(F.lit(1)) - F.count_distinct(row)).cast("int").alias("repeats"),
@@ -75,7 +76,8 @@ def late_rows(raw: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
        the maximum of earlier instants of the same minute;
     4. rows join back to their instant.
     """
-    rows = raw.select(*RAW_COLUMNS, "landed_at").distinct().withColumn("landed_ms", landed_ms())
+    # Rows equal in key and update time are copies, so payloads stay unread.
+    rows = raw.select("table_name", "row_key", "last_updated_time", "landed_at").distinct().withColumn("landed_ms", landed_ms())
     instants = (
         rows.groupBy("table_name", "landed_ms")
         .agg(F.max("last_updated_time").alias("instant_max"))

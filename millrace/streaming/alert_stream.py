@@ -6,14 +6,13 @@ reply per url.  After folding a micro-batch into both, the alert rows and
 events are derived again from them with the batch functions.  Alert feeds are
 small by nature (tens of items per feed), so the derived tables stay small
 while the raw replies grow; the raw replies are read only once, as a stream.
-Snapshots are numbered by micro-batch so a replayed batch gives the same
+Versions are numbered by micro-batch so a replayed batch gives the same
 tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace import tables
 from millrace.plans import alerts as A
@@ -28,15 +27,9 @@ REPLY_SCHEMA = "url string, requested_at timestamp, response_id bigint, http_sta
 def apply_batch(batch: DataFrame, version: int, items: tables.KeyedTable, replies: tables.KeyedTable,
                 alerts: tables.KeyedTable, events: tables.KeyedTable) -> None:
     new_items, _ = feeds.rss_items(feeds.ok_replies(batch, "application/rss+xml"))
-    item_rows = items.write(
-        A.upsert_newest(items.read(before=version), new_items, "guid", ("last_updated_time",)), version=version
-    )
-    newest = batch.groupBy("url").agg(
-        F.max_by(F.struct("requested_at", "response_id", "http_status", "body"), F.struct("requested_at", "response_id")).alias("r")
-    ).select("url", "r.*")
-    reply_rows = replies.write(
-        A.upsert_newest(replies.read(before=version), newest, "url", ("requested_at", "response_id")), version=version
-    )
+    item_rows = items.upsert(new_items, A.keep_newest("guid", "last_updated_time"), version)
+    newest = A.newest_replies(batch)
+    reply_rows = replies.upsert(newest, A.keep_newest("url", "requested_at", "response_id"), version)
     fetched = fetch.fetch_urls(fetch.feed_links(item_rows), fetch.stored_reply_fetcher(reply_rows))
     alert_rows, _ = cap.cap_alerts(fetched.filter("ok"))
     written = alerts.write(alert_rows, version=version)
@@ -48,9 +41,9 @@ def alert_stream(spark: SparkSession, source_path: str, warehouse: str, max_file
                  stop_after_batches: int | None = None) -> DataFrame:
     """Consume stored replies at ``source_path`` until nothing new is left; return the event table."""
     stream = tables.read_stream(spark, source_path, max_files_per_trigger)
-    items = tables.KeyedTable(spark, f"{warehouse}/feed_items", A.ITEM_SCHEMA)
-    replies = tables.KeyedTable(spark, f"{warehouse}/replies", REPLY_SCHEMA)
-    alerts = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA)
+    items = tables.KeyedTable(spark, f"{warehouse}/feed_items", A.ITEM_SCHEMA, "guid")
+    replies = tables.KeyedTable(spark, f"{warehouse}/replies", REPLY_SCHEMA, "url")
+    alerts = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA, "identifier")
     events = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ newest version, valid or not) and the event table.  A batch replaces a
 candidate only with a version that is not older, then recomputes the events
 of just the external ids it touched, so a late row never overwrites a newer
 event and a newer invalid version retracts the event its older version made.
-Snapshots are numbered by micro-batch: a replayed batch reads the snapshot
+Versions are numbered by micro-batch: a replayed batch reads the tables as of
 before its own number and writes the same result again, so a restart from the
 checkpoint changes nothing.
 """
@@ -39,7 +39,7 @@ def apply_batch(
     events: tables.KeyedTable,
     lookup: DataFrame,
     data_set_id: int | None,
-    quarantine_path: str,
+    quarantine: tables.KeyedTable,
 ) -> None:
     """Fold one micro-batch of raw rows into the candidate and event tables."""
     staged = LB.stage(R.current_rows(batch.select(*R.RAW_COLUMNS)))
@@ -56,15 +56,14 @@ def apply_batch(
         .filter(F.col("external_id").isNotNull())
         .distinct()
     )
-    kept = prev.join(changed.select("row_key"), "row_key", "left_anti")
-    current = candidates.write(kept.unionByName(changed.select(*prev.columns)), version=version)
-    tables.append(E.quarantined(changed).withColumn("batch", F.lit(version)), quarantine_path)
+    current = candidates.upsert(changed.select(*prev.columns), version=version)
+    quarantine.upsert(E.quarantined(changed), version=version)
     pool = current.join(affected, "external_id", "left_semi")
     recomputed = E.link_and_finish(E.newest_per_external_id(pool), lookup).withColumn(
         "data_set_id", F.lit(data_set_id).cast("bigint")
     )
-    before = events.read(before=version)
-    events.write(before.join(affected, "external_id", "left_anti").unionByName(recomputed), version=version)
+    # An affected id without a valid event any more is deleted.
+    events.change(affected.join(recomputed, "external_id", "left").withColumn("_deleted", F.col("type").isNull()), version)
 
 
 def logbook_events_stream(
@@ -78,18 +77,17 @@ def logbook_events_stream(
 ) -> DataFrame:
     """Consume the landing table at ``source_path`` until nothing new is left; return the event table."""
     stream = tables.read_stream(spark, source_path, max_files_per_trigger)
-    lookup_table = tables.KeyedTable(spark, f"{warehouse}/lookup", "link_name string, asset_id bigint")
-    if lookup_table.version() == 0:
-        lookup_table.write(linking.name_lookup(assets))
-    lookup = lookup_table.read()
+    lookup_table = tables.KeyedTable(spark, f"{warehouse}/lookup", "link_name string, asset_id bigint", "link_name")
+    lookup = lookup_table.write(linking.name_lookup(assets))
     ds = linking.dataset_id(data_sets, LB.LOGBOOK_DATA_SET)
-    candidates = tables.KeyedTable(spark, f"{warehouse}/candidates", CANDIDATE_SCHEMA)
+    candidates = tables.KeyedTable(spark, f"{warehouse}/candidates", CANDIDATE_SCHEMA, "row_key")
+    quarantine = tables.KeyedTable(spark, f"{warehouse}/quarantine", E.QUARANTINE_SCHEMA, "row_key")
     events = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA_WITH_DATASET)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if stop_after_batches is not None and batch_id >= stop_after_batches:
             raise StopRequested(f"stopped before batch {batch_id}")
-        apply_batch(batch, batch_id + 1, candidates, events, lookup, ds, f"{warehouse}/quarantine")
+        apply_batch(batch, batch_id + 1, candidates, events, lookup, ds, quarantine)
 
     query = (
         stream.writeStream.foreachBatch(process)

@@ -1,20 +1,27 @@
 """Keyed tables on plain Parquet.
 
-A keyed table is a folder of numbered snapshots (``v000001``, ``v000002``...).
-An upsert reads the newest complete snapshot, merges the updates into it with
-DataFrame operations and writes the result as the next snapshot, so a job
-never overwrites a path it is reading and a failed write leaves the previous
-snapshot current.  Append-only tables (run records, quarantine rows) are plain
-Parquet folders written in append mode.
+A keyed table is a folder of numbered versions.  A version is a snapshot of all
+rows (``v00000001``) or only the rows changed since the last one
+(``c00000002``), so an upsert writes about as much as it changes.  Reading lays
+the changes since the newest snapshot over it, the newest per key winning, and
+after ``MAX_CHANGES`` of them a new snapshot is written.  A job never overwrites
+a path it is reading, and a failed write leaves the previous version current.
+Append-only tables (run records) are plain Parquet folders written in append
+mode.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Change sets read over a snapshot before a new snapshot replaces them.
+MAX_CHANGES = 20
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -23,7 +30,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _highest_folder_number(spark: SparkSession, path: str) -> int:
-    """The largest version number of any snapshot folder, complete or not."""
+    """The largest version number of any version folder, complete or not."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return 0
@@ -31,17 +38,17 @@ def _highest_folder_number(spark: SparkSession, path: str) -> int:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         number = name[1:].split("-", 1)[0]
-        if status.isDirectory() and name.startswith("v") and number.isdigit():
+        if status.isDirectory() and name[:1] in ("v", "c") and number.isdigit():
             numbers.append(int(number))
     return max(numbers)
 
 
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Complete snapshots as ``(version, folder name)``, oldest first.
+    """Complete versions as ``(version, folder name)``, oldest first, a version's changes before its snapshot.
 
-    A folder is ``v<version>`` or ``v<version>-<attempt>``; a snapshot
-    written again for the same version (a replayed micro-batch) gets a new
-    attempt suffix, and any complete attempt of a version may be read.
+    A folder is ``v<version>`` (``c<version>`` for changes), with ``-<attempt>``
+    where a version may be written again, as by a replayed micro-batch; any
+    complete attempt of a version may be read.
     """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -50,7 +57,7 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         number = name[1:].split("-", 1)[0]
-        if status.isDirectory() and name.startswith("v") and number.isdigit():
+        if status.isDirectory() and name[:1] in ("v", "c") and number.isdigit():
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.append((int(number), name))
     return sorted(out)
@@ -62,35 +69,90 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    """A snapshot-versioned Parquet table at ``path`` with a fixed schema."""
+    """A versioned Parquet table at ``path`` with a fixed schema and one row per ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str = "external_id"):
         self.spark = spark
         self.path = path.rstrip("/")
         if isinstance(schema, str):
             schema = spark.createDataFrame([], schema).schema
         self.schema = schema
+        self.key = key
 
     def version(self) -> int:
         found = _versions(self.spark, self.path)
         return found[-1][0] if found else 0
 
+    def _folders(self, before: int | None) -> tuple[str | None, list[str]]:
+        """The newest snapshot folder below version ``before`` and the folders of the changes since."""
+        found = {n: name for n, name in _versions(self.spark, self.path) if before is None or n < before}
+        snapshot = max((n for n, name in found.items() if name.startswith("v")), default=0)
+        return found.get(snapshot), [name for n, name in found.items() if n > snapshot]
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete snapshot (below version ``before`` if given), or an empty frame."""
-        found = [v for v in _versions(self.spark, self.path) if before is None or v[0] < before]
-        if not found:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{found[-1][1]}")
+        """The table as of the newest complete version (below ``before`` if given), or an empty frame."""
+        snapshot, changes = self._folders(before)
+        rows = self.spark.createDataFrame([], self.schema)
+        if snapshot:
+            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{snapshot}")
+        if not changes:
+            return rows
+        names = self.schema.names
+        changed = self.spark.read.parquet(*[f"{self.path}/{name}" for name in changes])
+        if len(changes) > 1:
+            newest = F.max_by(F.struct(*[c for c in changed.columns if c != self.key]), "_version").alias("r")
+            changed = changed.groupBy(self.key).agg(newest).select(self.key, "r.*")
+        kept = rows.join(changed.select(self.key), self.key, "left_anti").select(*names)
+        return kept.unionByName(changed.filter(~F.col("_deleted")).select(*names))
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Store ``df`` as the next snapshot (or as ``version``) and return the stored rows."""
+        """Store ``df`` as the next snapshot (or as that of ``version``) and return the stored rows."""
+        target, _ = self._new_folder("v", version)
+        df.select(*self.schema.names).write.mode("errorifexists").parquet(target)
+        return self.spark.read.schema(self.schema).parquet(target)
+
+    def _new_folder(self, kind: str, version: int | None) -> tuple[str, int]:
         if version is None:
             # Above any folder, complete or not: a write that died half-way keeps its number.
-            target = f"{self.path}/v{_highest_folder_number(self.spark, self.path) + 1:08d}"
-        else:
-            target = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(self.schema).parquet(target)
+            version = _highest_folder_number(self.spark, self.path) + 1
+            return f"{self.path}/{kind}{version:08d}", version
+        return f"{self.path}/{kind}{version:08d}-{uuid.uuid4().hex[:8]}", version
+
+    def upsert(
+        self,
+        updates: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        version: int | None = None,
+    ) -> DataFrame:
+        """Insert or replace the rows of the keys in ``updates``, write only those, and return the table.
+
+        ``updates`` holds one row per key.  ``merge(stored, updates)`` gives
+        the new rows where updates don't simply replace stored ones; it sees
+        only the stored rows of the updated keys.
+        """
+        if merge is not None:
+            stored = self.read(before=version)
+            if any(self._folders(version)):
+                updates = land(updates, self.path, "updates")
+                stored = stored.join(updates.select(self.key), self.key, "left_semi").select(*self.schema.names)
+            updates = merge(stored, updates)
+        return self.change(updates.withColumn("_deleted", F.lit(False)), version)
+
+    def delete(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Remove the rows of ``keys`` (distinct, in the key column) and return the table."""
+        nothing = {f.name: F.lit(None) for f in self.schema.fields if f.name != self.key}
+        return self.change(keys.withColumns({**nothing, "_deleted": F.lit(True)}), version)
+
+    def change(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store changed rows, one per key; a true ``_deleted`` removes the key.  Returns the table."""
+        snapshot, changes = self._folders(version)
+        if not snapshot and not changes:
+            return self.write(rows.filter(~F.col("_deleted")), version)
+        target, version = self._new_folder("c", version)
+        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        rows.select(*columns, "_deleted", F.lit(version).alias("_version")).write.mode("errorifexists").parquet(target)
+        table = self.read(before=version + 1)
+        return self.write(table, version) if len(changes) >= MAX_CHANGES else table
 
 
 def append(df: DataFrame, path: str) -> None:

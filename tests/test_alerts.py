@@ -12,10 +12,10 @@ from millrace.sources import cap, feeds, fetch, odata
 
 # Made-up alert document in two languages; the English block is second and its language is oddly cased.
 CAP_DOC = """<?xml version="1.0" encoding="UTF-8"?>
-<alert xmlns="urn:oasis:names:tc:emergency:cap:1.2"><identifier> 2.49.0.1.578.0.1 </identifier>
+<alert xmlns="urn:oasis:names:tc:emergency:cap:1.2"><identifier> example.alert.17 </identifier>
 <info><language>no</language><event>Kuling</event><severity>Moderate</severity></info>
 <info><language>EN-gb</language><event>Gale</event><senderName>Met</senderName><severity>Moderate</severity>
-<effective>2022-09-14T06:00:00+02:00</effective><expires>2022-09-14T22:00:00+00:00</expires>
+<effective>2031-03-04T06:00:00+02:00</effective><expires>2031-03-04T20:30:00+00:00</expires>
 <headline>Gale warning</headline><web>
    https://example.invalid/w   </web>
 <parameter><valueName>a</valueName><value>1</value></parameter><parameter><valueName>a</valueName><value>2</value></parameter>
@@ -32,8 +32,8 @@ def fetched(spark, bodies):
 def test_cap_picks_english_block(spark):
     alerts, quarantine = cap.cap_alerts(fetched(spark, [CAP_DOC, NO_ENGLISH, NO_ID]))
     got = {r["identifier"]: r for r in alerts.collect()}
-    assert set(got) == {"2.49.0.1.578.0.1", "x2"}
-    gale = got["2.49.0.1.578.0.1"]
+    assert set(got) == {"example.alert.17", "x2"}
+    gale = got["example.alert.17"]
     assert (gale["language"], gale["event"], gale["sender_name"]) == ("EN-gb", "Gale", "Met")
     assert gale["web"] == "https://example.invalid/w" and gale["polygon"] == "1,2 3,4"
     assert gale["parameters"] == {"a": "2"} and gale["area_desc"] == "Coast"
@@ -45,8 +45,8 @@ def test_alert_events_times_and_description(spark):
     alerts, _ = cap.cap_alerts(fetched(spark, [CAP_DOC, NO_ENGLISH]))
     events, quarantine = A.alert_events(alerts)
     got = {r["external_id"]: r for r in events.collect()}
-    gale = got["met-cap-id:2.49.0.1.578.0.1"]
-    assert (gale["start_time"], gale["end_time"]) == (1663128000000, 1663192800000)
+    gale = got["met-cap-id:example.alert.17"]
+    assert (gale["start_time"], gale["end_time"]) == (1930363200000, 1930422600000)
     assert gale["description"] == "Gale warning - " and gale["subtype"] == "Gale"
     assert gale["metadata"]["parameter"] == '{"a":"2"}' and gale["metadata"]["senderName"] == "Met"
     assert got["met-cap-id:x2"]["description"] == " - "
@@ -107,6 +107,52 @@ def test_incremental_load_equals_full_and_resumes(spark, small, warehouse):
     assert again.count() == len(full)
 
 
+REPLY_SCHEMA = (
+    "response_id bigint, url string, requested_at timestamp, http_status int, content_type string, body string, "
+    "source_updated_time bigint"
+)
+
+
+def test_incremental_load_takes_new_items_and_retries_failed_links(spark, warehouse):
+    # Made-up replies of two days: on the first, the second alert's document is down; the third alert is new on day two.
+    def feed(*names):
+        items = "".join(f"<item><guid>{n}</guid><link>http://alerts.invalid/{n}</link></item>" for n in names)
+        return f"<rss><channel>{items}</channel></rss>"
+
+    def reply(i, day, name, status=200):
+        body = f"<alert><identifier>{name}</identifier></alert>"
+        return (i, f"http://alerts.invalid/{name}", datetime.datetime(2025, 1, day), status, "application/xml", body, None)
+
+    day1 = [
+        (1, "feed", datetime.datetime(2025, 1, 1), 200, "application/rss+xml", feed("a", "b"), None),
+        reply(2, 1, "a"),
+        reply(3, 1, "b", 503),
+    ]
+    day2 = [
+        (4, "feed", datetime.datetime(2025, 1, 2), 200, "application/rss+xml", feed("c"), None),
+        reply(5, 2, "b"),
+        reply(6, 2, "c"),
+    ]
+    state = f"{warehouse}/state"
+    for n, rows in enumerate((day1, day1 + day2)):
+        spark.createDataFrame(rows, REPLY_SCHEMA).write.parquet(f"{warehouse}/day{n}/http_responses.parquet")
+        loaded = A.incremental_alert_load(spark, f"{warehouse}/day{n}", state)
+        full = A.cap_alerts(spark, f"{warehouse}/day{n}")
+        assert sorted(map(str, loaded.collect())) == sorted(map(str, full.select(loaded.columns).collect()))
+    assert loaded.count() == 3
+
+
+def test_guids_differ_by_spaces_and_pages_are_no_alerts(spark):
+    feed = "<rss><channel><item><guid> g </guid></item><item><guid>g</guid></item></channel></rss>"
+    row = (1, "f", datetime.datetime(2025, 1, 1), 200, "application/rss+xml", feed, None)
+    items, _ = feeds.rss_items(spark.createDataFrame([row], REPLY_SCHEMA))
+    assert sorted(r["guid"] for r in items.collect()) == [" g ", "g"]
+    page = "<html><identifier>x</identifier></html>"
+    alerts, quarantine = cap.cap_alerts(fetched(spark, [page, "<?xml version='1.0'?><!-- c --><c:alert xmlns:c='u'/>"]))
+    assert alerts.count() == 0
+    assert sorted(r["reason"] for r in quarantine.collect()) == ["missing identifier", "not an alert"]
+
+
 def land_in_parts(spark, source, folder, column, parts=4):
     """Copy a table into a landing folder as several files in ``column`` order."""
     df = spark.read.parquet(source).withColumn("__part", F.ntile(parts).over(Window.orderBy(column)))

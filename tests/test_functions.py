@@ -136,4 +136,17 @@ def test_exponent_numbers_are_expanded_but_strings_kept(spark):
     payload = '{"a": 1e5, "b": 1.5E-7, "c": "1E5", "d": -2.50e2, "e": 1e30}'
     got = one(spark, payload, lambda v: M.pack(v))
     assert got["a"] == "100000" and got["b"] == "0.00000015" and got["c"] == "1E5" and got["d"] == "-250"
-    assert got["e"] == "1.0E30"
+    assert got["e"] == "1" + "0" * 30
+
+
+def test_numbers_inside_objects_and_arrays_are_plain(spark):
+    payload = '{"a": [1e5, 2.50, {"k": -1.5e-20}], "b": "[1E5, 2.0]", "c": ["1.0E5, 2.0]", 3.0]}'
+    got = one(spark, payload, lambda v: M.pack(v))
+    assert got["a"] == '[100000,2.5,{"k":-0.000000000000000000015}]'
+    assert got["b"] == "[1E5, 2.0]" and got["c"] == '["1.0E5, 2.0]",3]'
+
+
+def test_long_escaped_text_beside_an_exponent(spark):
+    text = "line\\n" * 20000
+    got = one(spark, '{"a": ["%s", 1e5]}' % text, lambda v: M.pack(v))
+    assert got["a"] == '["%s",100000]' % text

@@ -98,7 +98,7 @@ def test_sync_plan_actions_and_rerun(spark):
     plan = {r["external_id"]: r["action"] for r in H.sync_plan(desired, stored).collect()}
     assert plan == {"root": "unchanged", "mid": "insert", "moved": "update", "same": "unchanged",
                     "gone": "delete", "lost": "rejected"}
-    applied = H.apply_sync(stored, H.sync_plan(desired, stored)).checkpoint(eager=True)
+    applied = H.apply_sync(stored, H.sync_plan(desired, stored), 77).checkpoint(eager=True)
     again = {r["action"] for r in H.sync_plan(desired, applied).collect()}
     assert again <= {"unchanged", "rejected"}
     assert applied.filter(F.col("external_id") == "other").count() == 1

@@ -95,6 +95,6 @@ def test_link_many_broadcast_and_shuffle_paths_agree(spark):
     lookup = linking.name_lookup(assets(spark))
     for distinct in (True, False):
         small = {r["k"]: r["asset_ids"] for r in linking.link_many(refs, "k", "refs", lookup, distinct).collect()}
-        large = {r["k"]: r["asset_ids"] for r in linking.link_many(refs, "k", "refs", lookup, distinct, max_broadcast_rows=0).collect()}
+        large = {r["k"]: r["asset_ids"] for r in linking.link_many(refs, "k", "refs", lookup, distinct, max_broadcast_bytes=0).collect()}
         assert small == large
         assert small["j"] == [] and small["k"] == []

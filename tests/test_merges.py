@@ -1,5 +1,7 @@
 """Upserts of events and raw rows, keyed table snapshots, purges."""
 
+import glob
+
 from millrace import tables
 from millrace.plans import events as E
 from millrace.plans import rawstore
@@ -23,14 +25,6 @@ def test_upsert_update_keeps_unset_fields_and_merges_metadata(spark):
     assert sorted(map(str, twice.collect())) == sorted(map(str, E.upsert_update(target, updates).collect()))
 
 
-def test_upsert_if_newer_ignores_late_rows(spark):
-    stored = ev(spark, [("a", "new", None, None, "T", "S", "s", {"source:lastUpdatedTime": "20"}, [])])
-    late = ev(spark, [("a", "late", None, None, "T", "S", "s", {"source:lastUpdatedTime": "10"}, [])])
-    same = ev(spark, [("a", "same", None, None, "T", "S", "s", {"source:lastUpdatedTime": "20"}, [])])
-    assert E.upsert_if_newer(stored, late).first()["description"] == "new"
-    assert E.upsert_if_newer(stored, same).first()["description"] == "same"
-
-
 def test_keyed_table_snapshots(spark, warehouse):
     t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int")
     assert t.read().count() == 0
@@ -42,30 +36,62 @@ def test_keyed_table_snapshots(spark, warehouse):
     assert t.read().first()["v"] in (2, 3)
 
 
-def test_upsert_rows_replaces_by_arrival(spark):
-    target = raw_rows(spark, [("k1", 5, "{}"), ("k2", 5, "{}")]).select(*rawstore.R.RAW_COLUMNS)
-    updates = raw_rows(spark, [("k1", 1, '{"older": true}')]).select(*rawstore.R.RAW_COLUMNS)
-    got = {r["row_key"]: r["last_updated_time"] for r in rawstore.upsert_rows(target, updates).collect()}
-    assert got == {"k1": 1, "k2": 5}
+def kv(spark, **rows):
+    return spark.createDataFrame(list(rows.items()), "k string, v int")
+
+
+def contents(df):
+    return {r["k"]: r["v"] for r in df.collect()}
+
+
+def test_upsert_writes_only_what_changes(spark, warehouse):
+    t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int", "k")
+    t.upsert(spark.range(1000).selectExpr("string(id) AS k", "int(id) AS v"))
+    t.upsert(spark.createDataFrame([("7", -7)], "k string, v int"))
+    assert spark.read.parquet(f"{warehouse}/t/c00000002").count() == 1
+    assert t.read().count() == 1000 and t.read().filter("k = '7'").first()["v"] == -7
+
+
+def test_changes_overlay_in_order(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 3)
+    t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int", "k")
+    t.upsert(kv(spark, a=1, b=2))
+    assert contents(t.upsert(kv(spark, a=3, c=4))) == {"a": 3, "b": 2, "c": 4}
+    assert contents(t.delete(kv(spark, a=0).select("k"))) == {"b": 2, "c": 4}
+    add = lambda stored, new: new.join(stored.withColumnRenamed("v", "old"), "k", "left").selectExpr("k", "v + ifnull(old, 0) AS v")
+    want = {"b": 12, "c": 4, "a": 5}
+    assert contents(t.upsert(kv(spark, b=10, a=5), add)) == want
+    assert contents(t.upsert(kv(spark, d=1))) == {**want, "d": 1}  # the fourth change set brings a new snapshot
+    assert glob.glob(f"{warehouse}/t/v00000005-*") and contents(t.read()) == {**want, "d": 1}
+    assert contents(t.read(before=5)) == want
+
+
+def test_a_version_written_again_changes_nothing(spark, warehouse):
+    t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int", "k")
+    for version, rows in ((1, {"a": 1}), (2, {"a": 2, "b": 1}), (2, {"a": 2, "b": 1}), (3, {"b": 5}), (3, {"b": 5})):
+        t.upsert(kv(spark, **rows), version=version)
+    assert contents(t.read()) == {"a": 2, "b": 5}
 
 
-def test_copy_table_validates_names(spark):
+def test_copied_rows_need_every_name(spark):
     raw = raw_rows(spark, [("k", 1, "{}")], table="equipment", db="erp-master")
-    empty = spark.createDataFrame([], rawstore.RAW_SCHEMA)
     names = dict(rawstore.COPY_NAMES, target_table="  ")
     try:
-        rawstore.copy_table(raw, empty, names)
+        rawstore.readdressed(raw, names)
     except ValueError:
         pass
     else:
         raise AssertionError("blank target table must fail")
-    out = rawstore.copy_table(raw, empty, rawstore.COPY_NAMES).collect()
+    out = rawstore.readdressed(raw, rawstore.COPY_NAMES).collect()
     assert [(r["db_name"], r["table_name"]) for r in out] == [("erp-archive", "equipment_copy")]
 
 
-def test_purge_prefix_is_case_sensitive(spark):
+def test_purge_prefix_is_case_sensitive(spark, warehouse):
     events = ev(spark, [(x, None, None, None, "T", "S", "s", {}, []) for x in ("sap.wo.operation:1", "SAP.WO.x", "sap.wo:1")])
-    assert sorted(r["external_id"] for r in purge_prefix(events, "sap.wo.").collect()) == ["SAP.WO.x", "sap.wo:1"]
+    table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
+    table.write(events)
+    kept, deleted = purge_prefix(table, "sap.wo.")
+    assert sorted(r["external_id"] for r in kept.collect()) == ["SAP.WO.x", "sap.wo:1"] and deleted == 1
 
 
 def test_high_watermark_never_falls(spark):
