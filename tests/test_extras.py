@@ -9,10 +9,10 @@ from tests.conftest import raw_rows
 def test_measurement_readings_newest_landing_and_link(spark):
     recs = spark.createDataFrame(
         [
-            (1, 0, "100A", {"Equipment": "EQ-1", "Unit": "bar", "Reading": "2.5", "ReadAt": "/Date(1700000000000)/"}, 10),
-            (2, 0, "100A", {"Equipment": "EQ-1", "Unit": "bar", "Reading": "3.5", "ReadAt": "/Date(1700000001000)/"}, 20),
-            (2, 1, "100B", {"Equipment": "EQ-1", "Unit": "bar", "Reading": "x", "ReadAt": "bad"}, 20),
-            (2, 2, "100C", {"Equipment": "EQ-9", "Unit": "bar", "Reading": "1"}, 20),
+            (1, 0, "100A", {"Measurement": "A", "Equipment": "EQ-1", "Unit": "bar", "Reading": "2.5", "ReadAt": "/Date(1700000000000)/"}, 10),
+            (2, 0, "100A", {"Measurement": "A", "Equipment": "EQ-1", "Unit": "bar", "Reading": "3.5", "ReadAt": "/Date(1700000001000)/"}, 20),
+            (2, 1, "100B", {"Measurement": "B", "Equipment": "EQ-1", "Unit": "bar", "Reading": "x", "ReadAt": "bad"}, 20),
+            (2, 2, "100C", {"Measurement": "C", "Equipment": "EQ-9", "Unit": "bar", "Reading": "1"}, 20),
         ],
         "response_id bigint, position int, row_key string, fields map<string,string>, last_updated_time bigint",
     )
