@@ -108,7 +108,8 @@ def test_workorder_load_rerun_changes_nothing(spark, small, warehouse):
     second = MT.workorder_load(spark, small, warehouse)
     assert normalized(second["events"]) == events_1
     assert sorted(map(str, second["quarantine"].collect())) == quarantine_1
-    assert second["report"].count() == 2
+    assert second["report"].count() == 1  # its own run; the run table keeps both
+    assert spark.read.parquet(f"{warehouse}/runs").count() == 2
     kinds = {r["kind"]: r for r in second["counts"].collect()}
     assert set(kinds) == {"workorder", "operation", "confirmation", "item"}
     assert sum(r["events_out"] for r in kinds.values()) == second["events"].count()
