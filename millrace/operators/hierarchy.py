@@ -100,6 +100,30 @@ def walk(nodes: DataFrame, label: str | None = None, paths: bool = True) -> Data
     )
 
 
+def upward_reach(nodes: DataFrame) -> DataFrame:
+    """``(node, reached)``: every node of ``nodes(node, parent)`` with itself and all nodes above it, each once.
+
+    Parents that aren't nodes end the way; a cycle is gone round once.  Each
+    round doubles the steps looked up, until no node reaches any further.
+    """
+    checkpoint_root(nodes.sparkSession)
+    known = nodes.select(F.col("node").alias("ptr")).distinct()
+    state = nodes.select("node", F.col("parent").alias("ptr")).join(known, "ptr", "left_semi")
+    tops = nodes.join(state.select("node"), "node", "left_anti").select("node", F.lit(None).cast("string").alias("ptr"))
+    state = state.select("node", "ptr").unionByName(tops).withColumn("reached", F.array("node")).checkpoint(eager=True)
+    while True:
+        above = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("next"), F.col("reached").alias("more"))
+        climbing = state.filter(F.col("ptr").isNotNull()).join(above, "ptr").select(
+            "node", F.col("next").alias("ptr"), F.array_union("reached", "more").alias("reached"),
+            (F.size(F.array_except("more", "reached")) > 0).alias("grown"),
+        )
+        settled = state.filter(F.col("ptr").isNull()).withColumn("grown", F.lit(False))
+        looked = settled.unionByName(climbing).checkpoint(eager=True)
+        state = looked.drop("grown")
+        if looked.filter("grown").isEmpty():
+            return state.select("node", "reached")
+
+
 def cycle_details(nodes: DataFrame, walked: DataFrame) -> DataFrame:
     """For nodes on or below a cycle: ``node, on_cycle, cycle_min, entry``.
 
