@@ -104,7 +104,8 @@ def order_duration_quantiles_job(spark: SparkSession, root: str, accuracy: int =
 def monthly_active_assets_job(spark: SparkSession, root: str, sketch_bits: int = 16) -> DataFrame:
     """Log entries per UTC month and the approximate number of distinct assets they reference.
 
-    A sketch of 2^16 buckets has a standard error of about 0.3 %.
+    A sketch of 2^16 buckets has a standard error of about 0.3 %.  Sketches
+    pass over empty text, so each reference goes in behind a mark.
     """
     cur = R.parsed(R.current_rows(catalog.table(spark, root, "raw_logbook")))
     v = F.col("v")
@@ -113,7 +114,7 @@ def monthly_active_assets_job(spark: SparkSession, root: str, sketch_bits: int =
         V.as_string(V.field(v, "AssetRef")).alias("asset_ref"),
     ).filter(F.col("month").isNotNull())
     return rows.groupBy("month").agg(
-        F.count(F.lit(1)).alias("entries"), F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("asset_ref", sketch_bits)), F.lit(0)).alias("assets")
+        F.count(F.lit(1)).alias("entries"), F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "asset_ref"), sketch_bits)), F.lit(0)).alias("assets")
     )
 
 
