@@ -29,12 +29,13 @@ def mark_revisits(records: DataFrame, order: str = "record_id", min_bytes: int =
 
     Of the records with equal payloads of at least ``min_bytes`` bytes, the one
     that is first by ``order`` is a response and the others revisit it.  Rows
-    that share that first place are all responses.  A null payload is empty.
+    that share that first place are all responses.  A row without a place comes
+    after all others.  A null payload is empty.
     """
     sized = records.withColumn("payload", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")))
     sized = sized.withColumn("payload_digest", F.sha2("payload", 256))
     heads = sized.where(F.length("payload") >= min_bytes).groupBy("payload_digest")
-    first = heads.agg(F.min(F.struct(F.col(order).alias("place"), "record_id")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    first = heads.agg(F.min(F.when(F.col(order).isNotNull(), F.struct(F.col(order).alias("place"), "record_id"))).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     joined = sized.join(first.drop("copies"), "payload_digest", "left")
     repeated = F.col("first").isNotNull() & ~F.col(order).eqNullSafe(F.col("first.place"))
     marked = joined.withColumn("record_type", F.when(repeated, "revisit").otherwise("response"))

@@ -11,7 +11,7 @@ NESTED = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\
 
 
 def test_archives_survive_a_round_trip(spark, warehouse):
-    pages = [(3, NESTED), (1, NESTED), (2, None), (4, ""), (5, "short"), (6, "short"), (7, "\r\n" * 60), (8, "\r\n" * 60), (9, "x" * 300_000)]
+    pages = [(3, NESTED), (1, NESTED), (2, None), (4, ""), (5, "short"), (6, "short"), (7, "\r\n" * 60), (8, "\r\n" * 60), (9, "x" * 300_000), (None, NESTED)]
     rows = [(i, f"http://example.com/\r\nX: {i}", html) for i, html in pages]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{warehouse}/pages.parquet")
     found = {r.page_id: r for r in warc.archive_pages_job(spark, warehouse).collect()}
@@ -19,7 +19,7 @@ def test_archives_survive_a_round_trip(spark, warehouse):
     for page, html in pages:
         content = (html or "").encode()
         assert (found[page].payload_bytes, found[page].payload_digest) == (len(content), hashlib.sha256(content).hexdigest())
-    assert {p: r.refers_to for p, r in found.items() if r.record_type == "revisit"} == {3: 1, 8: 7}
+    assert {p: r.refers_to for p, r in found.items() if r.record_type == "revisit"} == {3: 1, 8: 7, None: 1}
 
 
 def test_lists_hold_as_of_the_day_of_the_fetch(spark):
