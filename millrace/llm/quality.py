@@ -23,7 +23,8 @@ from millrace.llm.words import Scratch, run_hashes, word_hashes
 MIN_WORDS = 50
 # Share of words within repeated runs of three words that fails a document.
 MAX_REPEATED = 0.5
-# A line is common if it is in more than this share of its host's distinct texts, and in more than so many.
+# A line is common if several distinct texts of its host have it, and these are more than this share of them or more
+# than so many.  The number holds for every host, however large; on hosts of up to 400 texts the share is the lower limit.
 COMMON_SHARE, COMMON_TEXTS = 0.05, 20
 # Share of its words that a document must keep once common lines are gone.
 MIN_LEFT = 0.3
@@ -101,7 +102,8 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
     lines = rows.select("row_id", "host", "digest", F.explode("lines").alias("l")).select("row_id", "host", "digest", "l.*")
     counts = lines.select("host", "line", "digest").distinct().groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("digest").alias("keeper"))
     hosts = rows.select("host", "digest").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
-    common = counts.where(F.col("texts") > COMMON_TEXTS).join(hosts, "host").where(F.col("texts") > COMMON_SHARE * F.col("host_texts"))
+    limit = F.least(F.lit(float(COMMON_TEXTS)), COMMON_SHARE * F.col("host_texts"))
+    common = counts.where("texts > 1").join(hosts, "host").where(F.col("texts") > limit)
     removed = lines.join(common.select("host", "line", "keeper"), ["host", "line"]).where("digest <> keeper").dropDuplicates(["row_id", "line"])
     removed = removed.groupBy("row_id").agg(F.sum("words").alias("removed"), F.collect_list("line").alias("common_lines"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

@@ -156,6 +156,17 @@ def test_common_lines_go_and_documents_of_little_else_are_rejected(spark):
     assert 99 in with_menu and len(with_menu) <= 2 and len(kept) >= 31
 
 
+def test_common_lines_go_from_hosts_of_any_size(spark):
+    own = lambda host, i: " ".join(f"{host}{i}_{j}" for j in range(60))
+    large = [(i, "large", f"{own('l', i)}\n" + ("a notice" if i < 30 else "a rare line" if i < 50 else "")) for i in range(1000)]
+    small = [(2000 + i, "small", f"{own('s', i)}\na menu\nline {i}") for i in range(10)]
+    kept = quality.keep_good_documents(spark.createDataFrame(large + small, "doc_id int, source string, text string")).collect()
+    lines = collections.Counter(line for r in kept for line in r.text.split("\n"))
+    assert len(kept) == 1010
+    assert (lines["a notice"], lines["a rare line"], lines["a menu"]) == (1, 20, 1)
+    assert all(lines[f"line {i}"] == 1 for i in range(10))
+
+
 def test_licences_are_found_where_they_stand(docs, none):
     found = {r.doc_id: r.licenses for r in licenses.scan_licenses(docs).collect()}
     assert [(p.word, p.label) for p in found[8].phrases] == [(1, "mit"), (5, "cc-by-nc"), (8, "apache-2")]
