@@ -6,19 +6,23 @@ shares enough words with a notice must share one among the first few of both
 (prefix filter), must have enough words itself (length filter) and must have
 enough words left after the shared one (positional filter).  What passes all
 three is counted in full.
+
+Versions and variants of a licence share most of their words.  Their notices
+count only around the words that tell them apart, such as name and version.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from millrace.llm.notices import NOTICES, TELLING
 from millrace.llm.words import alphanumeric_words
 
 PHRASES = {
@@ -27,25 +31,6 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Opening sentences of public licence notices, by label.
-NOTICES = {
-    "gpl-3": ["This work is licensed under the GNU General Public License, version 3"],
-    "gpl": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation"
-    ],
-    "mit": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        " documentation files, to deal in the Software without restriction"
-    ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met"
-    ],
-    "apache-2": ["Licensed under the Apache License; you may not use this file except in compliance with the License"],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution International License"],
-    "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
-}
 # Share of a notice's distinct words that a block must contain.
 CONTAINMENT = 0.8
 
@@ -57,16 +42,17 @@ class NoticeIndex:
         self.order = lambda word: (frequencies.get(word, 0), word)
         self.notices: list[tuple[str, frozenset, int]] = []
         self.first: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        self.longest = 1
+        self.lengths: list[int] = []
         for label, texts in notices.items():
             for text in texts:
                 words = alphanumeric_words(text.encode())
-                self.longest = max(self.longest, len(words))
+                self.lengths.append(len(words))
                 ordered = sorted(set(words), key=self.order)
                 needed = math.ceil(threshold * len(ordered) - 1e-9)
                 for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
                     self.first[word].append((len(self.notices), place))
                 self.notices.append((label, frozenset(ordered), needed))
+        self.longest = max(self.lengths, default=1)
         self.vocabulary = frozenset().union(*(words for _, words, _ in self.notices))
 
     def __getstate__(self) -> dict:
@@ -93,12 +79,37 @@ class NoticeIndex:
         return found
 
     def scan(self, words: list[bytes]) -> dict[str, float]:
-        """Matches in blocks that overlap so far that every passage as long as a notice lies within one."""
+        """The labels of all notices in a text, each with the largest share of a notice's words found in one passage.
+
+        Notices with telling words are sought around these, others in blocks
+        that overlap so far that every passage as long as a notice lies within
+        one.  A licence without a version (``gpl``) is left out if the text has
+        a notice of one of its versions (``gpl-3``).
+        """
         found: dict[str, float] = {}
-        if self.match(words):
+        likely = self.match(words)
+        if likely.keys() & TELLING.keys():
+            found |= self.told(words, likely)
+        if likely.keys() - TELLING.keys():
             for start in range(0, max(1, len(words) - self.longest), self.longest):
                 for label, share in self.match(words[start : start + 2 * self.longest]).items():
-                    found[label] = max(found.get(label, 0.0), share)
+                    if label not in TELLING:
+                        found[label] = max(found.get(label, 0.0), share)
+        return {k: v for k, v in found.items() if k.startswith("cc-") or not any(other.startswith(f"{k}-") for other in found)}
+
+    def told(self, words: list[bytes], labels: Iterable[str]) -> dict[str, float]:
+        """Matches of notices with telling words, each within its own length before and after these."""
+        joined = b" " + b" ".join(words) + b" "
+        found: dict[str, float] = {}
+        for label in TELLING.keys() & labels:
+            notices = [(wanted, needed, size) for (of, wanted, needed), size in zip(self.notices, self.lengths) if of == label]
+            at = counted = 0
+            for place in TELLING[label].finditer(joined):
+                at, counted = at + joined.count(b" ", counted, place.start()), place.start()
+                for wanted, needed, size in notices:
+                    common = len(wanted.intersection(words[max(0, at - size) : at + size]))
+                    if common >= needed:
+                        found[label] = max(found.get(label, 0.0), common / len(wanted))
         return found
 
 

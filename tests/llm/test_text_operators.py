@@ -174,6 +174,34 @@ def test_licences_are_found_where_they_stand(docs, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_versions_and_variants_of_licences_are_told_apart():
+    index = licenses.NoticeIndex(licenses.NOTICES, {})
+    program = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{}"
+    bsd = "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    expected = {
+        "This work is licensed under the GNU General Public License, version 3.": {"gpl-3"},
+        "This work is licensed under the GNU General Public License, version 2.": {"gpl-2"},
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": {"lgpl-2.1"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": {"cc-by"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": {"cc-by-nc-sa"},
+        program.format("General Public License", "; either version 2 of the License, or (at your option) any later version."): {"gpl-2"},
+        program.format("Affero General Public License", ", either version 3 of the License, or (at your option) any later version."): {"agpl-3"},
+        program.format("General Public License", "."): {"gpl"},
+        bsd + "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products": {"bsd-3"},
+        bsd + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS": {"bsd-2"},
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": {"mit"},
+        "Licensed under version 2 of the GNU General Public License. This work is free.": {"gpl-2"},
+        "It incorporates the terms and conditions of version 3 of the GNU General Public License.": set(),
+        "We read about the GNU General Public License, version 3, yesterday.": set(),
+    }
+    for text, labels in expected.items():
+        for around in ("", "some other words " * 300):
+            assert {*index.scan([w.encode() for w in words(around + text + " " + around)])} == labels, text
+    both = "This work is licensed under the GNU General Public License, version 2. Its library is licensed under the GNU Lesser General Public License, version 3."
+    assert {*index.scan([w.encode() for w in words(both)])} == {"gpl-2", "lgpl-3"}
+
+
 def test_notice_index_finds_every_block_above_the_threshold():
     index = licenses.NoticeIndex(licenses.NOTICES, collections.Counter({b"the": 9, b"of": 7, b"license": 2}))
     rng = np.random.default_rng(3)
