@@ -1,9 +1,11 @@
 """Conversations rebuilt from quotations.
 
 Messages answer others by quoting them, with one ``>`` per level before each
-line.  Every quoted line is normalised, hashed and joined to the first message
-of the same conversation that wrote it; the message that most of the directly
-quoted text comes from is the one answered.  What remains is each message's own
+line.  Neighbouring lines of one level are joined and cut into sentences, so a
+quotation may be a part of a message or be wrapped anew.  Every quoted sentence
+is normalised, hashed and joined to the first message of the same conversation
+that wrote it; the message that most of the directly quoted text comes from is
+the one answered.  What remains is each message's own
 text, in an order in which answers follow what they answer.
 """
 
@@ -15,6 +17,13 @@ from pyspark.sql import functions as F
 from millrace.llm.words import Scratch
 
 
+# Sentences end after their closing mark and at empty lines.
+_ENDS = r"""(?<=[.!?…]["'”’»)\]]{0,2})\s+|(?<=[。！？])|\n\s*\n"""
+# Headings, greetings and list items have no closing mark.  A line break may end them or lie within a sentence, so texts
+# are cut in three ways: at no line break, at those before a capital letter, and at all.
+_CUTS = [_ENDS, rf"{_ENDS}|\n(?=\p{{Lu}})", rf"{_ENDS}|\n"]
+
+
 def _lines(text: str) -> F.Column:
     """Lines as ``(level, content)``: the number of quote marks and what follows them."""
     lines = F.split(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "\r\n?", "\n"), "\n")
@@ -28,25 +37,43 @@ def _lines(text: str) -> F.Column:
     )
 
 
+def _sentences(messages: DataFrame, text: str) -> DataFrame:
+    """One row per sentence, as ``level`` and ``content``, with the other columns of ``messages``."""
+    others = [c for c in messages.columns if c != text]
+    # \0 begins a run of lines of one level, \1 ends the number of the level.
+    lines = messages.withColumn(text, F.translate(text, "\0\1", "  ")).select(*others, _lines(text).alias("lines"))
+    begin = lambda line: F.concat(F.lit("\0"), line["level"].cast("string"), F.lit("\1"))
+    joined = F.zip_with(
+        "lines",
+        F.concat(F.array(F.lit(-1)), F.col("lines.level")),
+        lambda line, before: F.concat(F.when(line["level"] == before, "\n").otherwise(begin(line)), line["content"]),
+    )
+    runs = lines.select(*others, F.explode(F.split(F.array_join(joined, ""), "\0")).alias("run")).where("run <> ''")
+    runs = runs.select(*others, F.split_part("run", F.lit("\1"), F.lit(1)).try_cast("int").alias("level"), F.split_part("run", F.lit("\1"), F.lit(2)).alias("run"))
+    cut = F.array_distinct(F.flatten(F.array(*[F.split("run", ends) for ends in _CUTS])))
+    return runs.select(*others, "level", F.explode(cut).alias("content"))
+
+
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", order: str = "turn", text: str = "text") -> DataFrame:
     """``messages`` with their own text only, plus ``reply_to``, ``thread`` and ``depth``, sorted for reading.
 
     ``reply_to`` is the ``order`` value of the message answered, ``thread`` that
     of the message the exchange began with and ``depth`` the number of answers
-    in between.  A message that quotes nothing known begins a thread of its
+    in between.  A quotation is known by any whole sentence or line in it.  A
+    message that quotes nothing known begins a thread of its
     own, and so does one whose conversation or order is null.  Rows that share
     conversation and order count as one message for links, and all stay.
     Columns of ``messages`` that have the new names are replaced.
     """
     scratch = Scratch(messages.sparkSession, "quotations")
     key = [F.col(conversation).alias("conv"), F.col(order).alias("at")]
-    lines = messages.select(*key, F.explode(_lines(text)).alias("line")).select("conv", "at", "line.*")
+    sentences = _sentences(messages.select(*key, F.col(text).alias("text")).where("conv is not null and at is not null"), "text")
     normal = F.lower(F.trim(F.regexp_replace("content", r"\s+", " ")))
-    lines = lines.withColumn("content", normal).where("content <> '' and conv is not null and at is not null")
-    lines = scratch.keep(lines.select("conv", "at", "level", F.xxhash64("content").alias("hash"), F.length("content").alias("size")), "lines")
+    sentences = sentences.withColumn("content", normal).where("content <> ''")
+    sentences = scratch.keep(sentences.select("conv", "at", "level", F.xxhash64("content").alias("hash"), F.length("content").alias("size")), "sentences")
 
-    written = lines.where("level = 0").groupBy("conv", "hash").agg(F.min("at").alias("source"))
-    quoted = lines.where("level > 0").distinct()
+    written = sentences.where("level = 0").groupBy("conv", "hash").agg(F.min("at").alias("source"))
+    quoted = sentences.where("level > 0").distinct()
     found = quoted.join(written, ["conv", "hash"]).where("source < at")
     sources = found.groupBy("conv", "at", "level", "source").agg(F.sum("size").alias("size"))
     # The outermost quotation is of the message answered, deeper ones are of what that one quoted.

@@ -60,6 +60,26 @@ def test_replies_follow_what_they_quote(spark):
     assert found[2, 0] == ("Hello", None, 0, 0) and found[None, 1][0] == "lost"
 
 
+def test_parts_and_rewrapped_quotations_are_found(spark):
+    # Messages made up for the test.
+    turns = [
+        (1, 0, "Hi Bob,\nThe pump was replaced on Monday. It has run without\na fault since then. Can we close the order?\n- seal kit\n- gasket"),
+        (1, 1, "> It has run without a fault since then.\nGood to hear."),
+        (1, 2, "> The pump was replaced\n> on Monday. It has run\n> without a fault since then.\nWho did it?"),
+        (1, 3, ">> It has run without\n>> a fault since then.\n> Good to\n> hear.\nIndeed."),
+        (1, 4, "> - gasket\nWhich size?"),
+        (1, 5, "> Never written by anyone.\nWhat?"),
+    ]
+    rows = quotations.link_quotations(spark.createDataFrame(turns, "conv_id int, turn int, text string")).collect()
+    assert {r.turn: (r.text, r.reply_to, r.depth) for r in rows if r.turn} == {
+        1: ("Good to hear.", 0, 1),
+        2: ("Who did it?", 0, 1),
+        3: ("Indeed.", 1, 2),
+        4: ("Which size?", 0, 1),
+        5: ("What?", None, 0),
+    }
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     kept = corpus_pipeline.run(spark, small)
