@@ -24,8 +24,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that no language has at least half of; fills in missing languages."""
-    mixed = language_id.identify_languages(docs, language_id.fit(docs))
+    """Drops documents without letters and those that no language has at least half of; fills in missing languages.
+
+    If no document names its language there is nothing to learn from, and all documents with letters stay as they are.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    mixed = language_id.identify_languages(docs, model)
     main = F.get("languages", F.lit(0))
     return mixed.where(main["share"] >= MIN_SHARE).withColumn("lang", F.coalesce("lang", main["language"])).select(docs.columns)
 

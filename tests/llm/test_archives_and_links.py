@@ -80,6 +80,13 @@ def test_parts_and_rewrapped_quotations_are_found(spark):
     }
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "日本", None), (3, "12 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     kept = corpus_pipeline.run(spark, small)
