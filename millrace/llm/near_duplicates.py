@@ -236,18 +236,21 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies, that with the smallest key.
 
-    Of rows that share a key one stays.  Documents without a key can't be told
-    apart from others and all stay.
+    Of rows that share key and text one stays; rows that share only the key are
+    documents of their own.  Documents without a key can't be told apart from
+    others and all stay.
     """
     keyed = docs.select(F.col(key).alias("__key")).dropna()
     repeated = keyed.groupBy("__key").agg(F.count("*").alias("rows")).where("rows > 1").select("__key")
-    found = near_duplicate_classes(docs, key, text)
-    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("__key"))
-    match = F.col(key) == F.col("__key")
-    kept = docs.join(dropped, match, "left_anti")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, match, "left_anti").unionByName(kept.join(repeated, match, "left_semi").dropDuplicates([key]))
+    unique = repeated.isEmpty()
+    both = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    rows = docs.withColumn("__row", F.col(key) if unique else F.when(F.col(key).isNotNull(), both))
+    found = near_duplicate_classes(rows, "__row", text)
+    kept = rows.join(found.where("__row <> component_id").select("__row"), "__row", "left_anti")
+    if not unique:
+        match = F.col(key) == F.col("__key")
+        kept = kept.join(repeated, match, "left_anti").unionByName(kept.join(repeated, match, "left_semi").dropDuplicates(["__row"]))
+    return kept.select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -136,6 +136,13 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted({*expected.values()})
 
 
+def test_texts_that_share_a_key_are_documents_of_their_own(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (1, text("b")), (1, text("b")), (2, text("b") + " more"), (2, text("c")), (3, text("a")), (4, None), (None, text("a"))]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([rows[i] for i in (0, 1, 4, 6, 7)], "doc_id bigint, text string").collect()))
+
+
 def test_quality_measures_match_plain_counts(docs, none):
     for row in quality.judge_documents(docs).join(docs, "doc_id").collect():
         found = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
