@@ -20,6 +20,7 @@ import hashlib
 import os
 import re
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from millrace.llm.bpe import SEPARATORS, VOCABULARY_FILE, WHITE_SPACE, WORDS, byte_symbols
+from millrace.llm.bpe import SEPARATORS, VOCABULARY_FILE, WHITE_SPACE, byte_symbols
 from millrace.llm.words import Scratch
 
 # Passages that the dictionary is trained on, their length in characters, and the dictionary's size in bytes.
@@ -39,16 +40,29 @@ SAMPLE_PASSAGES, PASSAGE_CHARS, DICTIONARY_BYTES = 2000, 2000, 32_768
 COMPRESSION_LEVEL = 3
 # A task starts a new file beyond this size, and reads about so much of a file at once.
 FILE_BYTES, READ_BYTES = 256_000_000, 8_000_000
-# Pieces of text whose ids a worker keeps.
-MAX_PIECES = 400_000
+# Pieces and words whose ids a worker keeps; beyond that it starts afresh.
+MAX_KNOWN = 1_200_000
 TEXTS_AT_ONCE = 400
 
-# Pieces whose words the vocabulary's splitting rule and Python's tables tell apart alike; others go to the library whole.
-_LATIN = re.compile(r"(?!.*<\|)[!-~À-ɏ]+")
+# Pieces of Latin letters and ASCII signs are cut into words here, as the vocabulary's own rule does; others go to the
+# library whole, as do those that may hold a special token.
+_LATIN = re.compile(r"(?!.*<\|)[!-~À-įı-ſ]+")
+_LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
 
 INDEX_FIELDS = "part int, file string, offset bigint, bytes bigint, start_in_part bigint, n_tokens bigint, dictionary string"
 
 
+class _Learned(dict):
+    """Works out what it doesn't hold yet."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        self.learn = learn
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self.learn(key)
+        return value
+
+
 class CachedTokenizer:
     """The ``tokenizers`` library with a memory of the pieces between white space that it has encoded.
 
@@ -65,10 +79,11 @@ class CachedTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        size = self.tokenizer.get_vocab_size()
+        self.width = 2 if size <= 1 << 16 else 4
+        self.packed = [number.to_bytes(self.width, "little") for number in range(size)]
         self.symbols = dict(enumerate(byte_symbols()))
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.pieces, self.words = _Learned(self._piece), _Learned(self._word)
 
     def __getstate__(self) -> str:
         return self.vocabulary
@@ -77,29 +92,24 @@ class CachedTokenizer:
         self.vocabulary = vocabulary
         self._start()
 
-    def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
-
     def _word(self, word: str) -> bytes:
         spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
-        packed = self.words[word] = self.pack([token.id for token in self.model.tokenize(spelled)])
-        return packed
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(spelled)])
 
     def _piece(self, piece: str) -> bytes:
         if _LATIN.fullmatch(piece):
-            packed = b"".join([self.words.get(word) or self._word(word) for word in WORDS.findall(piece.lower())])
-        else:
-            packed = self.pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        self.pieces[piece] = packed
-        return packed
+            lowered = piece.lower()
+            words = [lowered] if piece.isalpha() else _LATIN_WORDS.findall(lowered)
+            return b"".join([self.words[word] for word in words])
+        return b"".join([self.packed[i] for i in self.tokenizer.encode(piece, add_special_tokens=False).ids])
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, each in ``width`` bytes, least significant first."""
-        if len(self.pieces) > MAX_PIECES or len(self.words) > MAX_PIECES:
-            self.pieces, self.words = {}, {}
+        if len(self.pieces) + len(self.words) > MAX_KNOWN:
+            self.pieces.clear()
+            self.words.clear()
         pieces = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
-        known = self.pieces
-        return b"".join([packed if (packed := known.get(piece)) is not None else self._piece(piece) for piece in pieces if piece])
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
 
 def train_dictionary(docs: DataFrame, tokenizer: CachedTokenizer, key: str, text: str) -> bytes:
@@ -110,8 +120,11 @@ def train_dictionary(docs: DataFrame, tokenizer: CachedTokenizer, key: str, text
     """
     place = F.xxhash64(key, text)
     start = (F.pmod(place, F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(1))) + 1).cast("int")
-    passages = docs.where(F.length(text) > 0).select(place.alias("place"), F.substring(F.col(text), start, F.lit(PASSAGE_CHARS)).alias("passage"))
-    samples = [tokenizer.encode(row.passage) for row in passages.orderBy("place").limit(SAMPLE_PASSAGES).collect()]
+    # Hashes are spread evenly, so about SAMPLE_PASSAGES of them lie below this; repeated rows are taken once.
+    below = (1 << 64) * SAMPLE_PASSAGES // max(docs.count(), SAMPLE_PASSAGES) - (1 << 63)
+    chosen = docs.where((F.length(text) > 0) & (place <= min(below, (1 << 63) - 1)))
+    passages = chosen.select(place.alias("place"), F.substring(F.col(text), start, F.lit(PASSAGE_CHARS)).alias("passage")).distinct()
+    samples = [tokenizer.encode(row.passage) for row in passages.orderBy("place").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -161,7 +174,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int |
     row = spark.createDataFrame([(digest, dictionary, tokenizer.width)], "hash string, content binary, id_bytes int")
     row.coalesce(1).write.parquet(f"{path}/dictionaries")
     shared = spark.sparkContext.broadcast(tokenizer)
-    end = b"" if end_id is None else tokenizer.pack([end_id])
+    end = b"" if end_id is None else tokenizer.packed[end_id]
     width = tokenizer.width
 
     rows = docs.select(F.col(key).alias("document"), F.xxhash64(text).alias("tie"), F.coalesce(F.col(text), F.lit("")).alias("text"))

@@ -48,6 +48,13 @@ def test_files_hold_the_ids_of_every_text(spark, warehouse, vocabulary):
     assert [(row.doc_id, row.start) for row in one] == [(row.doc_id, row.start) for row in read if row.doc_id == 7]
 
 
+def test_pieces_of_all_latin_characters(vocabulary):
+    cached, library = token_files.CachedTokenizer(vocabulary), Tokenizer.from_str(vocabulary)
+    signs = [chr(c) for c in range(0x21, 0x250)]
+    for piece in [*signs, *(f"a{c}'Re1{c}," for c in signs), "".join(signs), "I'LL'd''s", "x<|y"]:
+        assert np.frombuffer(cached.encode(piece), "<u2").tolist() == library.encode(piece, add_special_tokens=False).ids, piece
+
+
 def test_no_documents(spark, warehouse, vocabulary):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     token_files.write_token_files(none, f"{warehouse}/ids", vocabulary)
