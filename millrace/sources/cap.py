@@ -69,6 +69,16 @@ def _last_per_name(params: Column) -> Column:
     )
 
 
+def _document(body: Column) -> Column:
+    return F.from_xml(body, CAP_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+
+
+def identifier(body: Column) -> Column:
+    """The identifier of an alert document; NULL without one and for other documents."""
+    found = F.when(body.rlike(ALERT_ROOT), _trim(_document(body)["identifier"]))
+    return F.when(F.length(found) > 0, found)
+
+
 def cap_alerts(fetched: DataFrame, language: str = LANGUAGE) -> tuple[DataFrame, DataFrame]:
     """``(alerts, quarantine)`` from fetched documents (``url, body, source_updated_time``).
 
@@ -82,7 +92,7 @@ def cap_alerts(fetched: DataFrame, language: str = LANGUAGE) -> tuple[DataFrame,
         F.col("url").alias("source_uri"),
         F.col("source_updated_time").alias("source_last_updated_time"),
         F.coalesce(F.col("body").rlike(ALERT_ROOT), F.lit(False)).alias("is_alert"),
-        F.from_xml("body", CAP_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("x"),
+        _document(F.col("body")).alias("x"),
     )
     ident = F.when(F.col("is_alert"), _trim(F.col("x.identifier")))
     quarantine = parsed.filter(ident.isNull() | (F.length(ident) == 0)).select(
