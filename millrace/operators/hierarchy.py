@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import metadata as M
@@ -227,18 +227,10 @@ def sync_plan(desired: DataFrame, stored: DataFrame, desired_walk: DataFrame | N
     stored_here = F.col("s_external_id").isNotNull()
     wanted = F.col("d_external_id").isNotNull()
     accepted = wanted & (F.col("d_status") == "ok")
-    differs = (
-        ~F.col("d_parent_external_id").eqNullSafe(F.col("s_parent_external_id"))
-        | ~F.col("d_name").eqNullSafe(F.col("s_name"))
-        | ~F.col("d_description").eqNullSafe(F.col("s_description"))
-        | ~F.col("d_source").eqNullSafe(F.col("s_source"))
-        | (_label_set(F.col("d_labels")) != _label_set(F.col("s_labels")))
-        | (M.sorted_entries(F.col("d_metadata")) != M.sorted_entries(F.col("s_metadata")))
-    )
     action = (
         F.when(wanted & (F.col("d_status") != "ok"), F.lit("rejected"))
         .when(accepted & ~stored_here, F.lit("insert"))
-        .when(accepted & differs, F.lit("update"))
+        .when(accepted & _differs(), F.lit("update"))
         .when(accepted, F.lit("unchanged"))
         .when(F.coalesce(F.col("in_scope"), F.lit(False)), F.lit("delete"))
     )
@@ -249,30 +241,71 @@ def sync_plan(desired: DataFrame, stored: DataFrame, desired_walk: DataFrame | N
     return out.select(*pick, "action")
 
 
+def _differs() -> Column:
+    """Whether the asset in the columns ``d_...`` differs from that in ``s_...``."""
+    return (
+        ~F.col("d_parent_external_id").eqNullSafe(F.col("s_parent_external_id"))
+        | ~F.col("d_name").eqNullSafe(F.col("s_name"))
+        | ~F.col("d_description").eqNullSafe(F.col("s_description"))
+        | ~F.col("d_source").eqNullSafe(F.col("s_source"))
+        | (_label_set(F.col("d_labels")) != _label_set(F.col("s_labels")))
+        | ~M.sorted_entries(F.col("d_metadata")).eqNullSafe(M.sorted_entries(F.col("s_metadata")))
+    )
+
+
+def reachable(forest: DataFrame) -> DataFrame:
+    """The assets of ``forest`` that lead to a root through their parents."""
+    nodes = forest.select(F.col("external_id").alias("node"), F.col("parent_external_id").alias("parent"))
+    rooted = walk(nodes, paths=False).filter("status = 'ok'").select(F.col("node").alias("external_id"))
+    return forest.join(rooted, "external_id", "left_semi").select(*ASSET_COLUMNS)
+
+
+def forest_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the reachable assets of one forest into those of another: one row with an ``action`` per changed asset.
+
+    An asset whose parents no longer lead to a root goes, and everything below
+    it too; if they lead to one again, all come back.  Deleted assets keep
+    their old values.
+    """
+    d = reachable(new).select(*[F.col(c).alias(f"d_{c}") for c in ASSET_COLUMNS])
+    s = reachable(old).select(*[F.col(c).alias(f"s_{c}") for c in ASSET_COLUMNS])
+    both = d.join(s, F.col("d_external_id") == F.col("s_external_id"), "full_outer")
+    deleted = F.col("d_external_id").isNull()
+    action = F.when(deleted, "delete").when(F.col("s_external_id").isNull(), "insert").when(_differs(), "update")
+    values = [F.when(deleted, F.col(f"s_{c}")).otherwise(F.col(f"d_{c}")).alias(c) for c in ASSET_COLUMNS]
+    return both.withColumn("action", action).filter("action IS NOT NULL").select(*values, "action")
+
+
 class IdCollision(ValueError):
     """Raised when a new asset's derived id is already used by another stored asset."""
 
 
-def apply_sync(stored: DataFrame, plan: DataFrame, run_time_ms: int) -> DataFrame:
-    """The stored table after applying a sync plan: inserts and updates written, deletes removed.
+def changed_assets(stored: DataFrame, plan: DataFrame, run_time_ms: int) -> DataFrame:
+    """The rows of the stored table that a plan changes, with ``_deleted`` true for those to remove.
 
-    Both get ``run_time_ms`` as their update time.  Updated assets keep their
-    ids; inserted ones get ``xxhash64(external_id)``, checked against the
-    stored ids and each other (the check reads at most one row).
+    Inserts and updates get ``run_time_ms`` as their update time.  Updated
+    assets keep their ids; inserted ones get ``xxhash64(external_id)``, checked
+    against the stored ids and each other (the check reads at most one row).
     """
-    changed = plan.filter(F.col("action").isin("insert", "update", "delete")).select("external_id")
-    kept = stored.join(changed, "external_id", "left_anti")
-    new_rows = plan.filter(F.col("action").isin("insert", "update"))
+    changed = plan.filter(F.col("action").isin("insert", "update", "delete"))
     current = stored.select("external_id", "id", "data_set_id")
-    enriched = new_rows.join(current, "external_id", "left").select(
+    enriched = changed.join(current, "external_id", "left").select(
         F.coalesce(F.col("id"), F.xxhash64("external_id")).alias("id"),
         *ASSET_COLUMNS,
         "data_set_id",
         F.lit(run_time_ms).cast("bigint").alias("last_updated_time"),
+        (F.col("action") == "delete").alias("_deleted"),
     )
-    inserted = enriched.join(current.select("external_id"), "external_id", "left_anti").select("id", "external_id")
+    inserted = enriched.filter("NOT _deleted").join(current.select("external_id"), "external_id", "left_anti").select("id", "external_id")
     taken = stored.select("id").unionByName(inserted.groupBy("id").count().filter("count > 1").select("id"))
     clash = inserted.join(taken, "id", "left_semi").limit(1).collect()
     if clash:
         raise IdCollision(f"derived id {clash[0]['id']} of {clash[0]['external_id']!r} is already in use")
-    return kept.unionByName(enriched.select(*stored.columns))
+    return enriched
+
+
+def apply_sync(stored: DataFrame, plan: DataFrame, run_time_ms: int) -> DataFrame:
+    """The stored table after applying a plan: inserts and updates written, deletes removed (:func:`changed_assets`)."""
+    changed = changed_assets(stored, plan, run_time_ms)
+    kept = stored.join(changed.select("external_id"), "external_id", "left_anti")
+    return kept.unionByName(changed.filter("NOT _deleted").select(*stored.columns))

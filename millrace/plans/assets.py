@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,11 +106,17 @@ def map_assets(current: DataFrame, spec: AssetSpec, label_registered: bool) -> D
     )
 
 
-def kind_assets(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Valid asset nodes of one kind (with ``error``/row columns kept for quarantine)."""
+def kind_assets(spark: SparkSession, root: str, kind: str, landed_before: datetime | None = None) -> DataFrame:
+    """Valid asset nodes of one kind (with ``error``/row columns kept for quarantine).
+
+    With ``landed_before``, they are as the raw rows that had landed by then tell.
+    """
     spec = SPECS[kind]
     registered = linking.registered_label(catalog.table(spark, root, "asset_labels"), spec.label)
-    return map_assets(R.current_rows(catalog.table(spark, root, spec.table)), spec, registered)
+    raw = catalog.table(spark, root, spec.table)
+    if landed_before is not None:
+        raw = raw.filter(F.col("landed_at") < F.lit(landed_before))
+    return map_assets(R.current_rows(raw), spec, registered)
 
 
 def _valid(mapped: DataFrame) -> DataFrame:
@@ -142,10 +149,10 @@ def synthetic_roots(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, ASSET_SCHEMA)
 
 
-def desired_forest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def desired_forest(spark: SparkSession, root: str, warehouse: str | None = None, landed_before: datetime | None = None) -> DataFrame:
     """All three kinds plus the synthetic roots; assets whose external id repeats are quarantined, all of them."""
     warehouse = warehouse or new_warehouse(spark, "asset-forest")
-    kinds = [_valid(kind_assets(spark, root, k)) for k in SPECS]
+    kinds = [_valid(kind_assets(spark, root, k, landed_before)) for k in SPECS]
     staged = tables.land(reduce(DataFrame.unionByName, kinds), f"{warehouse}/staging", "forest")
     repeated = staged.groupBy("external_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     doubtful = staged.join(repeated.select("external_id"), "external_id", "left_semi")
@@ -221,7 +228,7 @@ def asset_hierarchy_sync(spark: SparkSession, root: str, warehouse: str) -> dict
     walked = H.walk(nodes, paths=False)
     plan = H.sync_plan(forest, stored, walked)
     plan = tables.snapshot(plan, f"{warehouse}/sync_plans")
-    table.write(H.apply_sync(stored, plan, int(time.time() * 1000)))
+    table.change(H.changed_assets(stored, plan, int(time.time() * 1000)))
     tables.snapshot(H.rejects(nodes, walked), f"{warehouse}/sync_rejects")
     tables.snapshot(plan.groupBy("action").count(), f"{warehouse}/sync_counts")
     return {"plan": plan, "assets": table.read()}
@@ -232,6 +239,27 @@ def asset_hierarchy_sync_job(spark: SparkSession, root: str, warehouse: str | No
     return asset_hierarchy_sync(spark, root, warehouse or new_warehouse(spark, "asset-sync"))["plan"]
 
 
+# The last synchronisation before the one that asset_hierarchy_delta_job stands for.
+LAST_RUN = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
+
+def asset_hierarchy_delta(spark: SparkSession, root: str, warehouse: str, last_run: datetime = LAST_RUN) -> dict[str, DataFrame]:
+    """Bring an asset table that was in step at ``last_run`` up to date, writing only the assets that changed since."""
+    old = tables.land(desired_forest(spark, root, f"{warehouse}/old", last_run), f"{warehouse}/staging", "old")
+    new = tables.land(desired_forest(spark, root, f"{warehouse}/new"), f"{warehouse}/staging", "new")
+    table = tables.KeyedTable(spark, f"{warehouse}/assets", STORE_SCHEMA)
+    if table.version() == 0:
+        everything = H.reachable(old).withColumn("action", F.lit("insert"))
+        table.write(H.apply_sync(table.read(), everything, int(last_run.timestamp() * 1000)))
+    changes = tables.land(H.forest_changes(old, new), f"{warehouse}/staging", "changes")
+    return {"changes": changes, "assets": table.change(H.changed_assets(table.read(), changes, int(time.time() * 1000)))}
+
+
+def asset_hierarchy_delta_job(spark: SparkSession, root: str, warehouse: str | None = None, last_run: datetime = LAST_RUN) -> DataFrame:
+    """The assets to insert, update or delete since the last run, subtrees that lost or regained their root included."""
+    return asset_hierarchy_delta(spark, root, warehouse or new_warehouse(spark, "asset-delta"), last_run)["changes"]
+
+
 def subtree_work_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Work orders per stored asset, directly and including all descendants."""
     assets = catalog.table(spark, root, "asset_store")

@@ -117,11 +117,11 @@ def _columns(spec: EventSpec, node: Column, run_time_iso: Column | None) -> dict
     }
 
 
-def map_nodes(nodes: DataFrame, specs: list[EventSpec], run_time_ms: int | None = None) -> DataFrame:
+def map_nodes(nodes: DataFrame, specs: list[EventSpec], run_time_ms: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Maps tagged nodes (``kind``, ``position``, ``node`` plus raw row columns) to staged events.
 
-    The result keeps ``table_name, row_key, kind, position, last_updated_time``
-    and an ``error`` column: NULL for valid nodes, else the first failing
+    The result keeps ``table_name, row_key, kind, position, last_updated_time``,
+    the columns of ``keep`` and an ``error`` column: NULL for valid nodes, else the first failing
     mandatory field and why.
     """
     run_time_iso = D.iso_utc_text(F.lit(run_time_ms)) if run_time_ms is not None else None
@@ -137,7 +137,7 @@ def map_nodes(nodes: DataFrame, specs: list[EventSpec], run_time_ms: int | None
                 cond = F.col("kind") == F.lit(kind)
                 expr = F.when(cond, cols[name]) if expr is None else expr.when(cond, cols[name])
         out.append(expr.alias(name))
-    return nodes.select("table_name", "row_key", "kind", "position", "last_updated_time", *out)
+    return nodes.select("table_name", "row_key", "kind", "position", "last_updated_time", *keep, *out)
 
 
 def quarantined(staged: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from millrace.plans import maintenance as MT
 from millrace.session import new_warehouse
 from millrace.sources import raw as R
 
-PURGE_PREFIX = "sap.wo."
+# All four kinds of work-order events begin with it: headers with "sap.wo:", their parts with "sap.wo." and the kind.
+PURGE_PREFIX = "sap.wo"
 UPSERT_CUTOFF = 1767225600000  # 2026-01-01T00:00:00Z
 
 

@@ -1,8 +1,12 @@
 """Forest walks, rejects and synchronisation checked against a plain Python walk."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
+from millrace import tables
 from millrace.operators import hierarchy as H
+from millrace.plans import assets
 
 # Made-up forest: a deep chain, a moved node, an orphan chain, a two-node cycle with a tail, a self-loop.
 EDGES = [("r", None), ("a", "r"), ("b", "a"), ("c", "b"), ("x", "missing"), ("y", "x"), ("z", "y"),
@@ -102,3 +106,33 @@ def test_sync_plan_actions_and_rerun(spark):
     again = {r["action"] for r in H.sync_plan(desired, applied).collect()}
     assert again <= {"unchanged", "rejected"}
     assert applied.filter(F.col("external_id") == "other").count() == 1
+
+
+def test_forest_changes_turn_one_forest_into_the_other(spark):
+    row = lambda key, parent, name="n": (key, parent, name, None, "S", ["b", "a"], {"k": "v"})
+    old = [row("root", None), row("a", "root"), row("a1", "a"), row("a2", "a1"), row("lost", "nowhere"), row("lost1", "lost"), row("c", "d"), row("d", "c")]
+    new = [row("root", None), row("a", "gone"), row("a1", "a"), row("a2", "root"), row("lost", "root", "m"), row("lost1", "lost"), row("c", "root"), row("d", "c")]
+    old, new = (spark.createDataFrame(rows, DESIRED_SCHEMA) for rows in (old, new))
+    found = {r.external_id: (r.action, r.parent_external_id) for r in H.forest_changes(old, new).collect()}
+    assert found == {
+        "a": ("delete", "root"), "a1": ("delete", "a"), "a2": ("update", "root"), "lost": ("insert", "root"),
+        "lost1": ("insert", "lost"), "c": ("insert", "root"), "d": ("insert", "c"),
+    }
+    assert H.forest_changes(new, new).isEmpty()
+
+
+def test_delta_writes_changed_assets_only(spark, small, warehouse):
+    last_run = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    found = assets.asset_hierarchy_delta(spark, small, warehouse, last_run)
+    table = tables.KeyedTable(spark, f"{warehouse}/assets", assets.STORE_SCHEMA)
+    before = {r.external_id: r for r in table.read(before=2).collect()}
+    after = {r.external_id: r for r in found["assets"].collect()}
+    full = {r.external_id: r for r in H.reachable(assets.desired_forest(spark, small)).collect()}
+    assert set(after) == set(full)
+    assert all((after[k].parent_external_id, after[k].name, after[k].metadata) == (v.parent_external_id, v.name, v.metadata) for k, v in full.items())
+    changes = {r.external_id: r.action for r in found["changes"].collect()}
+    assert changes and {k for k in before.keys() | after.keys() if before.get(k) != after.get(k)} == set(changes)
+    written = spark.read.parquet(f"{warehouse}/assets/c00000002").count()
+    assert written == len(changes) < len(full)
+    late = datetime.datetime(2100, 1, 1, tzinfo=datetime.timezone.utc)
+    assert assets.asset_hierarchy_delta_job(spark, small, last_run=late).isEmpty()

@@ -4,7 +4,7 @@ import glob
 
 from millrace import tables
 from millrace.plans import events as E
-from millrace.plans import rawstore
+from millrace.plans import eventstore, rawstore
 from millrace.plans.eventstore import purge_prefix
 from tests.conftest import raw_rows
 
@@ -94,6 +94,14 @@ def test_purge_prefix_is_case_sensitive(spark, warehouse):
     assert sorted(r["external_id"] for r in kept.collect()) == ["SAP.WO.x", "sap.wo:1"] and deleted == 1
 
 
+def test_purge_leaves_no_workorder_event(spark, small, warehouse):
+    everything = eventstore.all_events(spark, small).select("external_id").collect()
+    kept = eventstore.purge_prefix_job(spark, small, warehouse).select("external_id").collect()
+    expected = sorted(r["external_id"] for r in everything if not r["external_id"].startswith("sap.wo"))
+    assert sorted(r["external_id"] for r in kept) == expected and any(x.startswith("sap.notification:") for x in expected)
+    assert spark.read.parquet(f"{warehouse}/purges").first()["deleted"] == len(everything) - len(kept) > 0
+
+
 def test_high_watermark_never_falls(spark):
     from millrace.operators import audit
 
