@@ -165,15 +165,27 @@ def test_common_lines_go_and_documents_of_little_else_are_rejected(spark):
 
 def test_common_lines_go_from_hosts_of_any_size(spark):
     own = lambda host, i: " ".join(f"{host}{i}_{j}" for j in range(60))
-    large = [(i, "large", f"{own('l', i)}\n" + ("a notice" if i < 30 else "a rare line" if i < 50 else "")) for i in range(1000)]
-    small = [(2000 + i, "small", f"{own('s', i)}\na menu\nline {i}") for i in range(10)]
+    notice, rare, menu = "all rights reserved by us", "this one is quite rare", "home news sport weather contact"
+    large = [(i, "large", f"{own('l', i)}\n" + (notice if i < 30 else rare if i < 50 else "")) for i in range(1000)]
+    small = [(2000 + i, "small", f"{own('s', i)}\n{menu}\nline {i}") for i in range(10)]
     kept = quality.keep_good_documents(spark.createDataFrame(large + small, "doc_id int, source string, text string")).collect()
     lines = collections.Counter(line for r in kept for line in r.text.split("\n"))
     assert len(kept) == 1010
-    assert (lines["a notice"], lines["a rare line"], lines["a menu"]) == (1, 20, 1)
+    assert (lines[notice], lines[rare], lines[menu]) == (1, 20, 1)
     assert all(lines[f"line {i}"] == 1 for i in range(10))
 
 
+def test_programs_keep_their_lines_and_menus_go(spark):
+    """Made-up programs that share short lines, and pages with a menu of one word a line."""
+    program = lambda i: f"import os\nimport module{i}\n\ntry:\n" + "\n".join(f"    value{j} = call{i}_{j}({j})" for j in range(40))
+    menu = ["Home", "News", "", "Sport", "Weather", "Contact"]
+    page = lambda i: "\n".join([*menu, " ".join(f"word{i}_{j}" for j in range(60)), "Home"])
+    rows = [(i, "code", program(i)) for i in range(60)] + [(100 + i, "pages", page(i)) for i in range(60)]
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(spark.createDataFrame(rows, "doc_id int, source string, text string")).collect()}
+    assert len(kept) == 120 and all(kept[i] == program(i) for i in range(60))
+    assert sum("News" in kept[100 + i] for i in range(60)) == 1 and all(kept[100 + i].endswith("\nHome") for i in range(60))
+
+
 def test_licences_are_found_where_they_stand(docs, none):
     found = {r.doc_id: r.licenses for r in licenses.scan_licenses(docs).collect()}
     assert [(p.word, p.label) for p in found[8].phrases] == [(1, "mit"), (5, "cc-by-nc"), (8, "apache-2")]
