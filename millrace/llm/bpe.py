@@ -6,11 +6,12 @@ Text is brought to composed form and lower case and cut into words; each
 distinct word is encoded once per worker and the ids of a text are the ids of
 its words in order.
 
-New words go into a trie, kept as a table of prefixes.  Every node holds the
+New words go into a trie.  Every node holds the
 last token of its prefix's encoding: a token can end a prefix only if
 byte-pair merging leaves the pair (last token before it, token) as it is, and
 exactly one token does.  A word is followed down from the deepest node known,
-so what words share at their start is encoded once.
+so what words share at their start is encoded once.  A word takes memory in
+proportion to its length, however long it is.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from millrace.llm.prefix_tree import PrefixTree
+
 NEVER = 1 << 40
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -38,6 +41,8 @@ WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 
 # Pieces of text, and nodes of the trie, that a worker keeps; whichever is full starts afresh.
 MAX_PIECES, MAX_NODES = 400_000, 300_000
+# Longer pieces aren't kept once their text is coded.
+LONGEST_KEPT = 1000
 # Texts that are coded together; what they decode to takes several times their own room.
 TEXTS_AT_ONCE = 400
 
@@ -76,8 +81,8 @@ class WordEncoder:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.packed = {self.tokens[i]: np.uint32(i).tobytes() for i in range(len(self.tokens)) if self.tokens[i]}
         self.pairs: dict[tuple[str, str], bool] = {}
-        # The last token of every prefix met; the empty prefix is the root.
-        self.trie: dict[str, str] = {"": ""}
+        # The last token of every prefix met.
+        self.trie = PrefixTree("")
         # Ids of pieces of text without white space.  A special token stands among them as its id, not its spelling.
         self.known: dict[str | int, bytes] = {}
 
@@ -118,16 +123,15 @@ class WordEncoder:
         self.pairs[before, token] = fits
         return fits
 
-    def last_token(self, spelled: str, ending: str = "") -> str:
-        """The last token of ``spelled`` + ``ending``, from the last tokens of all shorter prefixes."""
-        for start in range(max(0, len(spelled) - self.longest), len(spelled)):
-            token = spelled[start:] + ending
+    def last_token(self, word: str, end: int, before: list[str], ending: str = "") -> str:
+        """The last token of ``word[:end]`` + ``ending``; ``before`` has the last tokens of all shorter prefixes."""
+        for start in range(max(0, end - self.longest), end):
+            token = word[start:end] + ending
             if token in self.packed:
-                before = self.trie[spelled[:start]]
-                fits = self.pairs.get((before, token))
-                if self.follows(before, token) if fits is None else fits:
+                fits = self.pairs.get((before[start], token))
+                if self.follows(before[start], token) if fits is None else fits:
                     return token
-        raise ValueError(f"no token of the vocabulary ends {spelled!r}")
+        raise ValueError(f"no token of the vocabulary ends {word[max(0, end - self.longest) : end]!r}")
 
     def encode_word(self, word: str) -> bytes:
         """The packed ids of a word given in byte symbols.
@@ -135,18 +139,16 @@ class WordEncoder:
         The word enters the trie below its longest prefix that is there
         already; only the nodes from there on are worked out.
         """
-        known = len(word) - 1
-        while word[:known] not in self.trie:
-            known -= 1
-        for end in range(known + 1, len(word)):
-            self.trie[word[:end]] = self.last_token(word[:end])
-        token = self.last_token(word, self.suffix)
-        packed, end = self.packed[token], len(word) - len(token) + len(self.suffix)
+        ends, node = self.trie.follow(word[:-1])
+        for end in range(len(ends), len(word)):
+            ends.append(self.last_token(word, end, ends))
+            node = self.trie.add(node, end, word[end - 1], ends[end])
+        token = self.last_token(word, len(word), ends, self.suffix)
+        packed, end = [self.packed[token]], len(word) - len(token) + len(self.suffix)
         while end:
-            token = self.trie[word[:end]]
-            packed = self.packed[token] + packed
-            end -= len(token)
-        return packed
+            packed.append(self.packed[ends[end]])
+            end -= len(ends[end])
+        return b"".join(reversed(packed))
 
     def learn(self, piece: str | int) -> bytes:
         """The packed ids of a piece, which are kept; a word of a piece is a piece too."""
@@ -172,11 +174,16 @@ class WordEncoder:
             cut.append([piece for i, part in enumerate(parts) for piece in ([self.special[part]] if i % 2 else self.pieces(part))])
         if len(self.known) > MAX_PIECES:
             self.known = {}
-        for piece in set().union(*cut).difference(self.known):
+        new = set().union(*cut).difference(self.known)
+        for piece in new:
             if len(self.trie) > MAX_NODES:
-                self.trie = {"": ""}
+                self.trie = PrefixTree("")
             self.learn(piece)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        packed = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        for piece in new:
+            if isinstance(piece, str) and len(piece) > LONGEST_KEPT:
+                del self.known[piece]
+        return packed
 
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, joined by spaces: the vocabulary names no decoder of its own."""

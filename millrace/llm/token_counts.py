@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
+from millrace.llm.prefix_tree import PrefixTree
+
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 # Words, and nodes of the trie, that a worker keeps; whichever is full starts afresh.
@@ -32,33 +34,34 @@ class PieceCounter:
         self.longest = max(map(len, scores), default=1)
         # A character without a piece is spelled in bytes, each less likely than any piece.
         self.byte_score = min(scores.values(), default=0.0) - 10
-        self.trie: dict[str, tuple[float, int]] = {"": (0.0, 0)}
+        self.trie = PrefixTree((0.0, 0))
         self.counts: dict[str, int] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"trie": {"": (0.0, 0)}, "counts": {}}
+        return self.__dict__ | {"trie": PrefixTree((0.0, 0)), "counts": {}}
+
+    def best(self, word: str, end: int, before: list[tuple[float, int]]) -> tuple[float, int]:
+        """Highest score of ``word[:end]`` and the number of pieces that reach it, fewer pieces first among equals.
 
-    def best(self, prefix: str) -> tuple[float, int]:
-        """Highest score of a prefix and the number of pieces that reach it, fewer pieces first among equals."""
-        end = len(prefix)
-        size = len(prefix[-1].encode("utf-8", "replace"))
-        score, count = self.trie[prefix[:-1]]
+        ``before`` has both for all shorter prefixes.
+        """
+        size = len(word[end - 1].encode("utf-8", "replace"))
+        score, count = before[end - 1]
         top = (score + size * self.byte_score, -count - size)
         for start in range(max(0, end - self.longest), end):
-            own = self.scores.get(prefix[start:])
+            own = self.scores.get(word[start:end])
             if own is not None:
-                score, count = self.trie[prefix[:start]]
+                score, count = before[start]
                 top = max(top, (score + own, -count - 1))
         return top[0], -top[1]
 
     def count_word(self, word: str) -> int:
         spelled = WORD_START + word
-        known = len(spelled)
-        while spelled[:known] not in self.trie:
-            known -= 1
-        for end in range(known + 1, len(spelled) + 1):
-            self.trie[spelled[:end]] = self.best(spelled[:end])
-        return self.trie[spelled][1]
+        scored, node = self.trie.follow(spelled)
+        for end in range(len(scored), len(spelled) + 1):
+            scored.append(self.best(spelled, end, scored))
+            node = self.trie.add(node, end, spelled[end - 1], scored[end])
+        return scored[-1][1]
 
     def count(self, text: str) -> tuple[int, int]:
         """Number of words and of pieces."""
@@ -67,7 +70,7 @@ class PieceCounter:
         words = text.split()
         for word in set(words).difference(self.counts):
             if len(self.trie) > MAX_NODES:
-                self.trie = {"": (0.0, 0)}
+                self.trie = PrefixTree((0.0, 0))
             self.counts[word] = self.count_word(word)
         return len(words), sum(map(self.counts.__getitem__, words))
 

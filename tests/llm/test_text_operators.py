@@ -3,6 +3,7 @@
 import collections
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -54,6 +55,22 @@ def test_bpe_matches_the_tokenizers_library(docs, none):
     assert bpe.encode_decode(none, bpe.load_vocabulary()).count() == 0
 
 
+def test_very_long_words_take_little_memory():
+    """Made-up words, the shorter ones against the library."""
+    encoder = bpe.WordEncoder(bpe.load_vocabulary())
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), 4000)
+    for text in ["".join(letters), "漢字" * 2000]:
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+    counter = token_counts.PieceCounter({"a": -1.0, "aa": -1.5, "▁a": -1.0})
+    word = "".join(letters) * 25
+    tracemalloc.start()
+    ids = encoder.encode([word])[0]
+    assert counter.count("a" * 100_001) == (1, 50_001)
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000 and len(ids) > 100_000
+    tracemalloc.stop()
+
+
 def test_token_counts_match_a_search_over_all_cuts(docs):
     scores = {"▁a": -1.0, "▁": -2.0, "a": -2.0, "b": -2.5, "ab": -2.0, "abb": -6.0, "▁ab": -3.5}
     counter = token_counts.PieceCounter(scores)
