@@ -15,10 +15,18 @@ from millrace.llm.words import Scratch
 
 # The least share of a document that its main language must have.
 MIN_SHARE = 0.5
+# Rows that Spark and its Python workers exchange at once.  Texts are long, and both sides hold such a batch more than once.
+ROWS_AT_ONCE = 1000
+
+
+def _exchange_few_rows(spark: SparkSession) -> None:
+    """Bounds the memory of Python stages; the session keeps the setting, since stages run only when they are written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules, and from the others the lines that a host repeats everywhere."""
+    _exchange_few_rows(spark)
     kept = quality.keep_good_documents(docs)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
@@ -28,6 +36,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     If no document names its language there is nothing to learn from, and all documents with letters stay as they are.
     """
+    _exchange_few_rows(spark)
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -38,17 +47,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
+    _exchange_few_rows(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def without_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
+    _exchange_few_rows(spark)
     found = decontamination.find_test_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return found.where(F.size("test_passages.hit_words") == 0).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds the token ids of each text and the text they decode to."""
+    _exchange_few_rows(spark)
     return bpe.encode_decode(docs, bpe.load_vocabulary())
 
 
