@@ -40,8 +40,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    mixed = language_id.identify_languages(docs, model)
-    main = F.get("languages", F.lit(0))
+    mixed = language_id.identify_languages(docs, model, out="__languages")
+    main = F.get("__languages", F.lit(0))
     return mixed.where(main["share"] >= MIN_SHARE).withColumn("lang", F.coalesce("lang", main["language"])).select(docs.columns)
 
 
@@ -54,8 +54,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def without_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
     _exchange_few_rows(spark)
-    found = decontamination.find_test_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("test_passages.hit_words") == 0).select(docs.columns)
+    # The search gives its finds in a column that the documents may have too.
+    own = docs.withColumnsRenamed({"test_passages": "__own_passages"})
+    found = decontamination.find_test_passages(own, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(F.size("test_passages.hit_words") == 0).select(own.columns).withColumnsRenamed({"__own_passages": "test_passages"})
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

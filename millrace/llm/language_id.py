@@ -119,12 +119,12 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Language
     return LanguageModel(languages, table)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``languages``: an array of ``(language, share)``, largest share first.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", out: str = "languages") -> DataFrame:
+    """``docs`` with a column ``out``: an array of ``(language, share)``, largest share first.
 
     The array is empty if the text is null or has no letter, or if the model
     knows no language.  Languages with equal shares stand in alphabetical
-    order.  A column of ``docs`` named ``languages`` is replaced.
+    order.  A column of ``docs`` that has the name already is replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -133,7 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         found = [[{"language": k, "share": v} for k, v in known.value.proportions(t).items()] for t in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.struct([("language", pa.string()), ("share", pa.float64())])))
 
-    return docs.withColumn("languages", mixture(F.col(text)))
+    return docs.withColumn(out, mixture(F.col(text)))
 
 
 def held_out(key: str) -> F.Column:
