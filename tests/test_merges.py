@@ -6,6 +6,7 @@ from millrace import tables
 from millrace.plans import events as E
 from millrace.plans import eventstore, rawstore
 from millrace.plans.eventstore import purge_prefix
+from tests import bruteforce as B
 from tests.conftest import raw_rows
 
 
@@ -94,6 +95,20 @@ def test_purge_prefix_is_case_sensitive(spark, warehouse):
     assert sorted(r["external_id"] for r in kept.collect()) == ["SAP.WO.x", "sap.wo:1"] and deleted == 1
 
 
+def test_union_holds_every_event_of_all_kinds(spark, small):
+    load = lambda name: B.load(f"{small}/{name}.parquet")
+    assets = load("asset_store")
+    logbook = B.logbook_events(load("raw_logbook"), assets)
+    expected = logbook | B.notification_events(load("raw_notifications"), assets)
+    expected |= B.workorder_events(load("raw_workorders"), assets, "2026-11-01T00:00:00Z")
+    found = {r.external_id: r for r in eventstore.union_entities_job(spark, small).collect()}
+    assert set(found) == set(expected)
+    for key, event in expected.items():
+        row = found[key].asDict()
+        assert {name: row[name] for name in event if name in row} == {name: value for name, value in event.items() if name in row}, key
+        assert (row["data_set_id"] is not None) == (key in logbook)
+
+
 def test_purge_leaves_no_workorder_event(spark, small, warehouse):
     everything = eventstore.all_events(spark, small).select("external_id").collect()
     kept = eventstore.purge_prefix_job(spark, small, warehouse).select("external_id").collect()
