@@ -11,10 +11,11 @@ A bucket is never expanded into all its pairs.  First each member is compared
 with the smallest class of the bucket only, and what is linked forms
 components.  Then the members outside a bucket's largest component are compared
 with one member of it, another one in every bucket, which gathers the rest of
-large groups.  Whoever is still outside is compared with all members of other
-components, except where bitmaps of the full sets prove that too few shingles
-are common.  Two members in different components can't both belong to the
-largest, so no pair that could still join two components is left out.
+large groups.  Whoever is still outside is joined with other components on rare
+shingles: two sets that are similar enough share one of their few rarest.  So
+texts of one template that stay below the threshold don't meet in pairs.  Two
+members in different components can't both belong to the largest, so no pair
+that could still join two components is left out.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
@@ -37,8 +38,8 @@ SAMPLES = 512
 # 40 bands of 5 samples miss a pair at the threshold once in 50,000 cases.
 BANDS, BAND_ROWS = 40, 5
 SKETCH_BITS = 1024
-# 64-bit words of the bitmaps that rule out links.
-BITMAP_WORDS = 16
+# Sets are joined by levels of size, each so many times as large as the one below.
+LEVEL = 1.05
 # Times that members outside the largest component of a bucket are compared with one member of it.
 PROBES = 1
 # Standard deviations by which a sketch may miss the threshold before its pair is dismissed.
@@ -114,14 +115,8 @@ def _shingles(texts: pa.Array) -> pa.Array:
 
 
 @arrow_udf(ArrayType(LongType()))
-def _bitmap(packed: pa.Array) -> pa.Array:
-    """The places that the shingles of a set take on ``64 * BITMAP_WORDS`` bits."""
-    maps = []
-    for shingles in packed.to_pylist():
-        taken = np.zeros(64 * BITMAP_WORDS, np.uint8)
-        taken[np.frombuffer(shingles, np.uint64) % np.uint64(64 * BITMAP_WORDS)] = 1
-        maps.append(np.packbits(taken).view(np.int64))
-    return pa.array(maps, pa.list_(pa.int64()))
+def _unpacked(packed: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(shingles, np.int64) for shingles in packed.to_pylist()], pa.list_(pa.int64()))
 
 
 @arrow_udf(IntegerType())
@@ -169,6 +164,47 @@ def _pairs(met: DataFrame) -> DataFrame:
     return met.select(ordered("class", "c").alias("a"), ordered("c", "class").alias("b"), ordered("n", "m").alias("n_a"), ordered("m", "n").alias("n_b"))
 
 
+def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``sets(class, n, component, outside, shingles)`` in different components that may be similar enough.
+
+    One set of each pair is ``outside``.  Shingles are ordered by how many sets
+    hold them, rarest first.  If two sets need ``c`` common shingles, the first
+    of these is among the first ``n - c + 1`` of either set (prefix filter), and
+    behind it both have enough shingles left (positional filter).  As ``c``
+    follows from both sizes, a set has a prefix for each level of size (length
+    filter).
+    """
+    percent = round(100 * similarity)
+    needed = lambda n, m: F.ceil((n + m) * percent / (100 + percent))
+    shingles = sets.select("class", "n", "component", "outside", F.explode(_unpacked("shingles")).alias("shingle"))
+    # Shingles of one component only can't be common to a pair, so they take the first places and go.
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("one"), F.max("component").alias("other"), F.max("outside").alias("any_outside")
+    )
+    shared = shingles.join(holders.where("one < other and any_outside").select("shingle", "holders"), "shingle")
+    own = Window.partitionBy("class")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle"))
+    level = F.floor(F.log("n") / math.log(LEVEL)).cast("int")
+    levels_apart = math.ceil(math.log(1 / similarity) / math.log(LEVEL)) + 1
+    placed = shared.select("class", "n", "component", "outside", "shingle", place.alias("place"), level.alias("level"))
+    # The longest prefix that any size of the other set asks for.
+    placed = placed.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    placed = placed.withColumn("apart", F.explode(F.sequence(F.lit(0), F.lit(levels_apart))))
+    n, least_of = F.col("n"), lambda level: F.floor(F.pow(F.lit(LEVEL), level)) - 1
+    larger = placed.withColumn("low", F.col("level") - F.col("apart"))
+    larger = larger.where(F.col("place") <= n - needed(n, F.greatest(F.ceil(n * percent / 100), least_of(F.col("low")))) + 1)
+    smaller = placed.withColumns({"low": F.col("level"), "level": F.col("level") + F.col("apart")})
+    smaller = smaller.where(F.col("place") <= n - needed(n, F.greatest(n - 1, least_of(F.col("level")))) + 1)
+    smaller = smaller.select("shingle", "level", "low", *[F.col(x).alias(y) for x, y in zip(("class", "n", "component", "place", "outside"), "cmkqo")])
+
+    left = 1 + F.least(F.col("n") - F.col("place"), F.col("m") - F.col("q"))
+    fits = (F.col("component") != F.col("k")) & (left >= needed(F.col("n"), F.col("m")))
+    on = ["shingle", "level", "low"]
+    met = larger.where("outside").join(smaller, on).where(fits)
+    met = met.unionByName(larger.where("not outside").join(smaller.where("o"), on).where(fits))
+    return _pairs(met).distinct()
+
+
 def _joined(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Components once more links are known."""
     if links.isEmpty():
@@ -218,15 +254,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         components = _joined(components, _linked(_pairs(met).where(sizes).distinct(), sets, similarity, scratch), scratch)
 
     split = scratch.keep(_split_buckets(bucketed, components), "split_buckets")
-    split = split.join(sets.select("class", _bitmap("shingles").alias("bits")), "class")
-    outside = split.where("component <> largest").select("band", "value", *[F.col(x).alias(y) for x, y in zip(("class", "component", "n", "bits"), "ckms")])
-    # Every bit that only one set has stands for a shingle at least that the other lacks.
-    missed = lambda one, other: sum((F.bit_count(one[i].bitwiseAND(F.bitwise_not(other[i]))) for i in range(BITMAP_WORDS)), F.lit(0))
-    bits, their_bits = F.col("bits"), F.col("s")
-    most = F.least(F.col("n") - missed(bits, their_bits), F.col("m") - missed(their_bits, bits))
-    possible = 100 * most >= round(100 * similarity) * (F.col("n") + F.col("m") - most)
-    met = outside.join(split.where("class <> first"), ["band", "value"]).where("k <> component and c <> first").where(possible)
-    components = _joined(components, _linked(_pairs(met).distinct(), sets, similarity, scratch), scratch)
+    placed = split.groupBy("class").agg(F.max("n").alias("n"), F.max("component").alias("component"), F.max(F.expr("component <> largest")).alias("outside"))
+    met = _rare_pairs(placed.join(sets.select("class", "shingles"), "class"), similarity)
+    components = _joined(components, _linked(met.where(sizes), sets, similarity, scratch), scratch)
     found = components.select(F.col("node").alias("class"), "component")
 
     placed = members.join(own_class, "set_key", "left").join(found, "class", "left")

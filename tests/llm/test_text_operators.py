@@ -7,6 +7,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm import bpe, decontamination, language_id, licenses, near_duplicates, quality, token_counts
@@ -153,6 +154,33 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted({*expected.values()})
 
 
+def test_texts_of_one_template_rarely_meet(spark):
+    """600 made-up texts of one template, each pair just below the threshold, and two copies that are above it."""
+    template = [f"t{i}" for i in range(170)]
+    texts = [" ".join(template[:80] + [f"own{i}_{j}" for j in range(31)] + template[80:]) for i in range(600)]
+    docs = spark.createDataFrame([*enumerate(texts + [texts[5] + " end", "start " + texts[5]])], "doc_id bigint, text string")
+    found = near_duplicates.near_duplicate_classes(docs).where("doc_id <> component_id").collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(600, 5), (601, 5)}
+    sets = docs.select(F.col("doc_id").alias("class"), near_duplicates._shingles(F.col("text").cast("binary")).alias("shingles"))
+    sets = sets.withColumns({"n": F.length("shingles") / 8, "component": F.col("class"), "outside": F.lit(True)})
+    pairs = near_duplicates._rare_pairs(sets.withColumn("n", F.col("n").cast("long")), near_duplicates.SIMILARITY)
+    assert {(5, 600), (5, 601), (600, 601)} <= {(r.a, r.b) for r in pairs.collect()} and pairs.count() < 2000
+
+
+def test_rare_pairs_lose_no_similar_pair(spark):
+    """Random made-up sets of many sizes against a comparison of all pairs."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(1, 1 << 62, 400)
+    sets = [np.unique(np.append(rng.choice(base[:size], int(size * share), replace=False), rng.integers(1, 1 << 62, extra)))
+            for size, share, extra in zip(rng.integers(1, 400, 250), rng.uniform(0.8, 1, 250), rng.integers(0, 20, 250)) if int(size * share) + extra]
+    rows = [(i, len(s), i, bool(i % 3), s.tobytes()) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "class int, n long, component int, outside boolean, shingles binary")
+    found = {(r.a, r.b) for r in near_duplicates._rare_pairs(frame, 0.75).collect()}
+    common = lambda a, b: len(np.intersect1d(sets[a], sets[b]))
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if (a % 3 or b % 3) and 175 * common(a, b) >= 75 * (len(sets[a]) + len(sets[b]))}
+    assert len(similar) > 100 and similar <= found
+
+
 def test_texts_that_share_a_key_are_documents_of_their_own(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(60))
     rows = [(1, text("a")), (1, text("b")), (1, text("b")), (2, text("b") + " more"), (2, text("c")), (3, text("a")), (4, None), (None, text("a"))]
