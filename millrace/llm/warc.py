@@ -25,27 +25,36 @@ _BATCH_BYTES = 8_000_000
 
 
 def mark_revisits(records: DataFrame, order: str = "record_id", min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
-    """``records(record_id, target_uri, payload, ...)`` with ``payload_digest``, ``record_type`` and ``refers_to``.
+    """``records(record_id, target_uri, payload, ...)`` with ``payload_digest``, ``payload_bytes``, ``record_type`` and ``refers_to``.
 
     Of the records with equal payloads of at least ``min_bytes`` bytes, the one
     that is first by ``order`` is a response and the others revisit it.  Rows
     that share that first place are all responses.  A row without a place comes
-    after all others.  A null payload is empty.
+    after all others.  A null payload is empty; revisits keep none.
+
+    Only heads (ids, digests and sizes) are brought together by digest, so a
+    payload that a large share of all records have stays spread.  Payloads move
+    by record at most, and not at all while the revisits are few enough for
+    Spark to broadcast.
     """
     sized = records.withColumn("payload", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")))
-    sized = sized.withColumn("payload_digest", F.sha2("payload", 256))
-    heads = sized.where(F.length("payload") >= min_bytes).groupBy("payload_digest")
-    first = heads.agg(F.min(F.when(F.col(order).isNotNull(), F.struct(F.col(order).alias("place"), "record_id"))).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    joined = sized.join(first.drop("copies"), "payload_digest", "left")
-    repeated = F.col("first").isNotNull() & ~F.col(order).eqNullSafe(F.col("first.place"))
-    marked = joined.withColumn("record_type", F.when(repeated, "revisit").otherwise("response"))
-    return marked.withColumn("refers_to", F.when(repeated, F.col("first.record_id"))).drop("first")
+    sized = sized.withColumns({"payload_digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("long")})
+    # What tells records apart; those alike in all of it share their fate.
+    sized = sized.withColumn("__head", F.struct(F.col("record_id"), F.col(order).alias("place"), F.col("payload_digest").alias("digest")))
+    heads = sized.where(F.col("payload_bytes") >= min_bytes).select("__head", F.col("__head.digest").alias("digest"))
+    first = F.min(F.when(F.col("__head.place").isNotNull(), F.struct("__head.place", "__head.record_id")))
+    originals = heads.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies")).where("copies > 1 and first is not null")
+    revisits = heads.join(originals, "digest").where(~F.col("__head.place").eqNullSafe(F.col("first.place")))
+    revisits = revisits.select("__head", F.col("first.record_id").alias("refers_to"), F.lit("revisit").alias("record_type")).distinct()
+    marked = sized.drop("refers_to", "record_type").join(revisits, "__head", "left").drop("__head")
+    revisit = F.col("record_type").isNotNull()
+    return marked.withColumns({"payload": F.when(~revisit, F.col("payload")), "record_type": F.coalesce("record_type", F.lit("response"))})
 
 
 def write_archives(records: DataFrame, path: str) -> None:
     """Write marked records, with new headers, as ``*.gz`` archives below the new folder ``path``."""
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), F.regexp_replace(value, "[\r\n]+", " "), F.lit("\r\n")), F.lit(""))
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.length("payload").cast("string"), F.lit("\r\n\r\n"))
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"))
     revisit = F.col("record_type") == "revisit"
     block = F.when(revisit, http.cast("binary")).otherwise(F.concat(http.cast("binary"), F.col("payload")))
     head = F.concat(
