@@ -20,8 +20,8 @@ from pyspark.sql.functions import arrow_udf
 from millrace.llm.words import alphanumeric_words, blocks_of
 
 WINDOW_WORDS = 10
-# Bytes of item texts that are searched for at once, in one broadcast table.
-BLOCK_BYTES = 16_000_000
+# Bytes of item texts that are searched for at once, in one broadcast table; the table takes some 70 times as much.
+BLOCK_BYTES = 1_000_000
 
 
 class WindowTable:
@@ -32,15 +32,18 @@ class WindowTable:
         self.block = min(2, length)
         self.skip = length - self.block + 1
         self.shifts: dict[tuple, int] = {}
-        self.buckets: dict[tuple, dict[tuple, set]] = defaultdict(dict)
+        self.buckets: dict[tuple, dict[tuple, tuple]] = defaultdict(dict)
 
-    def add(self, window: tuple, item: str | None) -> None:
+    def add(self, window: tuple, items: tuple) -> None:
         for end in range(self.block, self.length + 1):
             block = window[end - self.block : end]
             self.shifts[block] = min(self.shifts.get(block, self.skip), self.length - end)
-        self.buckets[window[-self.block :] + window[: self.block]].setdefault(window, set()).add(item)
+        bucket = self.buckets[window[-self.block :] + window[: self.block]]
+        known = bucket.setdefault(window, items)
+        if known[-1] != items[0]:
+            bucket[window] = known + items
 
-    def search(self, words: list[bytes]) -> Iterator[tuple[int, set]]:
+    def search(self, words: list[bytes]) -> Iterator[tuple[int, tuple]]:
         """Start and items of every occurrence of a window."""
         length, block, skip, shifts = self.length, self.block, self.skip, self.shifts
         end = length
@@ -62,11 +65,13 @@ class WindowSearch:
 
     def __init__(self, items: Iterable[tuple[str | None, bytes]], width: int = WINDOW_WORDS):
         self.tables: dict[int, WindowTable] = {}
+        once: dict[bytes, bytes] = {}
         for item, text in items:
-            words = tuple(alphanumeric_words(text))
+            words = tuple(once.setdefault(word, word) for word in alphanumeric_words(text))
+            source = (item,)
             length = min(width, len(words))
             for start in range(len(words) - length + 1 if length else 0):
-                self.tables.setdefault(length, WindowTable(length)).add(words[start : start + length], item)
+                self.tables.setdefault(length, WindowTable(length)).add(words[start : start + length], source)
 
     def find(self, text: bytes) -> tuple[int, list[int], list[str]]:
         """Number of words, places of the words within any occurrence, and the items found."""
@@ -76,7 +81,7 @@ class WindowSearch:
         for table in self.tables.values():
             for start, found in table.search(words):
                 hit.update(range(start, start + table.length))
-                items |= found
+                items.update(found)
         return len(words), sorted(hit), sorted(items - {None})
 
 
