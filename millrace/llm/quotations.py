@@ -5,8 +5,9 @@ line.  Neighbouring lines of one level are joined and cut into sentences, so a
 quotation may be a part of a message or be wrapped anew.  Every quoted sentence
 is normalised, hashed and joined to the first message of the same conversation
 that wrote it; the message that most of the directly quoted text comes from is
-the one answered.  What remains is each message's own
-text, in an order in which answers follow what they answer.
+the one answered.  Quoted lines go where their text was found; quotations of
+anything else stay, since they are nowhere else.  What remains is each message's
+own text, in an order in which answers follow what they answer.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _CUTS = [_ENDS, rf"{_ENDS}|\n(?=\p{{Lu}})", rf"{_ENDS}|\n"]
 
 
 def _lines(text: str) -> F.Column:
-    """Lines as ``(level, content)``: the number of quote marks and what follows them."""
+    """Lines as ``(level, content, line)``: the number of quote marks, what follows them, and both."""
     lines = F.split(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "\r\n?", "\n"), "\n")
     marks = lambda line: F.when(line.startswith(">"), F.regexp_extract(line, "^[> ]+", 0)).otherwise("")
     return F.transform(
@@ -33,25 +34,25 @@ def _lines(text: str) -> F.Column:
         lambda line: F.struct(
             F.length(F.regexp_replace(marks(line), " ", "")).alias("level"),
             line.substr(F.length(marks(line)) + 1, F.length(line)).alias("content"),
+            line.alias("line"),
         ),
     )
 
 
 def _sentences(messages: DataFrame, text: str) -> DataFrame:
-    """One row per sentence, as ``level`` and ``content``, with the other columns of ``messages``."""
+    """One row per sentence, as ``level``, ``content`` and ``first`` and ``last`` line (from 1) of the run of lines it is in."""
     others = [c for c in messages.columns if c != text]
-    # \0 begins a run of lines of one level, \1 ends the number of the level.
+    # \0 begins a run of lines of one level, \1 ends its level and the number of its first line.
     lines = messages.withColumn(text, F.translate(text, "\0\1", "  ")).select(*others, _lines(text).alias("lines"))
-    begin = lambda line: F.concat(F.lit("\0"), line["level"].cast("string"), F.lit("\1"))
-    joined = F.zip_with(
-        "lines",
-        F.concat(F.array(F.lit(-1)), F.col("lines.level")),
-        lambda line, before: F.concat(F.when(line["level"] == before, "\n").otherwise(begin(line)), line["content"]),
-    )
+    begin = lambda line, i: F.concat(F.lit("\0"), line["level"].cast("string"), F.lit("\1"), (i + 1).cast("string"), F.lit("\1"))
+    same = lambda line, i: line["level"].eqNullSafe(F.get(F.col("lines"), i - 1)["level"])
+    joined = F.transform("lines", lambda line, i: F.concat(F.when(same(line, i), "\n").otherwise(begin(line, i)), line["content"]))
     runs = lines.select(*others, F.explode(F.split(F.array_join(joined, ""), "\0")).alias("run")).where("run <> ''")
-    runs = runs.select(*others, F.split_part("run", F.lit("\1"), F.lit(1)).try_cast("int").alias("level"), F.split_part("run", F.lit("\1"), F.lit(2)).alias("run"))
+    part = lambda n: F.split_part("run", F.lit("\1"), F.lit(n))
+    runs = runs.select(*others, part(1).try_cast("int").alias("level"), part(2).try_cast("int").alias("first"), part(3).alias("run"))
+    runs = runs.withColumn("last", F.col("first") + F.length("run") - F.length(F.translate("run", "\n", "")))
     cut = F.array_distinct(F.flatten(F.array(*[F.split("run", ends) for ends in _CUTS])))
-    return runs.select(*others, "level", F.explode(cut).alias("content"))
+    return runs.select(*others, "level", "first", "last", F.explode(cut).alias("content"))
 
 
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", order: str = "turn", text: str = "text") -> DataFrame:
@@ -59,23 +60,26 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", order: s
 
     ``reply_to`` is the ``order`` value of the message answered, ``thread`` that
     of the message the exchange began with and ``depth`` the number of answers
-    in between.  A quotation is known by any whole sentence or line in it.  A
+    in between.  A quotation is known by any whole sentence or line in it and
+    then removed; one that no earlier message of the conversation wrote stays.  A
     message that quotes nothing known begins a thread of its
     own, and so does one whose conversation or order is null.  Rows that share
     conversation and order count as one message for links, and all stay.
     Columns of ``messages`` that have the new names are replaced.
     """
     scratch = Scratch(messages.sparkSession, "quotations")
-    key = [F.col(conversation).alias("conv"), F.col(order).alias("at")]
+    # Messages may share their place, but lines are only removed from the text they were found in.
+    key = [F.col(conversation).alias("conv"), F.col(order).alias("at"), F.xxhash64(text).alias("version")]
     sentences = _sentences(messages.select(*key, F.col(text).alias("text")).where("conv is not null and at is not null"), "text")
     normal = F.lower(F.trim(F.regexp_replace("content", r"\s+", " ")))
     sentences = sentences.withColumn("content", normal).where("content <> ''")
-    sentences = scratch.keep(sentences.select("conv", "at", "level", F.xxhash64("content").alias("hash"), F.length("content").alias("size")), "sentences")
+    sentences = scratch.keep(sentences.select("conv", "at", "version", "first", "last", "level", F.xxhash64("content").alias("hash"), F.length("content").alias("size")), "sentences")
 
     written = sentences.where("level = 0").groupBy("conv", "hash").agg(F.min("at").alias("source"))
     quoted = sentences.where("level > 0").distinct()
-    found = quoted.join(written, ["conv", "hash"]).where("source < at")
-    sources = found.groupBy("conv", "at", "level", "source").agg(F.sum("size").alias("size"))
+    found = scratch.keep(quoted.join(written, ["conv", "hash"]).where("source < at"), "found")
+    known = found.groupBy("conv", "at").agg(F.collect_set(F.struct("version", "first", "last")).alias("known"))
+    sources = found.select("conv", "at", "level", "source", "hash", "size").distinct().groupBy("conv", "at", "level", "source").agg(F.sum("size").alias("size"))
     # The outermost quotation is of the message answered, deeper ones are of what that one quoted.
     parents = sources.groupBy("conv", "at").agg(F.max_by("source", F.struct(-F.col("level"), "size", "source")).alias("reply_to"))
     parents = scratch.keep(parents, "parents")
@@ -89,9 +93,14 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", order: s
         paths = looked.drop("moved")
         if looked.where("moved").isEmpty():
             break
-    links = parents.join(paths, ["conv", "at"]).select(F.col("conv").alias("__conv"), F.col("at").alias("__at"), F.struct("reply_to", "thread", "depth").alias("__link"))
-
-    own = F.transform(F.filter(_lines(text), lambda line: line["level"] == 0), lambda line: line["content"])
+    links = parents.join(paths, ["conv", "at"]).join(known, ["conv", "at"]).select(F.col("conv").alias("__conv"), F.col("at").alias("__at"), F.struct("reply_to", "thread", "depth", "known").alias("__link"))
+
+    of_text = F.filter("__link.known", lambda run: run["version"] == F.xxhash64(text))
+    gone = F.flatten(F.transform(of_text, lambda run: F.sequence(run["first"], run["last"])))
+    gone = F.coalesce(gone, F.array().cast("array<int>"))
+    # Bound once, so that lines aren't cut anew for each of them.
+    kept = lambda lines: F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), gone), lambda i: F.get(lines, i - 1)["line"])
+    own = F.transform(F.array(_lines(text)), kept)[0]
     joined = messages.join(links, (F.col(conversation) == F.col("__conv")) & (F.col(order) == F.col("__at")), "left")
     threaded = joined.withColumns(
         {

@@ -25,7 +25,7 @@ def test_archives_survive_a_round_trip(spark, warehouse):
 def test_lists_hold_as_of_the_day_of_the_fetch(spark):
     day = lambda text: datetime.date.fromisoformat(text)
     changes = [("spam", "bad.example", "2024-01-10", True), ("spam", "bad.example", "2024-03-01", False), ("ads", "x.bad.example", "2024-02-01", True), ("ads", None, "2024-02-01", True)]
-    changes = spark.createDataFrame([(a, b, day(c), d) for a, b, c, d in changes], "list string, host string, day date, listed boolean")
+    changes = spark.createDataFrame([(a, b, day(c), d) for a, b, c, d in changes], "list string, entry string, changed_at date, listed boolean")
     captures = [
         ("http://bad.example/a", "2024-01-09", []),
         ("http://bad.example/a", "2024-01-10", ["spam"]),
@@ -41,6 +41,45 @@ def test_lists_hold_as_of_the_day_of_the_fetch(spark):
     assert url_filters.filter_urls(frame.limit(0), changes).count() == 0
 
 
+def test_lists_may_change_between_two_fetches_of_a_day(spark):
+    """Made-up entries, hosts and URLs; times are in UTC."""
+    changes = [
+        ("spam", "bad.example", "2024-01-10T18:00:00Z", True),
+        ("spam", "bad.example", "2024-01-10T20:00:00Z", False),
+        ("ads", "https://News.example:443/Shop/", "2024-01-31T23:30:00Z", True),
+        ("ads", "news.example/Shop", "2024-03-01T00:00:00Z", False),
+    ]
+    changes = spark.createDataFrame(changes, "list string, entry string, changed_at string, listed boolean")
+    captures = [
+        ("http://bad.example/a", "2024-01-10T09:00:00Z", []),
+        ("http://bad.example/a", "2024-01-10T18:00:00Z", ["spam"]),
+        ("http://bad.example/a", "2024-01-10T19:59:59Z", ["spam"]),
+        ("http://bad.example/a", "2024-01-10T20:00:00Z", []),
+        ("http://www.news.example/Shop/1?x=2", "2024-02-29T23:59:59Z", ["ads"]),
+        ("http://news.example/Shop?x=2", "2024-02-01T00:00:00Z", ["ads"]),
+        ("http://news.example/Shop", "2024-01-31T23:00:00Z", []),
+        ("http://news.example/Shopping", "2024-02-01T00:00:00Z", []),
+        ("http://news.example/", "2024-02-01T00:00:00Z", []),
+        ("http://news.example/Shop", None, []),
+    ]
+    frame = spark.createDataFrame(captures, "url string, fetched_at string, expected array<string>")
+    rows = url_filters.filter_urls(frame, changes).collect()
+    assert len(rows) == len(captures) and [r for r in rows if r.on_lists != r.expected] == []
+    assert url_filters.filter_urls(frame, changes.limit(0)).where("size(on_lists) > 0").count() == 0
+
+
+def test_quotations_of_anything_else_stay(spark):
+    """Made-up messages; two of them share their place in the conversation."""
+    turns = [
+        (1, 0, "How do I print one?\nAnd two?"),
+        (1, 1, "> How do I print one?\nLike this:\n>>> print(1)\n1\n\n> And two?\nAs they say:\n> Practice makes perfect."),
+        (1, 1, "First\n> How do I print one?\nlast"),
+    ]
+    rows = quotations.link_quotations(spark.createDataFrame(turns, "conv_id int, turn int, text string")).collect()
+    assert sorted(r.text for r in rows if r.turn) == ["First\nlast", "Like this:\n>>> print(1)\n1\n\nAs they say:\n> Practice makes perfect."]
+    assert quotations.link_quotations(spark.createDataFrame([], "conv_id int, turn int, text string")).count() == 0
+
+
 def test_replies_follow_what_they_quote(spark):
     turns = [
         (1, 0, "Shall we meet?\nOn Monday?"),
@@ -57,7 +96,7 @@ def test_replies_follow_what_they_quote(spark):
     assert len(rows) == len(turns)
     assert found[1, 1] == ("Yes.", 0, 0, 1) and found[1, 2] == ("Where?", 1, 0, 2)
     assert found[1, 3] == ("No, Tuesday.", 0, 0, 1) and found[1, 4] == ("A new matter", None, 4, 0)
-    assert found[2, 0] == ("Hello", None, 0, 0) and found[None, 1][0] == "lost"
+    assert found[2, 0] == ("> quoted from elsewhere\nHello", None, 0, 0) and found[None, 1][0] == "> Yes.\nlost"
 
 
 def test_parts_and_rewrapped_quotations_are_found(spark):
@@ -76,7 +115,7 @@ def test_parts_and_rewrapped_quotations_are_found(spark):
         2: ("Who did it?", 0, 1),
         3: ("Indeed.", 1, 2),
         4: ("Which size?", 0, 1),
-        5: ("What?", None, 0),
+        5: ("> Never written by anyone.\nWhat?", None, 0),
     }
 
 
