@@ -64,7 +64,7 @@ def rss_items_job(spark: SparkSession, root: str, warehouse: str | None = None)
     """Feed items keyed by guid, newest fetch winning; items without guid and bad feeds quarantined."""
     warehouse = warehouse or new_warehouse(spark, "rss-items")
     items, quarantine = feeds.rss_items(feeds.ok_replies(replies(spark, root), "application/rss+xml"))
-    tables.snapshot(quarantine, f"{warehouse}/feed_quarantine")
+    tables.add_run(quarantine, f"{warehouse}/feed_quarantine")
     table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA, "guid")
     return table.upsert(items, keep_newest("guid", "last_updated_time"))
 
@@ -102,7 +102,7 @@ def land_fetches(spark: SparkSession, warehouse: str, rows: DataFrame) -> DataFr
     table = tables.KeyedTable(spark, f"{warehouse}/fetched", FETCHED_SCHEMA, "url")
     run = Observation()
     written = table.upsert(rows.observe(run, F.count_if(~F.col("ok")).alias("failed"), F.count(F.lit(1)).alias("fetched")))
-    counts = [(run.get.get("failed", 0), run.get.get("fetched", 0), table.version())]
+    counts = [(run.get.get("failed", 0), run.get.get("fetched", 0), table.last_run())]
     tables.append(spark.createDataFrame(counts, "failed bigint, fetched bigint, run int"), f"{warehouse}/fetch_counts")
     return written
 
@@ -121,7 +121,7 @@ def cap_alerts_job(spark: SparkSession, root: str, warehouse: str | None = None)
     warehouse = warehouse or new_warehouse(spark, "cap-alerts")
     landed = land_fetches(spark, warehouse, fetched(spark, root))
     alerts, quarantine = alert_rows(landed)
-    tables.snapshot(quarantine, f"{warehouse}/alert_quarantine")
+    tables.add_run(quarantine, f"{warehouse}/alert_quarantine")
     table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA, "identifier")
     return table.upsert(alerts, NEWEST_ALERT)
 
@@ -191,7 +191,7 @@ def alert_events_job(spark: SparkSession, root: str, warehouse: str | None = Non
     """Weather-alert events from alert rows; malformed times quarantined, events upserted by external id."""
     warehouse = warehouse or new_warehouse(spark, "alert-events")
     events, quarantine = alert_events(cap_alerts(spark, root))
-    tables.snapshot(quarantine, f"{warehouse}/event_quarantine")
+    tables.add_run(quarantine, f"{warehouse}/event_quarantine")
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
     return table.upsert(events)
 
@@ -200,18 +200,18 @@ def alert_feed(spark: SparkSession, root: str, warehouse: str) -> dict[str, Data
     """Every stage in order, each landing in its keyed table; the mark advances after the alert write."""
     items_table = tables.KeyedTable(spark, f"{warehouse}/feed_items", ITEM_SCHEMA, "guid")
     items, item_quarantine = feeds.rss_items(feeds.ok_replies(replies(spark, root), "application/rss+xml"))
-    tables.snapshot(item_quarantine, f"{warehouse}/feed_quarantine")
+    tables.add_run(item_quarantine, f"{warehouse}/feed_quarantine")
     items = items_table.upsert(items, keep_newest("guid", "last_updated_time"))
     landed = land_fetches(spark, warehouse, fetched(spark, root, items))
     alerts, alert_quarantine = alert_rows(landed)
-    tables.snapshot(alert_quarantine, f"{warehouse}/alert_quarantine")
+    tables.add_run(alert_quarantine, f"{warehouse}/alert_quarantine")
     alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA, "identifier")
     alerts = alert_table.upsert(alerts, NEWEST_ALERT)
     state = tables.KeyedTable(spark, f"{warehouse}/state", STATE_SCHEMA, "job")
     previous = _mark(state, JOB)
     state.upsert(audit.high_watermark(alerts, "source_last_updated_time", JOB, previous))
     events, event_quarantine = alert_events(alerts)
-    tables.snapshot(event_quarantine, f"{warehouse}/event_quarantine")
+    tables.add_run(event_quarantine, f"{warehouse}/event_quarantine")
     event_table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
     written = event_table.upsert(events)
     return {"items": items, "fetched": landed, "alerts": alerts, "events": written, "state": state.read()}
@@ -243,11 +243,13 @@ def incremental_alert_load(
     known = items_table.read().select("guid", "last_updated_time")
     arrived = rss_items(spark, root).join(known, ["guid", "last_updated_time"], "left_anti")
     items = items_table.upsert(arrived, keep_newest("guid", "last_updated_time"))
-    linked = replies(spark, root).join(fetch.feed_links(items), "url", "left_semi")
-    fetcher = fetch.stored_reply_fetcher(tables.land(newest_replies(linked), f"{warehouse}/replies", "newest"))
     alert_table = tables.KeyedTable(spark, f"{warehouse}/alerts", cap.ALERT_SCHEMA, "identifier")
     queue = tables.KeyedTable(spark, f"{warehouse}/retry_queue", "url string, source_updated_time bigint", "url")
     state = tables.KeyedTable(spark, f"{warehouse}/state", STATE_SCHEMA, "job")
+    # Only replies that some run below can ask for are read: those of items from the mark on and of queued links.
+    open_links = fetch.feed_links(items.filter(F.col("last_updated_time") >= _mark(state, JOB))).unionByName(queue.read())
+    linked = replies(spark, root).join(open_links, "url", "left_semi")
+    fetcher = fetch.stored_reply_fetcher(tables.land(newest_replies(linked), f"{warehouse}/replies", "newest"))
     for k, cut in enumerate(cuts):
         if stop_after is not None and k >= stop_after:
             break
@@ -261,8 +263,8 @@ def incremental_alert_load(
         tables.append(quarantine, f"{warehouse}/alert_quarantine")
         written = tables.land(alerts, f"{warehouse}/runs", f"run{k:04d}")
         alert_table.upsert(written, NEWEST_ALERT)
-        # Every queued link was requested, so this run's failures are the whole queue; it is stored before the mark.
-        queue.write(landed.filter(~F.col("ok")))
+        # Every queued link was requested, so those that answered leave the queue; it is stored before the mark.
+        queue.change(landed.select("url", "source_updated_time", F.col("ok").alias("_deleted")))
         state.upsert(audit.high_watermark(written, "source_last_updated_time", JOB, mark))
     return alert_table.read()
 
@@ -316,7 +318,7 @@ def json_records_job(spark: SparkSession, root: str, warehouse: str | None = Non
     warehouse = warehouse or new_warehouse(spark, "json-records")
     records, quarantine = odata.json_records(json_pages(spark, root), ("d", "results"), MEASUREMENT_KEY)
     landed = tables.land(records, f"{warehouse}/staging", "records")
-    tables.snapshot(quarantine, f"{warehouse}/quarantine")
+    tables.add_run(quarantine, f"{warehouse}/quarantine")
     raw = tables.KeyedTable(spark, f"{warehouse}/measurements", RAW_SCHEMA, "row_key")
     newest = landed.groupBy("row_key").agg(
         F.lit(MEASUREMENT_DB).alias("db_name"),

@@ -127,7 +127,7 @@ def _asset_job_for(kind: str):
     def job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
         warehouse = warehouse or new_warehouse(spark, f"{kind}-assets")
         staged = tables.land(kind_assets(spark, root, kind), f"{warehouse}/staging", kind)
-        tables.snapshot(
+        tables.add_run(
             staged.filter(F.col("error").isNotNull()).select("table_name", "row_key", F.col("error").alias("reason")),
             f"{warehouse}/quarantine",
         )
@@ -156,7 +156,7 @@ def desired_forest(spark: SparkSession, root: str, warehouse: str | None = None,
     staged = tables.land(reduce(DataFrame.unionByName, kinds), f"{warehouse}/staging", "forest")
     repeated = staged.groupBy("external_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     doubtful = staged.join(repeated.select("external_id"), "external_id", "left_semi")
-    tables.snapshot(doubtful.withColumn("reason", F.lit("repeated external id")), f"{warehouse}/forest_quarantine")
+    tables.add_run(doubtful.withColumn("reason", F.lit("repeated external id")), f"{warehouse}/forest_quarantine")
     unique = staged.join(repeated.select("external_id"), "external_id", "left_anti")
     return unique.select(*[c.split()[0] for c in ASSET_SCHEMA.split(", ")]).unionByName(synthetic_roots(spark))
 
@@ -220,17 +220,17 @@ def equipment_location_paths_job(spark: SparkSession, root: str) -> DataFrame:
 def asset_hierarchy_sync(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
     """Plan the sync, apply it to the asset table, report rejects and counts per action."""
     table = tables.KeyedTable(spark, f"{warehouse}/assets", STORE_SCHEMA)
-    if table.version() == 0:
-        table.write(catalog.table(spark, root, "asset_store"))
+    if table.last_run() == 0:
+        table.upsert(catalog.table(spark, root, "asset_store"))
     stored = table.read()
     forest = _kept_forest(spark, root, warehouse)
     nodes = _forest_nodes(forest)
     walked = H.walk(nodes, paths=False)
     plan = H.sync_plan(forest, stored, walked)
-    plan = tables.snapshot(plan, f"{warehouse}/sync_plans")
+    plan = tables.add_run(plan, f"{warehouse}/sync_plans")
     table.change(H.changed_assets(stored, plan, int(time.time() * 1000)))
-    tables.snapshot(H.rejects(nodes, walked), f"{warehouse}/sync_rejects")
-    tables.snapshot(plan.groupBy("action").count(), f"{warehouse}/sync_counts")
+    tables.add_run(H.rejects(nodes, walked), f"{warehouse}/sync_rejects")
+    tables.add_run(plan.groupBy("action").count(), f"{warehouse}/sync_counts")
     return {"plan": plan, "assets": table.read()}
 
 
@@ -248,9 +248,9 @@ def asset_hierarchy_delta(spark: SparkSession, root: str, warehouse: str, last_r
     old = tables.land(desired_forest(spark, root, f"{warehouse}/old", last_run), f"{warehouse}/staging", "old")
     new = tables.land(desired_forest(spark, root, f"{warehouse}/new"), f"{warehouse}/staging", "new")
     table = tables.KeyedTable(spark, f"{warehouse}/assets", STORE_SCHEMA)
-    if table.version() == 0:
+    if table.last_run() == 0:
         everything = H.reachable(old).withColumn("action", F.lit("insert"))
-        table.write(H.apply_sync(table.read(), everything, int(last_run.timestamp() * 1000)))
+        table.upsert(H.apply_sync(table.read(), everything, int(last_run.timestamp() * 1000)))
     changes = tables.land(H.forest_changes(old, new), f"{warehouse}/staging", "changes")
     return {"changes": changes, "assets": table.change(H.changed_assets(table.read(), changes, int(time.time() * 1000)))}
 

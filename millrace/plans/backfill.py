@@ -62,7 +62,7 @@ def notification_backfill(spark: SparkSession, raw: DataFrame, assets: DataFrame
     all.  Running again changes nothing.
     """
     staged = tables.land(stage_days(raw, assets), f"{warehouse}/staging", "days")
-    runs = tables.snapshot(run_records(staged), f"{warehouse}/runs")
+    runs = tables.add_run(run_records(staged), f"{warehouse}/runs")
     good = staged.join(runs.filter("status = 'success'").select("run_day"), "run_day", "left_semi")
     asset_ids = F.when(F.col("asset_id").isNotNull(), F.array("asset_id")).otherwise(F.array().cast("array<bigint>"))
     events = E.newest_per_external_id(good).withColumn("asset_ids", asset_ids)

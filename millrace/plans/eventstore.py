@@ -53,8 +53,8 @@ def purge_prefix_job(spark: SparkSession, root: str, warehouse: str | None = Non
     """The event table without the events of the purged prefix; the deleted count is recorded."""
     warehouse = warehouse or new_warehouse(spark, "purge-prefix")
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA_WITH_DATASET)
-    if table.version() == 0:
-        table.write(all_events(spark, root))
+    if table.last_run() == 0:
+        table.upsert(all_events(spark, root))
     written, deleted = purge_prefix(table, PURGE_PREFIX)
     report = spark.createDataFrame([(PURGE_PREFIX, deleted)], "prefix string, deleted bigint")
     tables.append(report, f"{warehouse}/purges")
@@ -86,7 +86,7 @@ def upsert_events_job(spark: SparkSession, root: str, warehouse: str | None = No
     raw = catalog.table(spark, root, "raw_notifications")
     assets = catalog.table(spark, root, "asset_store")
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
-    if table.version() == 0:
-        table.write(MT.notification_events(raw.filter(F.col("last_updated_time") < UPSERT_CUTOFF), assets))
+    if table.last_run() == 0:
+        table.upsert(MT.notification_events(raw.filter(F.col("last_updated_time") < UPSERT_CUTOFF), assets))
     updates = MT.notification_events(raw.filter(F.col("last_updated_time") >= UPSERT_CUTOFF), assets)
     return table.upsert(updates, E.upsert_update)

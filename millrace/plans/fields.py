@@ -127,7 +127,7 @@ def require_fields_job(spark: SparkSession, root: str, warehouse: str | None = N
         "table_name", "row_key", "columns", validate.string_field_error(V.field(F.col("v"), "MaintenanceOrder")).alias("error")
     )
     stored = tables.land(checked, f"{warehouse}/staging", "checked")
-    tables.snapshot(stored.filter(F.col("error").isNotNull()), f"{warehouse}/quarantine")
+    tables.add_run(stored.filter(F.col("error").isNotNull()), f"{warehouse}/quarantine")
     return stored.select("row_key", "error", F.col("error").isNull().alias("valid"))
 
 

@@ -95,5 +95,5 @@ def measurement_limits_job(spark: SparkSession, root: str, warehouse: str | None
     staged = tables.land(parsed, f"{warehouse}/staging", "readings")
     newest = newest_readings(staged.filter(~F.coalesce(malformed, F.lit(False))))
     unusable = staged.filter(malformed).select(newest.columns).unionByName(newest.filter("reason is not null"))
-    tables.snapshot(unusable.select("response_id", "position", "reason"), f"{warehouse}/quarantine")
+    tables.add_run(unusable.select("response_id", "position", "reason"), f"{warehouse}/quarantine")
     return daily_breaches(newest.filter("reason is null"), catalog.table(spark, root, "equipment_metadata"))

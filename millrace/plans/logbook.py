@@ -74,7 +74,7 @@ def logbook_load(
         rows_in = audit.counter()
         current = rows_in.observe(R.current_rows(catalog.table(spark, root, "raw_logbook")))
         staged = tables.land(stage(current), f"{warehouse}/staging", "logbook")
-        quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+        quarantine = tables.add_run(E.quarantined(staged), f"{warehouse}/quarantine")
         ds = linking.dataset_id(catalog.table(spark, root, "data_sets"), LOGBOOK_DATA_SET)
         lookup = linking.name_lookup(catalog.table(spark, root, "asset_store"))
         events = E.link_and_finish(E.newest_per_external_id(staged), lookup).withColumn(

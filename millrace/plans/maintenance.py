@@ -198,7 +198,7 @@ def notification_events_job(spark: SparkSession, root: str, warehouse: str | Non
         rows_in = audit.counter()
         parsed = R.parsed(rows_in.observe(R.current_rows(catalog.table(spark, root, "raw_notifications"))))
         staged = tables.land(E.map_nodes(notification_nodes(parsed), [SPECS["notification"]]), f"{warehouse}/staging", "notifications")
-        quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+        quarantine = tables.add_run(E.quarantined(staged), f"{warehouse}/quarantine")
         written = _write_events(spark, warehouse, finish(staged, catalog.table(spark, root, "asset_store")), "update")
         counts = audit.run_counts(written, quarantine, rows_in.value(), {"notification": SPECS["notification"].prefix})
         tables.append(audit.run_report(counts, "notification-events", run_time_ms), f"{warehouse}/runs")
@@ -219,7 +219,7 @@ def _events_job_for(kind: str):
             f"{warehouse}/staging",
             kind,
         )
-        tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+        tables.add_run(E.quarantined(staged), f"{warehouse}/quarantine")
         return _write_events(spark, warehouse, finish(staged, catalog.table(spark, root, "asset_store")), "replace")
 
     job.__name__ = f"{kind}_events_job"
@@ -253,10 +253,10 @@ def workorder_load(
             f"{warehouse}/staging",
             "workorders",
         )
-        quarantine = tables.snapshot(E.quarantined(staged), f"{warehouse}/quarantine")
+        quarantine = tables.add_run(E.quarantined(staged), f"{warehouse}/quarantine")
         events = finish(staged, catalog.table(spark, root, "asset_store"))
         table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
-        if table.version():
+        if table.last_run():
             # Stored events of these kinds that the source no longer gives go with the same change.
             events = tables.land(events, f"{warehouse}/staging", "events")
             stored = table.read().filter(audit.has_any_prefix(F.col("external_id"), tuple(PREFIXES.values())))
@@ -266,13 +266,13 @@ def workorder_load(
             )
             written = table.change(events)
         else:
-            written = table.write(events)
+            written = table.upsert(events)
         counts = audit.run_counts(written, quarantine, rows_in.value(), PREFIXES)
-        counts = tables.snapshot(counts, f"{warehouse}/run_counts")
+        counts = tables.add_run(counts, f"{warehouse}/run_counts")
         report = audit.run_report(counts, "workorder-load", run_time_ms)
         tables.append(report, f"{warehouse}/runs")
         sample = audit.audit_sample(written, tuple(PREFIXES.values()))
-        sample = tables.snapshot(sample, f"{warehouse}/audit_sample")
+        sample = tables.add_run(sample, f"{warehouse}/audit_sample")
         return {
             "events": written,
             "quarantine": quarantine,

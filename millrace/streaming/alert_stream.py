@@ -6,8 +6,7 @@ reply per url.  After folding a micro-batch into both, the alert rows and
 events are derived again from them with the batch functions.  Alert feeds are
 small by nature (tens of items per feed), so the derived tables stay small
 while the raw replies grow; the raw replies are read only once, as a stream.
-Versions are numbered by micro-batch so a replayed batch gives the same
-tables.
+Runs are numbered by micro-batch so a replayed batch gives the same tables.
 """
 
 from __future__ import annotations
@@ -24,17 +23,17 @@ from millrace.streaming import StopRequested
 REPLY_SCHEMA = "url string, requested_at timestamp, response_id bigint, http_status int, body string"
 
 
-def apply_batch(batch: DataFrame, version: int, items: tables.KeyedTable, replies: tables.KeyedTable,
+def apply_batch(batch: DataFrame, run: int, items: tables.KeyedTable, replies: tables.KeyedTable,
                 alerts: tables.KeyedTable, events: tables.KeyedTable) -> None:
     new_items, _ = feeds.rss_items(feeds.ok_replies(batch, "application/rss+xml"))
-    item_rows = items.upsert(new_items, A.keep_newest("guid", "last_updated_time"), version)
+    item_rows = items.upsert(new_items, A.keep_newest("guid", "last_updated_time"), run)
     newest = A.newest_replies(batch)
-    reply_rows = replies.upsert(newest, A.keep_newest("url", "requested_at", "response_id"), version)
+    reply_rows = replies.upsert(newest, A.keep_newest("url", "requested_at", "response_id"), run)
     fetched = fetch.fetch_urls(fetch.feed_links(item_rows), fetch.stored_reply_fetcher(reply_rows))
     alert_rows, _ = cap.cap_alerts(fetched.filter("ok"))
-    written = alerts.write(alert_rows, version=version)
+    written = alerts.replace(alert_rows, run=run)
     new_events, _ = A.alert_events(written)
-    events.write(new_events, version=version)
+    events.replace(new_events, run=run)
 
 
 def alert_stream(spark: SparkSession, source_path: str, warehouse: str, max_files_per_trigger: int | None = None,

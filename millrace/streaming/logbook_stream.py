@@ -7,7 +7,7 @@ newest version, valid or not) and the event table.  A batch replaces a
 candidate only with a version that is not older, then recomputes the events
 of just the external ids it touched, so a late row never overwrites a newer
 event and a newer invalid version retracts the event its older version made.
-Versions are numbered by micro-batch: a replayed batch reads the tables as of
+Runs are numbered by micro-batch: a replayed batch reads the tables as of
 before its own number and writes the same result again, so a restart from the
 checkpoint changes nothing.
 """
@@ -34,7 +34,7 @@ CANDIDATE_SCHEMA = (
 
 def apply_batch(
     batch: DataFrame,
-    version: int,
+    run: int,
     candidates: tables.KeyedTable,
     events: tables.KeyedTable,
     lookup: DataFrame,
@@ -43,27 +43,27 @@ def apply_batch(
 ) -> None:
     """Fold one micro-batch of raw rows into the candidate and event tables."""
     staged = LB.stage(R.current_rows(batch.select(*R.RAW_COLUMNS)))
-    prev = candidates.read(before=version)
+    prev = candidates.read(before=run)
     known = prev.select(
         "row_key", F.col("last_updated_time").alias("p_lut"), F.col("external_id").alias("p_ext")
     )
     joined = staged.join(known, "row_key", "left")
     changed = joined.filter(F.col("p_lut").isNull() | (F.col("last_updated_time") >= F.col("p_lut")))
-    changed = tables.land(changed, f"{candidates.path}_changes", f"b{version:08d}")
+    changed = tables.land(changed, f"{candidates.path}_changes", f"b{run:08d}")
     affected = (
         changed.select("external_id")
         .unionByName(changed.select(F.col("p_ext").alias("external_id")))
         .filter(F.col("external_id").isNotNull())
         .distinct()
     )
-    current = candidates.upsert(changed.select(*prev.columns), version=version)
-    quarantine.upsert(E.quarantined(changed), version=version)
+    current = candidates.upsert(changed.select(*prev.columns), run=run)
+    quarantine.upsert(E.quarantined(changed), run=run)
     pool = current.join(affected, "external_id", "left_semi")
     recomputed = E.link_and_finish(E.newest_per_external_id(pool), lookup).withColumn(
         "data_set_id", F.lit(data_set_id).cast("bigint")
     )
     # An affected id without a valid event any more is deleted.
-    events.change(affected.join(recomputed, "external_id", "left").withColumn("_deleted", F.col("type").isNull()), version)
+    events.change(affected.join(recomputed, "external_id", "left").withColumn("_deleted", F.col("type").isNull()), run)
 
 
 def logbook_events_stream(
@@ -77,8 +77,7 @@ def logbook_events_stream(
 ) -> DataFrame:
     """Consume the landing table at ``source_path`` until nothing new is left; return the event table."""
     stream = tables.read_stream(spark, source_path, max_files_per_trigger)
-    lookup_table = tables.KeyedTable(spark, f"{warehouse}/lookup", "link_name string, asset_id bigint", "link_name")
-    lookup = lookup_table.write(linking.name_lookup(assets))
+    lookup = tables.land(linking.name_lookup(assets), f"{warehouse}/lookup", "names")
     ds = linking.dataset_id(data_sets, LB.LOGBOOK_DATA_SET)
     candidates = tables.KeyedTable(spark, f"{warehouse}/candidates", CANDIDATE_SCHEMA, "row_key")
     quarantine = tables.KeyedTable(spark, f"{warehouse}/quarantine", E.QUARANTINE_SCHEMA, "row_key")

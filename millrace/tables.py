@@ -1,13 +1,11 @@
-"""Keyed tables on plain Parquet.
-
-A keyed table is a folder of numbered versions.  A version is a snapshot of all
-rows (``v00000001``) or only the rows changed since the last one
-(``c00000002``), so an upsert writes about as much as it changes.  Reading lays
-the changes since the newest snapshot over it, the newest per key winning, and
-after ``MAX_CHANGES`` of them a new snapshot is written.  A job never overwrites
-a path it is reading, and a failed write leaves the previous version current.
-Append-only tables (run records) are plain Parquet folders written in append
-mode.
+"""Tables on plain Parquet that only ever grow.
+
+Each run of a job appends its rows under the run's number, as the partition
+``load_run=<number>`` of the table's folder.  A keyed table is reduced to the
+newest row per key when it is read, and a side output such as quarantined rows
+is read run by run.  Nothing is changed or removed in place, so a job may read
+the table it adds to.  Where history grows too long to reduce at each reading,
+store the same rows with ``MERGE INTO`` in a table format that has it.
 """
 
 from __future__ import annotations
@@ -17,10 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
-# Change sets read over a snapshot before a new snapshot replaces them.
-MAX_CHANGES = 20
+RUN = "load_run"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,130 +26,91 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _highest_folder_number(spark: SparkSession, path: str) -> int:
-    """The largest version number of any version folder, complete or not."""
+def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return 0
-    numbers = [0]
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        number = name[1:].split("-", 1)[0]
-        if status.isDirectory() and name[:1] in ("v", "c") and number.isdigit():
-            numbers.append(int(number))
-    return max(numbers)
-
+    return bool(fs.exists(jpath))
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Complete versions as ``(version, folder name)``, oldest first, a version's changes before its snapshot.
 
-    A folder is ``v<version>`` (``c<version>`` for changes), with ``-<attempt>``
-    where a version may be written again, as by a replayed micro-batch; any
-    complete attempt of a version may be read.
-    """
+def last_run(spark: SparkSession, path: str) -> int:
+    """The highest run number in the table at ``path``, 0 before the first run."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        number = name[1:].split("-", 1)[0]
-        if status.isDirectory() and name[:1] in ("v", "c") and number.isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append((int(number), name))
-    return sorted(out)
+        return 0
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return max((int(name.split("=")[1]) for name in names if name.startswith(f"{RUN}=")), default=0)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
+def add_run(df: DataFrame, path: str, run: int | None = None) -> DataFrame:
+    """Append ``df`` as the next run of the table at ``path`` (or as ``run``) and return the run's stored rows."""
+    spark = df.sparkSession
+    target = f"{path}/{RUN}={run or last_run(spark, path) + 1}"
+    df.write.mode("append").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 class KeyedTable:
-    """A versioned Parquet table at ``path`` with a fixed schema and one row per ``key``."""
+    """A Parquet table at ``path`` with a fixed schema and, when read, one row per ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str = "external_id"):
         self.spark = spark
         self.path = path.rstrip("/")
-        if isinstance(schema, str):
-            schema = spark.createDataFrame([], schema).schema
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
 
-    def version(self) -> int:
-        found = _versions(self.spark, self.path)
-        return found[-1][0] if found else 0
-
-    def _folders(self, before: int | None) -> tuple[str | None, list[str]]:
-        """The newest snapshot folder below version ``before`` and the folders of the changes since."""
-        found = {n: name for n, name in _versions(self.spark, self.path) if before is None or n < before}
-        snapshot = max((n for n, name in found.items() if name.startswith("v")), default=0)
-        return found.get(snapshot), [name for n, name in found.items() if n > snapshot]
+    def last_run(self) -> int:
+        return last_run(self.spark, self.path)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as of the newest complete version (below ``before`` if given), or an empty frame."""
-        snapshot, changes = self._folders(before)
-        rows = self.spark.createDataFrame([], self.schema)
-        if snapshot:
-            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{snapshot}")
-        if not changes:
-            return rows
+        """The newest row per key (of the runs below ``before`` if given); rows without a key all stay."""
+        if not self.last_run():
+            return self.spark.createDataFrame([], self.schema)
         names = self.schema.names
-        changed = self.spark.read.parquet(*[f"{self.path}/{name}" for name in changes])
-        if len(changes) > 1:
-            newest = F.max_by(F.struct(*[c for c in changed.columns if c != self.key]), "_version").alias("r")
-            changed = changed.groupBy(self.key).agg(newest).select(self.key, "r.*")
-        kept = rows.join(changed.select(self.key), self.key, "left_anti").select(*names)
-        return kept.unionByName(changed.filter(~F.col("_deleted")).select(*names))
-
-    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Store ``df`` as the next snapshot (or as that of ``version``) and return the stored rows."""
-        target, _ = self._new_folder("v", version)
-        df.select(*self.schema.names).write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(self.schema).parquet(target)
-
-    def _new_folder(self, kind: str, version: int | None) -> tuple[str, int]:
-        if version is None:
-            # Above any folder, complete or not: a write that died half-way keeps its number.
-            version = _highest_folder_number(self.spark, self.path) + 1
-            return f"{self.path}/{kind}{version:08d}", version
-        return f"{self.path}/{kind}{version:08d}-{uuid.uuid4().hex[:8]}", version
+        stored = StructType([*self.schema.fields]).add("_deleted", BooleanType()).add(RUN, LongType())
+        rows = self.spark.read.schema(stored).parquet(self.path)
+        if before is not None:
+            rows = rows.filter(F.col(RUN) < before)
+        newest = F.max_by(F.struct(*[c for c in names if c != self.key], "_deleted"), RUN).alias("row")
+        keyed = rows.filter(F.col(self.key).isNotNull()).groupBy(self.key).agg(newest).filter(~F.col("row._deleted"))
+        return keyed.select(self.key, "row.*").select(*names).unionByName(rows.filter(F.col(self.key).isNull()).select(*names))
 
     def upsert(
         self,
         updates: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        version: int | None = None,
+        run: int | None = None,
     ) -> DataFrame:
-        """Insert or replace the rows of the keys in ``updates``, write only those, and return the table.
+        """Insert or replace the rows of the keys in ``updates`` and return the table.
 
         ``updates`` holds one row per key.  ``merge(stored, updates)`` gives
         the new rows where updates don't simply replace stored ones; it sees
-        only the stored rows of the updated keys.
+        only the stored rows of the updated keys.  A micro-batch passes its
+        number as ``run``, so a replay meets the table as it was before.
         """
         if merge is not None:
-            stored = self.read(before=version)
-            if any(self._folders(version)):
-                updates = land(updates, self.path, "updates")
+            stored = self.read(before=run)
+            if self.last_run():
+                updates = land(updates, f"{self.path}_updates", "updates")
                 stored = stored.join(updates.select(self.key), self.key, "left_semi").select(*self.schema.names)
             updates = merge(stored, updates)
-        return self.change(updates.withColumn("_deleted", F.lit(False)), version)
+        return self.change(updates.withColumn("_deleted", F.lit(False)), run)
 
-    def delete(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, run: int | None = None) -> DataFrame:
+        """Make ``rows``, one per key, the whole content: stored keys that they lack are removed."""
+        rows = land(rows.select(*self.schema.names), f"{self.path}_updates", "rows")
+        gone = self.read(before=run).select(self.key).join(rows, self.key, "left_anti")
+        changes = rows.withColumn("_deleted", F.lit(False)).unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        return self.change(changes, run)
+
+    def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows of ``keys`` (distinct, in the key column) and return the table."""
         nothing = {f.name: F.lit(None) for f in self.schema.fields if f.name != self.key}
-        return self.change(keys.withColumns({**nothing, "_deleted": F.lit(True)}), version)
-
-    def change(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store changed rows, one per key; a true ``_deleted`` removes the key.  Returns the table."""
-        snapshot, changes = self._folders(version)
-        if not snapshot and not changes:
-            return self.write(rows.filter(~F.col("_deleted")), version)
-        target, version = self._new_folder("c", version)
+        return self.change(keys.withColumns({**nothing, "_deleted": F.lit(True)}))
+
+    def change(self, rows: DataFrame, run: int | None = None) -> DataFrame:
+        """Append changed rows, one per key; a true ``_deleted`` removes the key.  Returns the table."""
         columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        rows.select(*columns, "_deleted", F.lit(version).alias("_version")).write.mode("errorifexists").parquet(target)
-        table = self.read(before=version + 1)
-        return self.write(table, version) if len(changes) >= MAX_CHANGES else table
+        add_run(rows.select(*columns, "_deleted"), self.path, run)
+        return self.read(before=run and run + 1)
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -184,15 +142,6 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", jpath.getName()).parquet(folder)
 
 
-def snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the next snapshot of the table at ``path`` (schema taken from ``df``).
-
-    Used for side outputs of full reloads such as quarantine rows: a rerun
-    writes the same rows again as a new snapshot instead of appending copies.
-    """
-    return KeyedTable(df.sparkSession, path, df.schema).write(df)
-
-
 def land(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` once to a new folder below ``folder`` and return it read back.
 

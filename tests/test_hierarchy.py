@@ -132,7 +132,7 @@ def test_delta_writes_changed_assets_only(spark, small, warehouse):
     assert all((after[k].parent_external_id, after[k].name, after[k].metadata) == (v.parent_external_id, v.name, v.metadata) for k, v in full.items())
     changes = {r.external_id: r.action for r in found["changes"].collect()}
     assert changes and {k for k in before.keys() | after.keys() if before.get(k) != after.get(k)} == set(changes)
-    written = spark.read.parquet(f"{warehouse}/assets/c00000002").count()
+    written = spark.read.parquet(f"{warehouse}/assets/load_run=2").count()
     assert written == len(changes) < len(full)
     late = datetime.datetime(2100, 1, 1, tzinfo=datetime.timezone.utc)
     assert assets.asset_hierarchy_delta_job(spark, small, last_run=late).isEmpty()

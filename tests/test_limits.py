@@ -9,7 +9,6 @@ from decimal import Decimal
 
 import pytest
 
-from millrace import tables
 from millrace.plans import limits
 from tests import bruteforce as B
 
@@ -77,5 +76,5 @@ def test_breaches(spark, data_root, warehouse, size):
     want, unusable = breaches(read("measurement_pages"), read("equipment_metadata"))
     rows = limits.measurement_limits_job(spark, folder, f"{warehouse}/out").collect()
     assert {tuple(r[:3]): tuple(r[3:]) for r in rows} == want and len(rows) == len(want)
-    apart = tables.KeyedTable(spark, f"{warehouse}/out/quarantine", "response_id long, position int, reason string").read()
+    apart = spark.read.parquet(f"{warehouse}/out/quarantine/load_run=1")
     assert apart.count() == unusable

@@ -1,6 +1,6 @@
-"""Upserts of events and raw rows, keyed table snapshots, purges."""
+"""Upserts of events and raw rows, keyed tables, purges."""
 
-import glob
+from pyspark.sql import functions as F
 
 from millrace import tables
 from millrace.plans import events as E
@@ -26,15 +26,12 @@ def test_upsert_update_keeps_unset_fields_and_merges_metadata(spark):
     assert sorted(map(str, twice.collect())) == sorted(map(str, E.upsert_update(target, updates).collect()))
 
 
-def test_keyed_table_snapshots(spark, warehouse):
-    t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int")
-    assert t.read().count() == 0
-    t.write(spark.createDataFrame([("a", 1)], "k string, v int"))
-    t.write(spark.createDataFrame([("a", 2)], "k string, v int"), version=5)
-    t.write(spark.createDataFrame([("a", 3)], "k string, v int"), version=5)
-    assert t.version() == 5
-    assert t.read(before=5).first()["v"] == 1
-    assert t.read().first()["v"] in (2, 3)
+def test_runs_are_added_and_read_apart(spark, warehouse):
+    path = f"{warehouse}/t"
+    assert tables.last_run(spark, path) == 0
+    assert [r.v for r in tables.add_run(kv(spark, a=1), path).collect()] == [1]
+    assert tables.add_run(kv(spark), path).isEmpty() and tables.last_run(spark, path) == 2
+    assert spark.read.parquet(path).count() == 1
 
 
 def kv(spark, **rows):
@@ -49,29 +46,36 @@ def test_upsert_writes_only_what_changes(spark, warehouse):
     t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int", "k")
     t.upsert(spark.range(1000).selectExpr("string(id) AS k", "int(id) AS v"))
     t.upsert(spark.createDataFrame([("7", -7)], "k string, v int"))
-    assert spark.read.parquet(f"{warehouse}/t/c00000002").count() == 1
+    assert spark.read.parquet(f"{warehouse}/t/load_run=2").count() == 1
     assert t.read().count() == 1000 and t.read().filter("k = '7'").first()["v"] == -7
 
 
-def test_changes_overlay_in_order(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGES", 3)
+def test_changes_apply_in_order(spark, warehouse):
     t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int", "k")
+    assert contents(t.read()) == {}
     t.upsert(kv(spark, a=1, b=2))
     assert contents(t.upsert(kv(spark, a=3, c=4))) == {"a": 3, "b": 2, "c": 4}
     assert contents(t.delete(kv(spark, a=0).select("k"))) == {"b": 2, "c": 4}
     add = lambda stored, new: new.join(stored.withColumnRenamed("v", "old"), "k", "left").selectExpr("k", "v + ifnull(old, 0) AS v")
     want = {"b": 12, "c": 4, "a": 5}
     assert contents(t.upsert(kv(spark, b=10, a=5), add)) == want
-    assert contents(t.upsert(kv(spark, d=1))) == {**want, "d": 1}  # the fourth change set brings a new snapshot
-    assert glob.glob(f"{warehouse}/t/v00000005-*") and contents(t.read()) == {**want, "d": 1}
+    assert contents(t.replace(kv(spark, b=1, d=1))) == {"b": 1, "d": 1}
     assert contents(t.read(before=5)) == want
 
 
-def test_a_version_written_again_changes_nothing(spark, warehouse):
+def test_rows_without_a_key_stay(spark, warehouse):
     t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int", "k")
-    for version, rows in ((1, {"a": 1}), (2, {"a": 2, "b": 1}), (2, {"a": 2, "b": 1}), (3, {"b": 5}), (3, {"b": 5})):
-        t.upsert(kv(spark, **rows), version=version)
-    assert contents(t.read()) == {"a": 2, "b": 5}
+    t.upsert(spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "k string, v int"))
+    t.upsert(kv(spark, a=4))
+    assert sorted(r.v for r in t.read().collect()) == [1, 2, 4]
+
+
+def test_a_run_written_again_changes_nothing(spark, warehouse):
+    t = tables.KeyedTable(spark, f"{warehouse}/t", "k string, v int", "k")
+    add = lambda stored, new: stored.unionByName(new).groupBy("k").agg(F.sum("v").cast("int").alias("v"))
+    for run, rows in ((1, {"a": 1}), (2, {"a": 2, "b": 1}), (2, {"a": 2, "b": 1}), (3, {"b": 5}), (3, {"b": 5})):
+        t.upsert(kv(spark, **rows), add, run=run)
+    assert contents(t.read()) == {"a": 3, "b": 6}
 
 
 def test_copied_rows_need_every_name(spark):
@@ -90,7 +94,7 @@ def test_copied_rows_need_every_name(spark):
 def test_purge_prefix_is_case_sensitive(spark, warehouse):
     events = ev(spark, [(x, None, None, None, "T", "S", "s", {}, []) for x in ("sap.wo.operation:1", "SAP.WO.x", "sap.wo:1")])
     table = tables.KeyedTable(spark, f"{warehouse}/events", E.EVENT_SCHEMA)
-    table.write(events)
+    table.upsert(events)
     kept, deleted = purge_prefix(table, "sap.wo.")
     assert sorted(r["external_id"] for r in kept.collect()) == ["SAP.WO.x", "sap.wo:1"] and deleted == 1
 

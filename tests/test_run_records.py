@@ -50,7 +50,7 @@ def test_repeated_assets_are_quarantined(spark, small, warehouse):
     locations.unionByName(one).write.parquet(f"{root}/raw_locations.parquet")
     before = assets.desired_forest(spark, small, f"{warehouse}/before")
     after = assets.desired_forest(spark, root, f"{warehouse}/after")
-    apart = tables.KeyedTable(spark, f"{warehouse}/after/forest_quarantine", assets.ASSET_SCHEMA).read()
+    apart = spark.read.parquet(f"{warehouse}/after/forest_quarantine/load_run=1")
     assert apart.count() == 2 and after.count() == before.count() - 1
 
 
