@@ -127,8 +127,9 @@ def _odd_bits(one: pa.Array, other: pa.Array) -> pa.Array:
 
 @arrow_udf(LongType())
 def _common(one: pa.Array, other: pa.Array) -> pa.Array:
-    pairs = zip(one.to_pylist(), other.to_pylist())
-    return pa.array([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True)) for a, b in pairs], pa.int64())
+    # The sets are read where they lie: a batch of long ones is large enough without copies.
+    sets = lambda packed: (np.frombuffer(x.as_buffer(), np.uint64) for x in packed)
+    return pa.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(sets(one), sets(other))], pa.int64())
 
 
 def _attach(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:

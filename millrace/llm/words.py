@@ -33,6 +33,8 @@ _BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _ODD = _rng.integers(1, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+# Words hashed at once; each of their bytes takes some 40 bytes of memory meanwhile.
+WORDS_AT_ONCE = 50_000
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -40,14 +42,9 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * _ODD[7]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every spaced word, in order and as written."""
-    data = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(~_SPACE[data], prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    data, starts, ends = data[starts[0] :], starts - starts[0], ends - starts[0]
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words of ``data`` that lie between ``starts`` and ``ends``."""
+    data, starts, ends = data[starts[0] : ends[-1]], starts - starts[0], ends - starts[0]
     # Position within the word, for a weight that tells anagrams apart.
     place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
     longest = int((ends - starts).max())
@@ -57,6 +54,17 @@ def word_hashes(text: bytes) -> np.ndarray:
     return _mix(np.add.reduceat(values, starts))
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every spaced word, in order and as written."""
+    data = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(~_SPACE[data], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    blocks = range(0, len(starts), WORDS_AT_ONCE)
+    return np.concatenate([_hash_words(data, starts[i : i + WORDS_AT_ONCE], ends[i : i + WORDS_AT_ONCE]) for i in blocks])
+
+
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """The hash of every run of ``width`` (up to 5) words, from the words' hashes; there must be that many."""
     runs = np.full(len(words) - width + 1, np.uint64(width))
