@@ -3,10 +3,10 @@
 Walking parent links is done by pointer jumping: every node keeps a pointer
 to an ancestor and the number of steps to it, and each round replaces the
 pointer by the pointer's pointer, so a chain of length L is resolved in about
-log2(L) rounds of one join each.  Each round's state is checkpointed to the
-shared checkpoint folder, which cuts the lineage and lets a lost executor
-resume from the last round.  The loop ends when a round settles no node; the
-nodes left are on a cycle or below one.  There is no depth limit.
+log2(L) rounds of one join each.  Each round's state is written to the shared
+checkpoint folder and read back, which cuts the lineage and lets a lost
+executor resume from the last round.  The loop ends when a round settles no
+node; the nodes left are on a cycle or below one.  There is no depth limit.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace import tables
 from millrace.functions import metadata as M
-from millrace.session import checkpoint_root
+from millrace.session import checkpoint_root, new_warehouse
 
 EMPTY_STRINGS = "array<string>"
 
@@ -26,6 +27,21 @@ def _empty():
     return F.array().cast(EMPTY_STRINGS)
 
 
+def _stored_round(state: DataFrame, folder: str) -> DataFrame:
+    """``state`` written as the next round in ``folder`` and read back, its size unknown to the planner.
+
+    A checkpoint keeps the planner's size estimate.  Each join multiplies the
+    estimates of both sides, so over rounds of self-joins the number doubles
+    its digits every time, until it fills the driver's memory.  Files are
+    estimated anew, but by their compressed size, which would get large forests
+    broadcast.  The empty frame has no estimate, so that joins go by the sizes
+    measured while they run.
+    """
+    spark = state.sparkSession
+    unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), state.schema)
+    return tables.add_run(state, folder).unionByName(unknown_size)
+
+
 def walk(nodes: DataFrame, label: str | None = None, paths: bool = True) -> DataFrame:
     """Resolve every node of ``nodes`` (``node``, ``parent`` [, ``label``]) to the top of its chain.
 
@@ -44,7 +60,7 @@ def walk(nodes: DataFrame, label: str | None = None, paths: bool = True) -> Data
     need only tops, depths and statuses do not move per-node arrays through
     every round.  ``node`` must be unique.
     """
-    checkpoint_root(nodes.sparkSession)
+    rounds = new_warehouse(nodes.sparkSession, "forest-walk")
     lab = F.col(label) if label else F.lit(None).cast("string")
     n = nodes.select(F.col("node"), F.col("parent"), lab.alias("label"))
     parents = n.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
@@ -52,7 +68,7 @@ def walk(nodes: DataFrame, label: str | None = None, paths: bool = True) -> Data
     is_root = F.col("parent").isNull()
     is_orphan = F.col("parent").isNotNull() & F.col("p_node").isNull()
     linked = F.col("p_node").isNotNull()
-    state = j.select(
+    start = j.select(
         "node",
         F.when(linked, F.col("parent")).otherwise(F.col("node")).alias("ptr"),
         F.when(linked, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
@@ -60,7 +76,8 @@ def walk(nodes: DataFrame, label: str | None = None, paths: bool = True) -> Data
         F.when(is_orphan, F.col("parent")).alias("missing"),
         (F.when(linked, F.array(F.col("parent"))).otherwise(_empty()) if paths else _empty()).alias("ancestors"),
         (F.when(linked, F.array(F.col("p_label"))).otherwise(_empty()) if paths else _empty()).alias("names"),
-    ).checkpoint(eager=True)
+    )
+    state = _stored_round(start, rounds)
     settled = state.filter(F.col("term").isNotNull()).count()
     while True:
         active = state.filter(F.col("term").isNull())
@@ -82,7 +99,7 @@ def walk(nodes: DataFrame, label: str | None = None, paths: bool = True) -> Data
             F.concat("s_ancestors", "ancestors").alias("ancestors"),
             F.concat("s_names", "names").alias("names"),
         )
-        nxt = state.filter(F.col("term").isNotNull()).unionByName(stepped).checkpoint(eager=True)
+        nxt = _stored_round(state.filter(F.col("term").isNotNull()).unionByName(stepped), rounds)
         now = nxt.filter(F.col("term").isNotNull()).count()
         state = nxt
         if now == settled:
