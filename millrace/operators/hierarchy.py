@@ -150,7 +150,8 @@ def cycle_details(nodes: DataFrame, walked: DataFrame) -> DataFrame:
     only the cycle-bound nodes.
     """
     bound = walked.filter(F.col("status") == "cycle").select("node").join(nodes.select("node", "parent"), "node")
-    bound = bound.checkpoint(eager=True)
+    rounds = new_warehouse(nodes.sparkSession, "forest-cycles")
+    bound = _stored_round(bound, rounds)
     n = bound.count()
     schema = "node string, on_cycle boolean, cycle_min string, entry string"
     if n == 0:
@@ -158,9 +159,10 @@ def cycle_details(nodes: DataFrame, walked: DataFrame) -> DataFrame:
     state = bound.select("node", F.col("parent").alias("ptr"), F.col("node").alias("mn"))
     for _ in range(int(math.ceil(math.log2(n))) + 1):
         other = state.select(F.col("node").alias("o_node"), F.col("ptr").alias("o_ptr"), F.col("mn").alias("o_mn"))
-        state = state.join(other, state["ptr"] == other["o_node"]).select(
+        stepped = state.join(other, state["ptr"] == other["o_node"]).select(
             "node", F.col("o_ptr").alias("ptr"), F.least("mn", "o_mn").alias("mn")
-        ).checkpoint(eager=True)
+        )
+        state = _stored_round(stepped, rounds)
     members = state.select(F.col("ptr").alias("node")).distinct().withColumn("on_cycle", F.lit(True))
     flagged = bound.join(members, "node", "left").withColumn("on_cycle", F.coalesce("on_cycle", F.lit(False)))
     cut = flagged.select("node", F.when(F.col("on_cycle"), F.lit(None)).otherwise(F.col("parent")).alias("parent"))

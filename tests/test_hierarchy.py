@@ -1,6 +1,7 @@
 """Forest walks, rejects and synchronisation checked against a plain Python walk."""
 
 import datetime
+import re
 
 from pyspark.sql import functions as F
 
@@ -67,6 +68,19 @@ def test_rejects_reasons(spark):
     }
 
 
+def test_planned_sizes_do_not_grow_with_rounds(spark, capsys):
+    # Made-up forests: a cycle with a chain below it, short and long; the long one takes more rounds.
+    def largest_size(n):
+        ring = nodes(spark, [(f"c{i:03}", f"c{(i + 1) % n:03}") for i in range(n)] + [("t0", "c000")] + [(f"t{i}", f"t{i - 1}") for i in range(1, n)])
+        found = H.rejects(ring, H.walk(ring, paths=False))
+        assert {(r["reason"], r["bad_ancestor"]) for r in found.collect()} == {("cycle", "c000"), ("below_rejected", "c000")}
+        capsys.readouterr()
+        found.explain(mode="cost")
+        return max(int(e) for e in re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out))
+
+    assert largest_size(60) == largest_size(3)
+
+
 ASSET_SCHEMA = (
     "id bigint, external_id string, parent_external_id string, name string, description string, source string, "
     "labels array<string>, metadata map<string,string>, data_set_id bigint, last_updated_time bigint"
